@@ -17,6 +17,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tryline.operators.refine import SILVER_GAME_STATS_SQL, SILVER_GAMES_SQL
 from tryline.schemas import CORRELATION_STATS, INT_STAT_COLUMNS, STAT_COLUMNS
 
 VIEW_GAME_COLUMNS = [
@@ -402,3 +403,173 @@ def correlation_by_team(view: DataFrame, cols: list[str] | None = None) -> DataF
     cols = cols or CORRELATION_STATS
     rows = view.where(F.col("team").isNotNull())
     return rows.groupBy("team").agg(*_pearson_aggs(cols)).selectExpr("team", _pearson_rows(cols))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the analyses, over the tables listed_games,
+# stat_lines and team_aliases; tests compare the jobs above with it.
+# ---------------------------------------------------------------------------
+
+_VIEW_COLS = ", ".join(f"g.{c}" for c in VIEW_GAME_COLUMNS)
+_STAT_LIST = ", ".join(f"s.{c}" for c in STAT_COLUMNS)
+
+TEAM_MATCH_VIEW_SQL = f"""
+SELECT DISTINCT {_VIEW_COLS},
+       CASE WHEN s.team = 'Home' THEN g.home_team ELSE g.away_team END AS team, {_STAT_LIST}
+FROM ({SILVER_GAMES_SQL}) g JOIN ({SILVER_GAME_STATS_SQL}) s ON g.game_key = s.game_key
+"""
+
+
+def _with_view(body: str) -> str:
+    return f"WITH silver_games AS ({SILVER_GAMES_SQL}), view AS ({TEAM_MATCH_VIEW_SQL}) {body}"
+
+
+_OPPONENT_SQL = """
+opp AS (
+  SELECT name FROM (
+    SELECT CASE WHEN home_team = '{a}' THEN away_team END AS name, game_key FROM silver_games WHERE home_team = '{a}'
+    UNION ALL
+    SELECT CASE WHEN away_team = '{a}' THEN home_team END AS name, game_key FROM silver_games WHERE away_team = '{a}'
+  ) WHERE name IS NOT NULL
+  GROUP BY name ORDER BY count(DISTINCT game_key) DESC, name LIMIT 1
+), kept AS (
+  SELECT v.* FROM view v, opp
+  WHERE (v.home_team = '{a}' AND v.away_team = opp.name) OR (v.home_team = opp.name AND v.away_team = '{a}')
+)"""
+
+HEAD_TO_HEAD_COMPARISON_SQL = _with_view(
+    "," + _OPPONENT_SQL.format(a="Kestrel Bay") + " SELECT * FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS stat, avg(CASE WHEN k.team = 'Kestrel Bay' THEN {c} END) AS mean_a, "
+        f"avg(CASE WHEN k.team = opp.name THEN {c} END) AS mean_b, "
+        f"count(CASE WHEN k.team = 'Kestrel Bay' THEN {c} END) AS n_a, "
+        f"count(CASE WHEN k.team = opp.name THEN {c} END) AS n_b "
+        f"FROM opp LEFT JOIN (SELECT * FROM kept WHERE date >= DATE '2021-01-01') k ON true"
+        for c in INT_STAT_COLUMNS
+    ) + ")"
+)
+
+RESULT_COUNTS_SQL = _with_view(
+    "," + _OPPONENT_SQL.format(a="Kestrel Bay") + """
+    SELECT CAST(row_number() OVER (ORDER BY n DESC, result) AS INTEGER) AS rank, result, n FROM (
+      SELECT result, count(DISTINCT game_key) AS n FROM kept WHERE result IS NOT NULL GROUP BY result)
+    """
+)
+
+WIN_COUNTS_SQL = _with_view(
+    "," + _OPPONENT_SQL.format(a="Kestrel Bay") + """
+    , teams AS (SELECT 'Kestrel Bay' AS team UNION SELECT name FROM opp)
+    SELECT t.team, count(DISTINCT k.game_key) AS wins
+    FROM teams t LEFT JOIN kept k ON k.result = t.team GROUP BY t.team
+    """
+)
+
+CORRELATION_MATRIX_SQL = _with_view(
+    "," + _OPPONENT_SQL.format(a="Kestrel Bay") + """
+    , rows AS (SELECT k.* FROM kept k, opp WHERE k.team = opp.name)
+    """ + " SELECT * FROM (" + " UNION ALL ".join(
+        f"SELECT '{x}' AS stat_x, '{y}' AS stat_y, "
+        f"CASE WHEN count(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) >= 2 "
+        f"AND var_pop({x}) FILTER (WHERE {y} IS NOT NULL) > 0 AND var_pop({y}) FILTER (WHERE {x} IS NOT NULL) > 0 "
+        f"THEN {'1.0' if x == y else f'corr({x}, {y})'} END AS r FROM rows"
+        for x in CORRELATION_STATS for y in CORRELATION_STATS
+    ) + ")"
+)
+
+TEAM_AVERAGES_SQL = _with_view(
+    "SELECT team, count(*) AS n_rows, "
+    + ", ".join(f"avg({c}) AS {c}" for c in INT_STAT_COLUMNS) + " FROM view GROUP BY team"
+)
+
+TEAM_SEASON_AVERAGES_SQL = _with_view(
+    "SELECT team, CAST(year(date) AS INTEGER) AS season, count(*) AS n_rows, "
+    + ", ".join(f"avg({c}) AS {c}" for c in INT_STAT_COLUMNS)
+    + " FROM view WHERE date IS NOT NULL GROUP BY team, year(date)"
+)
+
+OPPONENT_PROFILE_SQL = _with_view("""
+SELECT team, count(*) AS n_rows, avg(tackles_made) AS mean_tackles_made,
+       avg(tackle_completion_percent) AS mean_tackle_completion_percent
+FROM view
+WHERE (home_team = 'Kestrel Bay' OR away_team = 'Kestrel Bay') AND year(date) = 2024
+  AND team IS NOT NULL AND team <> 'Kestrel Bay'
+GROUP BY team
+""")
+
+OPPONENT_PROFILES_BY_YEAR_SQL = _with_view("""
+SELECT focal AS team, CAST(year(date) AS INTEGER) AS year, team AS opponent, count(*) AS n_rows,
+       avg(tackles_made) AS mean_tackles_made, avg(tackle_completion_percent) AS mean_tackle_completion_percent
+FROM (
+  SELECT v.*, f.focal FROM view v,
+       (SELECT DISTINCT unnest([home_team, away_team]) AS focal) f
+) WHERE date IS NOT NULL AND focal IS NOT NULL AND team IS NOT NULL AND team <> focal
+  AND (home_team = focal OR away_team = focal)
+GROUP BY focal, year(date), team
+""".replace(
+    "(SELECT DISTINCT unnest([home_team, away_team]) AS focal) f",
+    "(SELECT DISTINCT home_team AS focal FROM view UNION SELECT DISTINCT away_team FROM view) f",
+))
+
+_FIT_SELECT = """count(*) FILTER (WHERE total_kicks IS NOT NULL AND territory_percent IS NOT NULL) AS n,
+  CASE WHEN regr_count(territory_percent, total_kicks) >= 2 AND regr_sxx(territory_percent, total_kicks) > 0
+       THEN regr_slope(territory_percent, total_kicks) END AS slope,
+  CASE WHEN regr_count(territory_percent, total_kicks) >= 2 AND regr_sxx(territory_percent, total_kicks) > 0
+       THEN regr_intercept(territory_percent, total_kicks) END AS intercept"""
+
+LINEAR_FIT_SQL = _with_view(f"SELECT {_FIT_SELECT} FROM view WHERE team = 'Kestrel Bay'")
+
+KICKS_TERRITORY_FIT_BY_TEAM_SQL = _with_view(
+    f"SELECT team, {_FIT_SELECT} FROM view WHERE team IS NOT NULL GROUP BY team")
+
+CORRELATION_BY_TEAM_SQL = _with_view(
+    " SELECT * FROM (" + " UNION ALL ".join(
+        f"SELECT team, '{x}' AS stat_x, '{y}' AS stat_y, "
+        f"CASE WHEN count(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) >= 2 "
+        f"AND var_pop({x}) FILTER (WHERE {y} IS NOT NULL) > 0 AND var_pop({y}) FILTER (WHERE {x} IS NOT NULL) > 0 "
+        f"THEN {'1.0' if x == y else f'corr({x}, {y})'} END AS r FROM view WHERE team IS NOT NULL GROUP BY team"
+        for x in CORRELATION_STATS for y in CORRELATION_STATS
+    ) + ")"
+)
+
+HEAD_TO_HEAD_ALL_OPPONENTS_SQL = _with_view(
+    """, rows AS (
+      SELECT *, CASE WHEN home_team = 'Kestrel Bay' THEN away_team ELSE home_team END AS opponent
+      FROM view WHERE home_team = 'Kestrel Bay' OR away_team = 'Kestrel Bay'
+    ) SELECT * FROM (""" + " UNION ALL ".join(
+        f"SELECT opponent, '{c}' AS stat, avg(CASE WHEN team = 'Kestrel Bay' THEN {c} END) AS mean_team, "
+        f"avg(CASE WHEN team = opponent THEN {c} END) AS mean_opponent, "
+        f"count(CASE WHEN team = 'Kestrel Bay' THEN {c} END) AS n_team, "
+        f"count(CASE WHEN team = opponent THEN {c} END) AS n_opponent "
+        f"FROM rows WHERE opponent IS NOT NULL AND opponent <> 'Kestrel Bay' GROUP BY opponent"
+        for c in INT_STAT_COLUMNS
+    ) + ")"
+)
+
+ALL_PAIRS_HEAD_TO_HEAD_SQL = f"""
+WITH g AS (
+  SELECT least(home_team, away_team) AS team_1, greatest(home_team, away_team) AS team_2, game_key, result
+  FROM ({SILVER_GAMES_SQL}) WHERE game_key IS NOT NULL AND home_team <> away_team
+)
+SELECT team_1, team_2, count(DISTINCT game_key) AS games,
+       count(DISTINCT CASE WHEN result = team_1 THEN game_key END) AS wins_1,
+       count(DISTINCT CASE WHEN result = team_2 THEN game_key END) AS wins_2,
+       count(DISTINCT CASE WHEN result = 'draw' THEN game_key END) AS draws
+FROM g GROUP BY team_1, team_2
+"""
+
+TEAM_SEASON_RECORDS_SQL = f"""
+WITH g AS (
+  SELECT * FROM ({SILVER_GAMES_SQL})
+  WHERE game_key IS NOT NULL AND date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL
+    AND home_team <> away_team
+), sides AS (
+  SELECT home_team AS team, away_team AS opp, year(date) AS season, game_key, result FROM g
+  UNION ALL
+  SELECT away_team, home_team, year(date), game_key, result FROM g
+)
+SELECT team, CAST(season AS INTEGER) AS season, count(DISTINCT game_key) AS played,
+       count(DISTINCT CASE WHEN result = team THEN game_key END) AS won,
+       count(DISTINCT CASE WHEN result = 'draw' THEN game_key END) AS drawn,
+       count(DISTINCT CASE WHEN result = opp THEN game_key END) AS lost
+FROM sides GROUP BY team, season
+"""

@@ -289,3 +289,83 @@ def fetch_worklist(match_links: DataFrame, capture_files: DataFrame) -> DataFram
     held = capture_artifacts(capture_files)
     return wanted.join(held, ["capture", "kind"], "left_anti").select(
         "capture", "kind", detail_url("game_url", "kind").alias("url"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs that need no HTML reading; tests
+# compare the jobs above with it over the same tables.
+# ---------------------------------------------------------------------------
+
+_SQL_ID = ("replace(CASE WHEN suffix(n, '_game_stats.txt') THEN n[:-16] ELSE n END, '-vs-', '_')")
+_SQL_NAME = "CASE WHEN prefix(f, 'rpi_') THEN f[5:] ELSE f END"
+
+LOAD_STATUS_SQL = f"""
+WITH raw AS (
+  SELECT DISTINCT {_SQL_ID} AS id FROM (
+    SELECT {_SQL_NAME} AS n FROM (SELECT regexp_extract(path, '[^/]*$') AS f FROM stat_docs))
+), loaded AS (SELECT DISTINCT match_id FROM stat_lines)
+SELECT r.id AS raw_file, l.match_id AS bronze_file,
+       CASE WHEN l.match_id IS NULL THEN 'bronze_missing' ELSE 'bronze_loaded' END AS file_status
+FROM raw r LEFT JOIN loaded l ON l.match_id = r.id
+"""
+
+LOAD_PROGRESS_SQL = f"""
+WITH st AS ({LOAD_STATUS_SQL})
+SELECT CASE WHEN regexp_matches(substr(regexp_extract(raw_file, '[^_]*$'), 1, 4), '^[0-9]{{4}}$')
+            THEN CAST(substr(regexp_extract(raw_file, '[^_]*$'), 1, 4) AS INTEGER) END AS season,
+       count(*) FILTER (WHERE file_status = 'bronze_loaded') AS loaded,
+       count(*) FILTER (WHERE file_status = 'bronze_missing') AS missing,
+       count(*) FILTER (WHERE file_status = 'bronze_loaded') / count(*) AS share_loaded
+FROM st GROUP BY 1
+"""
+
+TEAM_DIMENSION_SQL = """
+SELECT DISTINCT t AS team FROM (SELECT regexp_extract(path, '^raw/game/([^/]*)/', 1) AS t FROM fixture_docs)
+WHERE t <> '' AND t NOT IN ('rugby_pass', 'game_stats')
+"""
+
+LAND_RAW_DOCUMENTS_SQL = """
+WITH d AS (
+  SELECT 'fixtures' AS kind, path, content, captured_at FROM fixture_docs
+  UNION ALL SELECT 'game_stats', path, content, captured_at FROM stat_docs
+), ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY kind, path) AS landings,
+         row_number() OVER (PARTITION BY kind, path ORDER BY captured_at DESC, content DESC) AS rn
+  FROM d
+)
+SELECT kind, path,
+       CASE WHEN kind = 'fixtures' THEN
+              CASE WHEN regexp_matches(regexp_replace(regexp_extract(path, '[^/_]*$'), '\\.txt$', ''), '^[0-9]+$')
+                   THEN try_cast(regexp_replace(regexp_extract(path, '[^/_]*$'), '\\.txt$', '') AS INTEGER) END
+            ELSE CASE WHEN regexp_matches(regexp_extract(path, '^raw/game_stat/([^/]*)/', 1), '^[0-9]+$')
+                   THEN try_cast(regexp_extract(path, '^raw/game_stat/([^/]*)/', 1) AS INTEGER) END
+       END AS season,
+       captured_at, content, landings
+FROM ranked WHERE rn = 1
+"""
+
+_KINDS_SQL = ", ".join(f"('{k}')" for k in ARTIFACT_KINDS)
+_SQL_CAPTURE_FILES = f"""
+files AS (
+  SELECT capture, kind FROM (
+    SELECT regexp_extract(path, '^raw/game_stat/[0-9]+/(rpi_[^/]*)/([^/]*)\\.txt$', 1) AS capture,
+           regexp_extract(path, '^raw/game_stat/[0-9]+/(rpi_[^/]*)/([^/]*)\\.txt$', 2) AS fname
+    FROM capture_files
+  ) f JOIN (VALUES {_KINDS_SQL}) k(kind) ON f.fname = f.capture || '_' || k.kind
+  WHERE f.capture <> ''
+)"""
+
+ARTIFACT_COUNT_AUDIT_SQL = f"""
+WITH {_SQL_CAPTURE_FILES}
+SELECT capture, CAST(count(DISTINCT kind) AS INTEGER) AS n_kinds FROM files GROUP BY capture
+HAVING count(DISTINCT kind) = 24
+"""
+
+MATCHES_WITH_ARTIFACT_SQL = f"WITH {_SQL_CAPTURE_FILES} SELECT DISTINCT capture FROM files WHERE kind = 'carries'"
+
+ARTIFACT_COVERAGE_SQL = f"""
+WITH {_SQL_CAPTURE_FILES}
+SELECT k.kind, count(DISTINCT f.capture) AS captures,
+       (SELECT count(DISTINCT capture) FROM files) AS total_captures
+FROM (VALUES {_KINDS_SQL}) k(kind) LEFT JOIN files f ON f.kind = k.kind GROUP BY k.kind
+"""

@@ -84,6 +84,7 @@ def silver_game_stats(bronze_stats: DataFrame, aliases: DataFrame) -> DataFrame:
     Per match id only the earliest load counts. One aggregation over the
     match id computes, for every catalogue column and side, the least
     (load time, ordinal, value) among the rows whose label names that
+    column (a NULL value only when no value shares its ordinal)
     column, plus the earliest load time; a value is kept only when it comes
     from that earliest load. Being an aggregation with map-side combining,
     it stays balanced when one match holds many copies. The two sides then
@@ -99,8 +100,8 @@ def silver_game_stats(bronze_stats: DataFrame, aliases: DataFrame) -> DataFrame:
     aggs = [F.min("loaded_at").alias("first_load")]
     for c in STAT_COLUMNS:
         for side, value in (("h", "home_team_stat"), ("a", "away_team_stat")):
-            aggs.append(F.min(F.when(F.col("column") == c, F.struct("loaded_at", "ordinal", value)))
-                        .alias(f"{side}_{c}"))
+            picked = F.struct("loaded_at", "ordinal", F.col(value).isNull().alias("missing"), value)
+            aggs.append(F.min(F.when(F.col("column") == c, picked)).alias(f"{side}_{c}"))
     per_match = lines.groupBy("match_id").agg(*aggs)
 
     def side_struct(side: str, label: str) -> F.Column:
@@ -140,3 +141,130 @@ def silver_game_stats(bronze_stats: DataFrame, aliases: DataFrame) -> DataFrame:
         F.min(F.struct("match_id", *STAT_COLUMNS)).alias("_b"))
     return best.select("team", *[F.col(f"_b.{c}").alias(c) for c in STAT_COLUMNS], "game_key").select(
         *SILVER_STAT_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the silver tables hold; tests compare
+# the DataFrame jobs above with it over the same tables.
+# ---------------------------------------------------------------------------
+
+_MONTH_CASE = "CASE lower({m}) " + " ".join(
+    f"WHEN '{name}' THEN {i} WHEN '{name[:3]}' THEN {i}"
+    for i, name in enumerate(
+        ["january", "february", "march", "april", "may", "june", "july",
+         "august", "september", "october", "november", "december"], start=1)
+) + " END"
+
+_DATE_RE = r"^\s*\S+\s+([0-9]{1,2})\s+([A-Za-z]+),\s*([0-9]{4})"
+_TIME_RE = r"^\s*([0-9]{1,2}):([0-9]{2})\s*([AaPp][Mm])"
+_INT_RE = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
+
+
+def _sql_int(expr: str) -> str:
+    return f"try_cast(nullif(regexp_extract({expr}, '{_INT_RE}', 1), '') AS INTEGER)"
+
+
+def _sql_date(expr: str) -> str:
+    month = _MONTH_CASE.format(m=f"regexp_extract({expr}, '{_DATE_RE}', 2)")
+    return (
+        f"try_strptime(regexp_extract({expr}, '{_DATE_RE}', 3) || '-' || lpad(CAST({month} AS VARCHAR), 2, '0')"
+        f" || '-' || lpad(regexp_extract({expr}, '{_DATE_RE}', 1), 2, '0'), '%Y-%m-%d')::DATE"
+    )
+
+
+def _sql_game_key(home: str, away: str, day: str) -> str:
+    return (f"md5(least({home}, {away}) || '||' || greatest({home}, {away}) || '||' "
+            f"|| strftime({day}, '%Y-%m-%d'))")
+
+
+SILVER_GAMES_SQL = f"""
+SELECT DISTINCT date, venue, home_team, away_team, home_score, away_score, result,
+       datetime, point_difference, game_key
+FROM (
+  SELECT date, venue, home_team, away_team, home_score, away_score, result,
+         CASE WHEN date IS NOT NULL AND th BETWEEN 1 AND 12 AND tm BETWEEN 0 AND 59
+              THEN CAST(date AS TIMESTAMP) + to_hours(th % 12 + CASE WHEN lower(tp) = 'pm' THEN 12 ELSE 0 END)
+                   + to_minutes(tm) END AS datetime,
+         CAST(abs(home_score - away_score) AS INTEGER) AS point_difference,
+         {_sql_game_key('home_team', 'away_team', 'date')} AS game_key
+  FROM (
+    SELECT {_sql_date('date')} AS date, venue, home_team, away_team,
+           {_sql_int('home_score')} AS home_score, {_sql_int('away_score')} AS away_score, result,
+           try_cast(nullif(regexp_extract(time, '{_TIME_RE}', 1), '') AS INTEGER) AS th,
+           try_cast(nullif(regexp_extract(time, '{_TIME_RE}', 2), '') AS INTEGER) AS tm,
+           regexp_extract(time, '{_TIME_RE}', 3) AS tp
+    FROM listed_games
+    WHERE parse_error IS NULL OR parse_error <> 'no_records'
+  )
+)
+"""
+
+
+def _sql_label_column(expr: str) -> str:
+    base = f"replace(replace(lower({expr}), ' %', '_percent'), ' ', '_')"
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in
+                     {"lineout": "lineouts", "possession": "possession_percent",
+                      "territory": "territory_percent", "scrum_win_percent": "scrums_win_percent"}.items())
+    return f"CASE {base} {cases} ELSE {base} END"
+
+
+def _sql_clean(col: str, rule: str) -> str:
+    if rule == "text":
+        return col
+    if rule == "percent":
+        col = f"replace({col}, '%', '')"
+    elif rule == "metres":
+        col = f"replace({col}, 'm', '')"
+    return _sql_int(col)
+
+
+def _sql_slug_name(expr: str) -> str:
+    return f"array_to_string(list_transform(string_split({expr}, '-'), lambda x: upper(x[1:1]) || x[2:]), ' ')"
+
+
+SILVER_GAME_STATS_SQL = f"""
+WITH lines AS (
+  SELECT match_id, loaded_at, ordinal, home_team_stat, away_team_stat,
+         {_sql_label_column('stat')} AS col
+  FROM stat_lines WHERE stat IS NOT NULL
+), firsts AS (
+  SELECT match_id, min(loaded_at) AS fl FROM lines GROUP BY match_id
+), kept AS (
+  SELECT l.* FROM lines l JOIN firsts f ON l.match_id = f.match_id AND l.loaded_at = f.fl
+), sides AS (
+  SELECT match_id, 'Home' AS team, col, ordinal, home_team_stat AS v FROM kept
+  UNION ALL
+  SELECT match_id, 'Away' AS team, col, ordinal, away_team_stat AS v FROM kept
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY match_id, team, col ORDER BY ordinal, v NULLS LAST) AS rn FROM sides
+), wide AS (
+  SELECT match_id, team,
+         {', '.join(f"max(CASE WHEN col = '{c}' AND rn = 1 THEN v END) AS {c}" for c in STAT_COLUMNS)}
+  FROM ranked GROUP BY match_id, team
+), names AS (
+  SELECT slug, min(name) AS name FROM team_aliases WHERE name IS NOT NULL GROUP BY slug
+), keyed AS (
+  SELECT w.*, coalesce(hn.name, {_sql_slug_name('split_part(w.match_id, \'_\', 1)')}) AS hname,
+         coalesce(an.name, {_sql_slug_name('split_part(w.match_id, \'_\', 2)')}) AS aname,
+         try_strptime(split_part(w.match_id, '_', 3), '%Y%m%d')::DATE AS day
+  FROM wide w
+  LEFT JOIN names hn ON hn.slug = split_part(w.match_id, '_', 1)
+  LEFT JOIN names an ON an.slug = split_part(w.match_id, '_', 2)
+), typed AS (
+  SELECT match_id, team, {', '.join(f"{_sql_clean(c, STAT_RULES[c])} AS {c}" for c in STAT_COLUMNS)},
+         {_sql_game_key('hname', 'aname', 'day')} AS game_key
+  FROM keyed WHERE day IS NOT NULL
+)
+SELECT team, {', '.join(STAT_COLUMNS)}, game_key FROM (
+  SELECT *, row_number() OVER (PARTITION BY game_key, team ORDER BY match_id) AS k FROM typed
+) WHERE k = 1
+"""
+
+PREVIEW_GAMES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY datetime NULLS FIRST, game_key NULLS FIRST,
+       date NULLS FIRST, venue NULLS FIRST, home_team NULLS FIRST, away_team NULLS FIRST,
+       home_score NULLS FIRST, away_score NULLS FIRST, result NULLS FIRST,
+       point_difference NULLS FIRST) AS INTEGER) AS rank, *
+FROM ({SILVER_GAMES_SQL}) g
+ORDER BY rank LIMIT 20
+"""

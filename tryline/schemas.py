@@ -74,8 +74,20 @@ RESERVED_TEAM_FOLDERS: list[str] = ["rugby_pass", "game_stats"]
 DEFAULT_TEAM = "Kestrel Bay"
 
 
+_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+    "double": T.DoubleType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(),
+    "boolean": T.BooleanType(),
+}
+
+
 def _struct(spec: str) -> T.StructType:
-    return T._parse_datatype_string(spec)
+    """'a string, b int' as a StructType of nullable fields."""
+    fields = []
+    for part in spec.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _TYPES[kind]))
+    return T.StructType(fields)
 
 
 DOCUMENT_SCHEMA = _struct("path string, content string, captured_at timestamp_ntz")
