@@ -244,3 +244,87 @@ def all_pairs_head_to_head(spark: SparkSession, root: str, since=None) -> DataFr
 
 def team_season_records(spark: SparkSession, root: str) -> DataFrame:
     return analysis.team_season_records(silver_games(spark, root))
+
+
+# --- flows ------------------------------------------------------------------
+
+
+def fixtures_to_silver(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """The fixture flow on a lakehouse started from the stored bronze rows.
+
+    With no ``lakehouse`` folder a fresh one is made under the session's
+    checkpoint folder and seeded from ``listed_games``; then the held
+    fixture pages are parsed into bronze slices, silver games rebuilt and
+    the quality report written. Returns silver games as stored.
+    """
+    from tryline.plans import flows
+    from tryline.sources.sinks import fresh_folder
+
+    lake = flows.Lakehouse(lakehouse or fresh_folder(spark, "lakehouse"))
+    if lakehouse is None:
+        flows.seed_bronze_games(_t(spark, root, "listed_games"), lake)
+    return flows.run_fixture_flow(spark, _t(spark, root, "fixture_docs"), lake)
+
+
+def stats_to_silver(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """The stat flow on a lakehouse started from the stored bronze stat rows.
+
+    With no ``lakehouse`` folder a fresh one is made under the session's
+    checkpoint folder and seeded from ``stat_lines`` and the silver stats
+    they give; then pending stat pages are loaded and silver completed.
+    Returns silver stats as stored.
+    """
+    from tryline.plans import flows
+    from tryline.sources.sinks import fresh_folder
+
+    aliases = _t(spark, root, "team_aliases")
+    lake = flows.Lakehouse(lakehouse or fresh_folder(spark, "lakehouse"))
+    if lakehouse is None:
+        flows.seed_bronze_stats(_t(spark, root, "stat_lines"), aliases, lake)
+    return flows.run_stat_flow(spark, _t(spark, root, "stat_docs"), aliases, lake)
+
+
+# --- streams ----------------------------------------------------------------
+
+
+def stream_fixture_documents(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """Runs the fixture-page stream over the landed pages until caught up.
+
+    Landings are read as a stream from ``fixture_docs``; the stream's
+    checkpoint lives in the lakehouse folder. Returns bronze game rows.
+    """
+    from tryline.plans import flows
+    from tryline.schemas import BRONZE_GAME_SCHEMA
+    from tryline.sources.sinks import fresh_folder
+    from tryline.streaming import documents
+
+    lake = flows.Lakehouse(lakehouse or fresh_folder(spark, "lakehouse"))
+    landings = documents.landing_stream(spark, root, glob="fixture_docs.parquet")
+    query = documents.start_fixture_stream(landings, lake, f"{lake.root}/_streams/fixtures")
+    query.awaitTermination()
+    return flows.read_bronze_games(spark, lake).select(*BRONZE_GAME_SCHEMA.fieldNames())
+
+
+def stream_stat_documents(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """Runs the stat-page stream over the landed pages until caught up.
+
+    Bronze starts from ``stat_lines``; returns the rows the stream appended.
+    """
+    from pyspark.sql import functions as F
+
+    from tryline.plans import flows
+    from tryline.schemas import BRONZE_STAT_SCHEMA
+    from tryline.sources.sinks import fresh_folder
+    from tryline.streaming import documents
+
+    stat_lines = _t(spark, root, "stat_lines")
+    lake = flows.Lakehouse(lakehouse or fresh_folder(spark, "lakehouse"))
+    if lakehouse is None:
+        stat_lines.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_STAT_SCHEMA.fields],
+                          F.col("loaded_at").cast("timestamp_ntz")).write.mode("overwrite").partitionBy(
+            "season").parquet(lake.bronze_stats)
+    landings = documents.landing_stream(spark, root, glob="stat_docs.parquet")
+    query = documents.start_stat_stream(landings, lake, f"{lake.root}/_streams/stats")
+    query.awaitTermination()
+    loaded = flows.read_bronze_stats(spark, lake).join(stat_lines.select("match_id").distinct(), "match_id", "left_anti")
+    return loaded.select(*BRONZE_STAT_SCHEMA.fieldNames())
