@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from tryline.schemas import ARTIFACT_KINDS, LABEL_NAME_EXCEPTIONS
 
-# Whitespace that Python's str.strip() removes, as a Java regex class.
-_WS = r"[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}\x{001C}-\x{001F}]"
+# Whitespace inside the texts: ASCII whitespace and the no-break space.
+_WS = r"[\s\x{00A0}]"
+
+# Separator used to return several regex groups from one regex pass. Texts
+# that contain it are treated as malformed.
+_SEP = "\u0001"
 
 # English month names and their three-letter abbreviations.
 _MONTHS = [
@@ -55,44 +59,76 @@ def month_number(name: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), F.lower(name))
 
 
-def parse_match_date(c: Column | str, trailing_text: bool = True) -> Column:
-    """Reads '<weekday> <day> <month>, <year>' as a date.
+def _split_groups(c: Column, pattern: str, n: int) -> Column:
+    """The ``n`` groups of an anchored pattern as an array, from one regex pass.
+
+    The text is rewritten to a separator followed by the groups joined by it,
+    then split with that literal separator, giving ['', g1, ..., gn]. A text
+    that does not match comes back as itself, so its group slots are NULL.
+    """
+    joined = F.regexp_replace(c, f"(?s){pattern}.*$", _SEP + _SEP.join(f"${i}" for i in range(1, n + 1)))
+    return F.split(joined, _SEP)
+
+
+def _group(parts: Column | str, i: int) -> Column:
+    return F.try_element_at(_col(parts), F.lit(i + 1))
 
-    The weekday word is ignored even when wrong. With ``trailing_text`` any
-    text after the year is ignored; otherwise the year must end the text.
-    A day that does not exist in that month gives NULL.
+
+def date_parts(c: Column | str, trailing_text: bool = True) -> Column:
+    """['', day, month, year] of a '<weekday> <day> <month>, <year>' text.
+
+    Project this once and pass the column to ``date_from_parts``, so the
+    regex runs once per row. With ``trailing_text`` any text after the year
+    is ignored; otherwise the year must end the text.
     """
     end = "" if trailing_text else f"{_WS}*$"
     pattern = rf"^{_WS}*\S+{_WS}+([0-9]{{1,2}}){_WS}+([A-Za-z]+),{_WS}*([0-9]{{4}}){end}"
-    c = _col(c)
-    day = F.regexp_extract(c, pattern, 1)
-    month = month_number(F.regexp_extract(c, pattern, 2))
-    year = F.regexp_extract(c, pattern, 3)
-    text = F.concat_ws("-", year, month.cast("string"), day)
-    return F.when((day != "") & month.isNotNull(), F.try_to_date(text, "yyyy-M-d"))
+    return _split_groups(_col(c), pattern, 3)
 
 
-def parse_kickoff(date: Column | str, time: Column | str) -> Column:
-    """Kick-off as a zone-free timestamp from a date and an 'h:mm am/pm' text.
+def date_from_parts(parts: Column | str) -> Column:
+    """The date of ``date_parts``; NULL when unmatched or not a real day."""
+    stamp = F.try_make_timestamp_ntz(
+        _group(parts, 3).try_cast("int"), month_number(_group(parts, 2)), _group(parts, 1).try_cast("int"),
+        F.lit(0), F.lit(0), F.lit(0))
+    return stamp.cast("date")
+
+
+def parse_match_date(c: Column | str, trailing_text: bool = True) -> Column:
+    """Reads '<weekday> <day> <month>, <year>' as a date.
+
+    The weekday word is ignored even when wrong. The month is an English
+    name or its three-letter abbreviation in any case. With
+    ``trailing_text`` any text after the year is ignored; otherwise the year
+    must end the text. A day that does not exist in that month gives NULL.
+    """
+    return date_from_parts(date_parts(c, trailing_text))
+
+
+def time_parts(c: Column | str) -> Column:
+    """['', hour, minute, am/pm] of an 'h:mm am/pm' text (see ``date_parts``)."""
+    pattern = rf"^{_WS}*([0-9]{{1,2}}):([0-9]{{2}}){_WS}*([AaPp][Mm])"
+    return _split_groups(_col(c), pattern, 3)
+
+
+def kickoff_from_parts(date: Column | str, parts: Column | str) -> Column:
+    """Kick-off timestamp from a date and the ``time_parts`` of a time text.
 
     Hours run 1-12 with an optional leading zero, a space may precede the
     am/pm marker, case is ignored and trailing text such as a zone name is
     ignored; 12am is midnight. Any other time text gives NULL.
     """
-    pattern = rf"^{_WS}*([0-9]{{1,2}}):([0-9]{{2}}){_WS}*([AaPp][Mm])"
-    t = _col(time)
-    hour = F.regexp_extract(t, pattern, 1).try_cast("int")
-    minute = F.regexp_extract(t, pattern, 2).try_cast("int")
-    pm = F.lower(F.regexp_extract(t, pattern, 3)) == "pm"
-    hour24 = (hour % 12) + F.when(pm, 12).otherwise(0)
+    hour, minute = _group(parts, 1).try_cast("int"), _group(parts, 2).try_cast("int")
+    hour24 = (hour % 12) + F.when(F.lower(_group(parts, 3)) == "pm", 12).otherwise(0)
     d = _col(date)
-    ok = d.isNotNull() & hour.between(1, 12) & minute.between(0, 59)
-    return F.when(
-        ok,
-        F.make_timestamp_ntz(
-            F.year(d), F.month(d), F.dayofmonth(d), hour24, minute, F.lit(0)
-        ),
-    )
+    return F.try_make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d),
+        F.when(hour.between(1, 12) & minute.between(0, 59), hour24), minute, F.lit(0))
+
+
+def parse_kickoff(date: Column | str, time: Column | str) -> Column:
+    """Kick-off as a zone-free timestamp from a date and an 'h:mm am/pm' text."""
+    return kickoff_from_parts(date, time_parts(time))
 
 
 def canonical_pair(a: Column | str, b: Column | str) -> tuple[Column, Column]:

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tryline.functions.columns import (
+    date_from_parts,
+    date_parts,
     game_key,
+    kickoff_from_parts,
     parse_int_text,
-    parse_kickoff,
-    parse_match_date,
     point_difference,
     slug_to_name,
     stat_column_for_label,
     strip_chars,
+    time_parts,
 )
 from tryline.schemas import SILVER_GAME_COLUMNS, SILVER_STAT_COLUMNS, STAT_COLUMNS, STAT_RULES
 
@@ -32,14 +34,15 @@ def silver_games(bronze: DataFrame) -> DataFrame:
     before the deduplication so they cannot keep copies apart.
     """
     rows = bronze.where(F.col("parse_error").isNull() | (F.col("parse_error") != "no_records"))
-    typed = rows.select(
-        parse_match_date("date").alias("date"), "time", "venue", "home_team", "away_team",
+    split = rows.select(
+        date_parts("date").alias("_dp"), time_parts("time").alias("_tp"), "venue", "home_team", "away_team",
         parse_int_text("home_score").alias("home_score"),
         parse_int_text("away_score").alias("away_score"), "result",
     )
+    typed = split.select(date_from_parts("_dp").alias("date"), "*")
     out = typed.select(
         "date", "venue", "home_team", "away_team", "home_score", "away_score", "result",
-        parse_kickoff("date", "time").alias("datetime"),
+        kickoff_from_parts("date", "_tp").alias("datetime"),
         point_difference("home_score", "away_score").alias("point_difference"),
         game_key("home_team", "away_team", "date").alias("game_key"),
     )
