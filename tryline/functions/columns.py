@@ -132,16 +132,17 @@ def parse_kickoff(date: Column | str, time: Column | str) -> Column:
 
 
 def canonical_pair(a: Column | str, b: Column | str) -> tuple[Column, Column]:
-    """The two names in binary string order."""
+    """The two names in binary string order (least and greatest skip NULLs)."""
     a, b = _col(a), _col(b)
     return F.least(a, b), F.greatest(a, b)
 
 
 def game_key(home: Column | str, away: Column | str, date: Column | str) -> Column:
     """Lower-case hex MD5 of 'A||B||yyyy-MM-dd' with A <= B; NULL if any part is."""
+    home, away = _col(home), _col(away)
     first, second = canonical_pair(home, away)
-    return F.md5(F.concat(first, F.lit("||"), second, F.lit("||"),
-                          F.date_format(_col(date), "yyyy-MM-dd")))
+    key = F.md5(F.concat(first, F.lit("||"), second, F.lit("||"), F.date_format(_col(date), "yyyy-MM-dd")))
+    return F.when(home.isNotNull() & away.isNotNull(), key)
 
 
 def point_difference(home_score: Column | str, away_score: Column | str) -> Column:

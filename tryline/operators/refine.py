@@ -176,8 +176,8 @@ def _sql_date(expr: str) -> str:
 
 
 def _sql_game_key(home: str, away: str, day: str) -> str:
-    return (f"md5(least({home}, {away}) || '||' || greatest({home}, {away}) || '||' "
-            f"|| strftime({day}, '%Y-%m-%d'))")
+    return (f"CASE WHEN {home} IS NOT NULL AND {away} IS NOT NULL THEN md5(least({home}, {away}) || '||' "
+            f"|| greatest({home}, {away}) || '||' || strftime({day}, '%Y-%m-%d')) END")
 
 
 SILVER_GAMES_SQL = f"""
