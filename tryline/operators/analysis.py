@@ -81,6 +81,31 @@ def most_frequent_opponent(games: DataFrame, team: str) -> str | None:
     return None if best is None or best["b"] is None else best["b"]["opponent"]
 
 
+def games_involving(games: DataFrame, team: str) -> DataFrame:
+    """Matches a team played, home or away."""
+    return games.where((F.col("home_team") == team) | (F.col("away_team") == team))
+
+
+def games_since(df: DataFrame, start) -> DataFrame:
+    """Matches on or after a day; matches without a day are dropped."""
+    return df.where(F.col("date") >= _lit_date(start))
+
+
+def games_in_year(df: DataFrame, year: int) -> DataFrame:
+    """Matches in one calendar year, as a range on the day (prunable)."""
+    return df.where((F.col("date") >= F.lit(_dt.date(year, 1, 1))) & (F.col("date") < F.lit(_dt.date(year + 1, 1, 1))))
+
+
+def team_rows(view: DataFrame, team: str) -> DataFrame:
+    """A team's own rows of the team-match view."""
+    return view.where(F.col("team") == team)
+
+
+def opponent_rows(view: DataFrame, team: str) -> DataFrame:
+    """The opponents' rows in a team's matches."""
+    return games_involving(view, team).where(F.col("team").isNotNull() & (F.col("team") != team))
+
+
 # ---------------------------------------------------------------------------
 # Head to head
 # ---------------------------------------------------------------------------
@@ -257,14 +282,7 @@ def _profile_aggs() -> list:
 
 def opponent_profile(view: DataFrame, team: str, year: int) -> DataFrame:
     """Each opponent's mean tackling against ``team`` in one calendar year."""
-    h, a = F.col("home_team"), F.col("away_team")
-    rows = view.where(
-        ((h == team) | (a == team))
-        & (F.col("date") >= F.lit(_dt.date(year, 1, 1)))
-        & (F.col("date") < F.lit(_dt.date(year + 1, 1, 1)))
-        & F.col("team").isNotNull() & (F.col("team") != team)
-    )
-    return rows.groupBy("team").agg(*_profile_aggs())
+    return games_in_year(opponent_rows(view, team), year).groupBy("team").agg(*_profile_aggs())
 
 
 def opponent_profiles_by_year(view: DataFrame) -> DataFrame:

@@ -81,6 +81,15 @@ def _clean(col: F.Column, rule: str) -> F.Column:
     return parse_int_text(col)
 
 
+def unpivot_sides(bronze_stats: DataFrame) -> DataFrame:
+    """Home and away values as rows tagged 'Home' and 'Away' (NULL values kept)."""
+    return bronze_stats.unpivot(
+        ["match_id", "ordinal", "stat"], ["home_team_stat", "away_team_stat"], "side", "value"
+    ).select("match_id", "ordinal", "stat",
+             F.when(F.col("side") == "home_team_stat", F.lit("Home")).otherwise(F.lit("Away")).alias("team"),
+             "value")
+
+
 def silver_game_stats(bronze_stats: DataFrame, aliases: DataFrame) -> DataFrame:
     """Pivots bronze stat rows into typed per-side rows keyed like silver games.
 

@@ -24,23 +24,59 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 # --- raw and bronze -------------------------------------------------------
 
 
-def land_raw_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Latest landing of every fixture and stat page, with its landing count."""
+def _lake(lakehouse: str | None):
+    from tryline.plans.flows import Lakehouse
+    return None if lakehouse is None else Lakehouse(lakehouse)
+
+
+def land_raw_documents(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """Latest landing of every fixture and stat page, with its landing count.
+
+    With ``lakehouse`` the store is written there, partitioned by kind and
+    season, and returned as stored.
+    """
+    if lakehouse is not None:
+        from tryline.plans.flows import land_documents
+        return land_documents(_t(spark, root, "fixture_docs"), _t(spark, root, "stat_docs"), _lake(lakehouse))
     return _land(_t(spark, root, "fixture_docs"), _t(spark, root, "stat_docs"))
 
 
-def team_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Teams whose fixture pages are held."""
-    return ingest.team_dimension(_t(spark, root, "fixture_docs"))
+def team_dimension(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """Teams whose fixture pages are held; with ``lakehouse``, stored as the team table."""
+    teams = ingest.team_dimension(_t(spark, root, "fixture_docs"))
+    if lakehouse is not None:
+        from tryline.plans.flows import write_team_table
+        return write_team_table(teams, _lake(lakehouse))
+    return teams
 
 
-def bronze_games(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze game rows parsed from the latest landing of each fixture page."""
-    return ingest.bronze_games(_t(spark, root, "fixture_docs"))
+def bronze_games(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """Bronze game rows parsed from the latest landing of each fixture page.
 
+    With ``lakehouse`` the rows replace their (season, source_team) slices
+    of the bronze game table there.
+    """
+    rows = ingest.bronze_games(_t(spark, root, "fixture_docs"))
+    if lakehouse is not None:
+        from tryline.plans.flows import write_bronze_games
+        from tryline.schemas import BRONZE_GAME_SCHEMA
+        stored = write_bronze_games(rows, _lake(lakehouse))
+        return stored.join(rows.select("source_path").distinct(), "source_path", "left_semi").select(
+            *BRONZE_GAME_SCHEMA.fieldNames())
+    return rows
 
-def load_status(spark: SparkSession, root: str) -> DataFrame:
-    """Raw stat pages labelled loaded or missing against bronze."""
+
+def load_status(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """Raw stat pages labelled loaded or missing against bronze.
+
+    With ``lakehouse`` the status is computed against the bronze stat table
+    there (empty or missing bronze is fine) and stored as a snapshot.
+    """
+    if lakehouse is not None:
+        from tryline.plans import flows
+        lake = _lake(lakehouse)
+        return flows.write_load_status(
+            ingest.load_status(_t(spark, root, "stat_docs"), flows.read_bronze_stats(spark, lake)), lake)
     return ingest.load_status(_t(spark, root, "stat_docs"), _t(spark, root, "stat_lines"))
 
 
@@ -49,8 +85,17 @@ def load_progress(spark: SparkSession, root: str) -> DataFrame:
     return ingest.load_progress(load_status(spark, root))
 
 
-def bronze_game_stats(spark: SparkSession, root: str) -> DataFrame:
-    """New bronze stat rows from the stat pages not yet in bronze."""
+def bronze_game_stats(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """New bronze stat rows from the stat pages not yet in bronze.
+
+    With ``lakehouse`` the load runs against the bronze stat table there:
+    status before, append, status after; a rerun appends nothing.
+    """
+    if lakehouse is not None:
+        from tryline.plans import flows
+        from tryline.schemas import BRONZE_STAT_SCHEMA
+        return flows.run_stat_load(spark, _t(spark, root, "stat_docs"), _lake(lakehouse)).select(
+            *BRONZE_STAT_SCHEMA.fieldNames())
     return ingest.bronze_game_stats(_t(spark, root, "stat_docs"), _t(spark, root, "stat_lines"))
 
 
@@ -69,8 +114,15 @@ def detect_season(spark: SparkSession, root: str) -> DataFrame:
     return ingest.detect_season(_t(spark, root, "fixture_docs"))
 
 
-def fetch_worklist(spark: SparkSession, root: str) -> DataFrame:
-    """Match pages still to fetch, per capture and artifact kind."""
+def fetch_worklist(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """Match pages still to fetch, per capture and artifact kind.
+
+    With ``lakehouse`` the work list is stored there as a snapshot.
+    """
+    if lakehouse is not None:
+        from tryline.plans.flows import run_worklist
+        return run_worklist(spark, _t(spark, root, "fixture_docs"), _t(spark, root, "capture_files"),
+                            _lake(lakehouse))
     links = ingest.extract_match_links(_t(spark, root, "fixture_docs"))
     return ingest.fetch_worklist(links, _t(spark, root, "capture_files"))
 
@@ -93,14 +145,29 @@ def artifact_coverage(spark: SparkSession, root: str) -> DataFrame:
 # --- silver ---------------------------------------------------------------
 
 
-def silver_games(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, keyed, deduplicated games from the stored bronze rows."""
-    return refine.silver_games(_t(spark, root, "listed_games"))
+def silver_games(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """Typed, keyed, deduplicated games from the stored bronze rows.
+
+    With ``lakehouse`` they are stored there as a snapshot sorted by kick-off.
+    """
+    games = refine.silver_games(_t(spark, root, "listed_games"))
+    if lakehouse is not None:
+        from tryline.plans.flows import write_silver_games
+        return write_silver_games(games, _lake(lakehouse))
+    return games
+
 
+def silver_game_stats(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """Typed per-side stats from the stored bronze stat rows.
 
-def silver_game_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Typed per-side stats from the stored bronze stat rows."""
-    return refine.silver_game_stats(_t(spark, root, "stat_lines"), _t(spark, root, "team_aliases"))
+    With ``lakehouse`` only the (game_key, team) keys the silver stat table
+    there lacks are appended; a rerun adds nothing.
+    """
+    stats = refine.silver_game_stats(_t(spark, root, "stat_lines"), _t(spark, root, "team_aliases"))
+    if lakehouse is not None:
+        from tryline.plans.flows import append_silver_stats
+        return append_silver_stats(stats, _lake(lakehouse))
+    return stats
 
 
 def team_match_view(spark: SparkSession, root: str, team: str | None = None) -> DataFrame:
@@ -116,8 +183,13 @@ def preview_games(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 # --- quality ---------------------------------------------------------------
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(silver_games(spark, root))
+def quality_report(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """Five-line quality report on silver games; with ``lakehouse``, stored there."""
+    report = quality.quality_report(silver_games(spark, root))
+    if lakehouse is not None:
+        from tryline.plans.flows import write_quality_report
+        return write_quality_report(report, _lake(lakehouse))
+    return report
 
 
 def check_empty_venue(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from tryline.operators import ingest, quality, refine
 from tryline.functions.columns import fixture_season, fixture_team
 from tryline.operators.refine import game_order
-from tryline.schemas import BRONZE_GAME_SCHEMA, BRONZE_STAT_SCHEMA, SILVER_STAT_SCHEMA
+from tryline.schemas import BRONZE_GAME_SCHEMA, BRONZE_STAT_SCHEMA, RAW_STORE_SCHEMA, SILVER_STAT_SCHEMA
 from tryline.sources.sinks import append_rows, materialize, write_slices, write_snapshot
 from tryline.sources.tables import latest_landing, read_table
 
@@ -82,6 +82,10 @@ class Lakehouse:
     def applied_fixtures(self) -> str:
         return self._p("raw/applied_fixture_landings")
 
+    @property
+    def teams(self) -> str:
+        return self._p("bronze/team")
+
     @property
     def worklist(self) -> str:
         return self._p("raw/fetch_worklist")
@@ -191,3 +195,87 @@ def run_stat_flow(spark: SparkSession, stat_docs: DataFrame, aliases: DataFrame,
     if not missing.isEmpty():
         append_rows(missing, lake.silver_stats)
     return spark.read.parquet(lake.silver_stats)
+
+
+def land_documents(fixture_docs: DataFrame, stat_docs: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Writes the raw document store, partitioned by kind and season.
+
+    The store is a function of all landings held, so writing it again from
+    the same input changes nothing, and a later landing of a page replaces
+    the stored one. Only the (kind, season) partitions present are replaced.
+    Returns the store as written.
+    """
+    from tryline.sources.tables import land_raw_documents
+
+    store = land_raw_documents(fixture_docs, stat_docs)
+    write_slices(store, lake.raw_store, ["kind", "season"])
+    return read_table(store.sparkSession, lake.raw_store, RAW_STORE_SCHEMA).select(*RAW_STORE_SCHEMA.fieldNames())
+
+
+def run_worklist(spark: SparkSession, fixture_docs: DataFrame, capture_files: DataFrame,
+                 lake: Lakehouse) -> DataFrame:
+    """Writes the fetch work list as a snapshot and returns it as stored."""
+    links = ingest.extract_match_links(fixture_docs)
+    write_snapshot(ingest.fetch_worklist(links, capture_files), lake.worklist)
+    return spark.read.parquet(lake.worklist)
+
+
+def write_team_table(teams: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Replaces the bronze team table; returns it as stored."""
+    write_snapshot(teams, lake.teams)
+    return teams.sparkSession.read.parquet(lake.teams)
+
+
+def write_bronze_games(rows: DataFrame, lake: Lakehouse, loaded_at: _dt.datetime | None = None) -> DataFrame:
+    """Replaces the bronze slices present in ``rows``; returns bronze as stored."""
+    stamped = rows.withColumn("captured_at", F.lit(None).cast("timestamp_ntz")) if "captured_at" not in rows.columns \
+        else rows
+    stamped = stamped.withColumn("loaded_at", F.lit(loaded_at or _now()).cast("timestamp_ntz"))
+    write_slices(stamped.select(*_bronze_game_table_schema().fieldNames()), lake.bronze_games,
+                 ["season", "source_team"])
+    return read_bronze_games(rows.sparkSession, lake)
+
+
+def write_load_status(status: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Replaces the load status table; returns it as stored."""
+    status = materialize(status)
+    write_snapshot(status, lake.load_status)
+    return status.sparkSession.read.parquet(lake.load_status)
+
+
+def run_stat_load(spark: SparkSession, stat_docs: DataFrame, lake: Lakehouse,
+                  loaded_at: _dt.datetime | None = None) -> DataFrame:
+    """Reconcile, append the pending pages' rows to bronze, reconcile again.
+
+    Returns the rows this run appended.
+    """
+    write_load_status(ingest.load_status(stat_docs, read_bronze_stats(spark, lake)), lake)
+    new_rows = materialize(ingest.with_load_time(
+        ingest.bronze_game_stats(stat_docs, read_bronze_stats(spark, lake)), loaded_at or _now()))
+    if not new_rows.isEmpty():
+        append_rows(new_rows, lake.bronze_stats, ["season"])
+    write_load_status(ingest.load_status(stat_docs, read_bronze_stats(spark, lake)), lake)
+    return new_rows
+
+
+def write_silver_games(games: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Replaces silver games with a snapshot sorted by kick-off; returns it as stored."""
+    write_snapshot(games, lake.silver_games, sort_by=game_order())
+    return games.sparkSession.read.parquet(lake.silver_games)
+
+
+def append_silver_stats(stats: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Appends the (game_key, team) keys silver stats lack; returns silver as stored."""
+    spark = stats.sparkSession
+    current = read_silver_stats(spark, lake)
+    missing = materialize(stats.join(current.select("game_key", "team"), ["game_key", "team"], "left_anti")
+                          .select(*SILVER_STAT_SCHEMA.fieldNames()))
+    if not missing.isEmpty():
+        append_rows(missing, lake.silver_stats)
+    return read_silver_stats(spark, lake)
+
+
+def write_quality_report(report: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Replaces the silver-game quality report; returns it as stored."""
+    write_snapshot(report, lake.game_report)
+    return report.sparkSession.read.parquet(lake.game_report)

@@ -110,3 +110,41 @@ def land_raw_documents(fixture_docs: DataFrame, stat_docs: DataFrame) -> DataFra
         "kind", "path", season.alias("season"), "captured_at", "content",
         F.col("landings").cast("bigint").alias("landings"),
     )
+
+
+def raw_manifest(spark: SparkSession, root: str, glob: str = "*game_stat*") -> DataFrame:
+    """Paths and file names of the raw match-stat files under ``root``.
+
+    Only the listing is read: the binary file source skips file contents
+    when the content column is not selected. Player-stat and team-sheet
+    files do not match the default name pattern.
+    """
+    df = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root.rstrip("/"))
+    )
+    return df.select("path", F.substring_index("path", "/", -1).alias("file_name"))
+
+
+def loaded_manifest(bronze_stats: DataFrame) -> DataFrame:
+    """The match ids already in bronze, one row each."""
+    return bronze_stats.select(F.col("match_id").alias("bronze_file")).distinct()
+
+
+def union_slices(*dfs: DataFrame) -> DataFrame:
+    """Bag union by column name; a column missing from a frame becomes NULL."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The declared columns in order with their types; a missing one is a typed NULL."""
+    have = set(df.columns)
+    return df.select(*[
+        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])
