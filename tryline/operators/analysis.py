@@ -111,29 +111,39 @@ def opponent_rows(view: DataFrame, team: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _stat_values(rows: DataFrame, keep: list[str], cols: list[str]) -> DataFrame:
+    """One row per input row and stat: (keep..., stat, value as double)."""
+    pairs = [F.struct(F.lit(c).alias("stat"), F.col(c).cast("double").alias("value")) for c in cols]
+    return rows.select(*keep, F.inline(F.array(*pairs)))
+
+
+def _every_stat(spark, cols: list[str], keep: dict[str, str]) -> DataFrame:
+    """One empty row per stat, so a stat with no value still gets its row."""
+    schema = ", ".join([f"{k} {t}" for k, t in keep.items()] + ["stat string", "value double"])
+    return spark.createDataFrame([tuple([None] * len(keep)) + (c, None) for c in cols], schema)
+
+
 def head_to_head_comparison(view: DataFrame, team_a: str, team_b: str | None,
                             since=DEFAULT_SINCE) -> DataFrame:
     """Stat-by-stat means of two teams in their matches against each other.
 
     One row per integer stat: the means over each team's rows (NULLs
     skipped) and the number of values used. With ``since``, only matches on
-    or after that day count and matches without a day are dropped.
+    or after that day count and matches without a day are dropped. The
+    rows are unpivoted to (team, stat, value) and grouped by stat.
     """
     kept = view.where(pair_filter(team_a, team_b))
     if since is not None:
         kept = kept.where(F.col("date") >= _lit_date(since))
+    long = _stat_values(kept, ["team"], INT_STAT_COLUMNS).unionByName(
+        _every_stat(view.sparkSession, INT_STAT_COLUMNS, {"team": "string"}))
     is_a, is_b = F.col("team") == F.lit(team_a), F.col("team") == F.lit(team_b)
-    aggs = []
-    for i, c in enumerate(INT_STAT_COLUMNS):
-        aggs += [
-            F.avg(F.when(is_a, F.col(c))).alias(f"ma{i}"),
-            F.avg(F.when(is_b, F.col(c))).alias(f"mb{i}"),
-            F.count(F.when(is_a, F.col(c))).alias(f"na{i}"),
-            F.count(F.when(is_b, F.col(c))).alias(f"nb{i}"),
-        ]
-    wide = kept.agg(*aggs)
-    rows = [f"'{c}', ma{i}, mb{i}, na{i}, nb{i}" for i, c in enumerate(INT_STAT_COLUMNS)]
-    return wide.selectExpr(_stack(len(rows), rows, "stat, mean_a, mean_b, n_a, n_b"))
+    return long.groupBy("stat").agg(
+        F.avg(F.when(is_a, F.col("value"))).alias("mean_a"),
+        F.avg(F.when(is_b, F.col("value"))).alias("mean_b"),
+        F.count(F.when(is_a, F.col("value"))).alias("n_a"),
+        F.count(F.when(is_b, F.col("value"))).alias("n_b"),
+    )
 
 
 def head_to_head_all_opponents(view: DataFrame, team: str, since=None) -> DataFrame:
@@ -141,27 +151,25 @@ def head_to_head_all_opponents(view: DataFrame, team: str, since=None) -> DataFr
 
     Opponents are the names opposite ``team`` in any of its rows; with
     ``since`` the means use only matches on or after that day, so an
-    opponent met only earlier keeps its rows with NULL means.
+    opponent met only earlier keeps its rows with NULL means. Rows are
+    unpivoted to (opponent, team, stat, value) and grouped by opponent and
+    stat, combining map-side.
     """
     h, a = F.col("home_team"), F.col("away_team")
     rows = view.where((h == team) | (a == team)).withColumn(
         "opponent", F.when(h == team, a).otherwise(h))
     rows = rows.where(F.col("opponent").isNotNull() & (F.col("opponent") != team))
-    keep = F.lit(True) if since is None else (F.col("date") >= _lit_date(since))
-    is_t = keep & (F.col("team") == F.lit(team))
-    is_o = keep & (F.col("team") == F.col("opponent"))
-    aggs = []
-    for i, c in enumerate(INT_STAT_COLUMNS):
-        aggs += [
-            F.avg(F.when(is_t, F.col(c))).alias(f"mt{i}"),
-            F.avg(F.when(is_o, F.col(c))).alias(f"mo{i}"),
-            F.count(F.when(is_t, F.col(c))).alias(f"nt{i}"),
-            F.count(F.when(is_o, F.col(c))).alias(f"no{i}"),
-        ]
-    wide = rows.groupBy("opponent").agg(*aggs)
-    pairs = [f"'{c}', mt{i}, mo{i}, nt{i}, no{i}" for i, c in enumerate(INT_STAT_COLUMNS)]
-    return wide.selectExpr(
-        "opponent", _stack(len(pairs), pairs, "stat, mean_team, mean_opponent, n_team, n_opponent"))
+    keep = F.lit(True) if since is None else F.coalesce(F.col("date") >= _lit_date(since), F.lit(False))
+    rows = rows.withColumn("team", F.when(keep, F.col("team")))
+    long = _stat_values(rows, ["opponent", "team"], INT_STAT_COLUMNS)
+    is_t = F.col("team") == F.lit(team)
+    is_o = F.col("team") == F.col("opponent")
+    return long.groupBy("opponent", "stat").agg(
+        F.avg(F.when(is_t, F.col("value"))).alias("mean_team"),
+        F.avg(F.when(is_o, F.col("value"))).alias("mean_opponent"),
+        F.count(F.when(is_t, F.col("value"))).alias("n_team"),
+        F.count(F.when(is_o, F.col("value"))).alias("n_opponent"),
+    )
 
 
 def _pair_rows(view: DataFrame, team_a: str, team_b: str | None, since=None) -> DataFrame:
@@ -375,52 +383,55 @@ def fit_band(view: DataFrame, team: str | None = None, level: float = 0.95,
     )
 
 
-def _pearson_aggs(cols: list[str]) -> list:
-    aggs = []
-    for i, ci in enumerate(cols):
-        for j in range(i, len(cols)):
-            cj = cols[j]
-            both = F.col(ci).isNotNull() & F.col(cj).isNotNull()
-            xi, xj = F.when(both, F.col(ci).cast("double")), F.when(both, F.col(cj).cast("double"))
-            aggs += [
-                F.count(xi).alias(f"n_{i}_{j}"),
-                F.var_pop(xi).alias(f"vx_{i}_{j}"),
-                F.var_pop(xj).alias(f"vy_{i}_{j}"),
-            ]
-            if i != j:
-                aggs.append(F.covar_pop(xi, xj).alias(f"c_{i}_{j}"))
-    return aggs
-
-
-def _pearson_rows(cols: list[str]) -> str:
-    rows = []
-    for i, ci in enumerate(cols):
-        for j, cj in enumerate(cols):
-            a, b = min(i, j), max(i, j)
-            ok = f"n_{a}_{b} >= 2 and vx_{a}_{b} > 0 and vy_{a}_{b} > 0"
-            r = "1.0D" if a == b else f"c_{a}_{b} / sqrt(vx_{a}_{b} * vy_{a}_{b})"
-            rows.append(f"'{ci}', '{cj}', case when {ok} then {r} end")
-    return _stack(len(rows), rows, "stat_x, stat_y, r")
+def _pearson_cells(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Pearson cells of ``cols`` per group of ``keys``, all ordered pairs.
+
+    Each row is unpivoted to one row per unordered pair of stats; a narrow
+    aggregation per (keys, pair) then takes the population moments over the
+    rows where both values are present (NULLs drop pair by pair), and each
+    off-diagonal cell is mirrored. A cell is NULL with fewer than two pairs
+    or a constant column; the diagonal is 1.
+    """
+    pairs = [
+        F.struct(F.lit(x).alias("stat_x"), F.lit(y).alias("stat_y"),
+                 F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+        for i, x in enumerate(cols) for y in cols[i:]
+    ]
+    long = rows.select(*keys, F.inline(F.array(*pairs)))
+    if not keys:
+        empty = [(x, y, None, None) for i, x in enumerate(cols) for y in cols[i:]]
+        long = long.unionByName(rows.sparkSession.createDataFrame(
+            empty, "stat_x string, stat_y string, x double, y double"))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    xp, yp = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    moments = long.groupBy(*keys, "stat_x", "stat_y").agg(
+        F.count(xp).alias("n"), F.var_pop(xp).alias("vx"), F.var_pop(yp).alias("vy"),
+        F.covar_pop(xp, yp).alias("c"))
+    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    r = F.when(ok, F.when(F.col("stat_x") == F.col("stat_y"), F.lit(1.0))
+               .otherwise(F.col("c") / F.sqrt(F.col("vx") * F.col("vy"))))
+    cell = F.array_distinct(F.array(
+        F.struct(F.col("stat_x"), F.col("stat_y"), r.alias("r")),
+        F.struct(F.col("stat_y").alias("stat_x"), F.col("stat_x").alias("stat_y"), r.alias("r")),
+    ))
+    return moments.select(*keys, F.inline(cell))
 
 
 def correlation_matrix(view: DataFrame, team_a: str, team_b: str | None,
                        cols: list[str] | None = None) -> DataFrame:
     """Pearson matrix of ``team_b``'s rows in its matches against ``team_a``.
 
-    NULLs drop pair by pair. A cell is NULL with fewer than two complete
-    pairs or when either column is constant over them; the diagonal is 1.
-    All cells come from one aggregation of population moments.
+    144 cells for the default twelve stats, even when no row is kept.
     """
     cols = cols or CORRELATION_STATS
     rows = view.where(pair_filter(team_a, team_b) & (F.col("team") == F.lit(team_b)))
-    return rows.agg(*_pearson_aggs(cols)).selectExpr(_pearson_rows(cols))
+    return _pearson_cells(rows, [], cols)
 
 
 def correlation_by_team(view: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """The Pearson matrix of every team over all its rows."""
     cols = cols or CORRELATION_STATS
-    rows = view.where(F.col("team").isNotNull())
-    return rows.groupBy("team").agg(*_pearson_aggs(cols)).selectExpr("team", _pearson_rows(cols))
+    return _pearson_cells(view.where(F.col("team").isNotNull()), ["team"], cols)
 
 
 # ---------------------------------------------------------------------------

@@ -90,21 +90,56 @@ def unpivot_sides(bronze_stats: DataFrame) -> DataFrame:
              "value")
 
 
-def silver_game_stats(bronze_stats: DataFrame, aliases: DataFrame) -> DataFrame:
+def _match_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Adds the match day and the two team names read from ``match_id``.
+
+    Names come from the alias map (the least non-NULL name of a slug), else
+    from the slug itself. The alias map is a small fixed table, which
+    Spark's size-checked planning broadcasts.
+    """
+    home_slug = F.split_part(F.col("match_id"), F.lit("_"), F.lit(1))
+    away_slug = F.split_part(F.col("match_id"), F.lit("_"), F.lit(2))
+    day = F.try_to_date(F.split_part(F.col("match_id"), F.lit("_"), F.lit(3)), "yyyyMMdd")
+    names = team_names(aliases)
+    hn = names.select(F.col("slug").alias("_hs"), F.col("name").alias("_hn"))
+    an = names.select(F.col("slug").alias("_as"), F.col("name").alias("_an"))
+    keyed = (
+        rows.select("*", home_slug.alias("_hs"), away_slug.alias("_as"), day.alias("_day"))
+        .join(hn, "_hs", "left")
+        .join(an, "_as", "left")
+    )
+    return keyed.select(
+        *rows.columns, "_day",
+        F.coalesce(F.col("_hn"), slug_to_name("_hs")).alias("_home"),
+        F.coalesce(F.col("_an"), slug_to_name("_as")).alias("_away"),
+    )
+
+
+def silver_game_stats(bronze_stats: DataFrame, aliases: DataFrame, teams: list[str] | None = None,
+                      either_side: bool = False) -> DataFrame:
     """Pivots bronze stat rows into typed per-side rows keyed like silver games.
 
     Per match id only the earliest load counts. One aggregation over the
     match id computes, for every catalogue column and side, the least
     (load time, ordinal, value) among the rows whose label names that
-    column (a NULL value only when no value shares its ordinal)
-    column, plus the earliest load time; a value is kept only when it comes
-    from that earliest load. Being an aggregation with map-side combining,
-    it stays balanced when one match holds many copies. The two sides then
-    become two rows, texts are cleaned and typed, names come from the alias
-    map (a small table, broadcast when it measures small) or from the slug,
-    and each (game_key, team) keeps the least match id.
+    column, a non-NULL value ranking before NULL, plus the earliest load
+    time; a value is kept only when it comes from that earliest load. Being
+    an aggregation with map-side combining, it stays balanced when one
+    match holds many copies. The two sides then become two rows, texts are
+    cleaned and typed, and each (game_key, team) keeps the least match id.
+
+    With ``teams`` only matches between those names are pivoted (or, with
+    ``either_side``, matches with one of them on either side): the names
+    are read from the match id before the aggregation, so a question about
+    one pair or one team never pivots the whole table.
     """
-    lines = bronze_stats.where(F.col("stat").isNotNull()).select(
+    lines = bronze_stats.where(F.col("stat").isNotNull())
+    if teams is not None:
+        named = _match_names(lines.select("match_id").distinct(), aliases)
+        home_in, away_in = F.col("_home").isin(teams), F.col("_away").isin(teams)
+        wanted = named.where((home_in | away_in) if either_side else (home_in & away_in)).select("match_id")
+        lines = lines.join(wanted, "match_id", "left_semi")
+    lines = lines.select(
         "match_id", "loaded_at", "ordinal",
         stat_column_for_label("stat").alias("column"),
         "home_team_stat", "away_team_stat",
@@ -129,25 +164,11 @@ def silver_game_stats(bronze_stats: DataFrame, aliases: DataFrame) -> DataFrame:
         "match_id",
         F.explode(F.array(side_struct("h", "Home"), side_struct("a", "Away"))).alias("s"),
     ).select("match_id", "s.*")
-
-    home_slug = F.split_part(F.col("match_id"), F.lit("_"), F.lit(1))
-    away_slug = F.split_part(F.col("match_id"), F.lit("_"), F.lit(2))
-    day = F.try_to_date(F.split_part(F.col("match_id"), F.lit("_"), F.lit(3)), "yyyyMMdd")
-    names = team_names(aliases)
-    hn = names.select(F.col("slug").alias("_hs"), F.col("name").alias("_hn"))
-    an = names.select(F.col("slug").alias("_as"), F.col("name").alias("_an"))
-    keyed = (
-        sides.select("*", home_slug.alias("_hs"), away_slug.alias("_as"), day.alias("_day"))
-        .where(F.col("_day").isNotNull())
-        .join(hn, "_hs", "left")
-        .join(an, "_as", "left")
-    )
-    home_name = F.coalesce(F.col("_hn"), slug_to_name("_hs"))
-    away_name = F.coalesce(F.col("_an"), slug_to_name("_as"))
+    keyed = _match_names(sides, aliases).where(F.col("_day").isNotNull())
     typed = keyed.select(
         "match_id", "team",
         *[_clean(F.col(c), STAT_RULES[c]).alias(c) for c in STAT_COLUMNS],
-        game_key(home_name, away_name, F.col("_day")).alias("game_key"),
+        game_key(F.col("_home"), F.col("_away"), F.col("_day")).alias("game_key"),
     )
     best = typed.groupBy("game_key", "team").agg(
         F.min(F.struct("match_id", *STAT_COLUMNS)).alias("_b"))

@@ -239,10 +239,18 @@ def _pair_view(spark: SparkSession, root: str, team_a: str, team_b: str | None):
     """
     games, team_b = _pair(spark, root, team_a, team_b)
     games = games.where(analysis.pair_filter(team_a, team_b))
-    stats = refine.silver_game_stats(_t(spark, root, "stat_lines"), _t(spark, root, "team_aliases"))
+    stats = refine.silver_game_stats(_t(spark, root, "stat_lines"), _t(spark, root, "team_aliases"),
+                                     teams=[t for t in (team_a, team_b) if t is not None])
     return analysis.team_match_view(games, stats), team_b
 
 
+def _team_view(spark: SparkSession, root: str, team: str):
+    """The view restricted to one team's matches, filtered before the stat pivot."""
+    stats = refine.silver_game_stats(_t(spark, root, "stat_lines"), _t(spark, root, "team_aliases"),
+                                     teams=[team], either_side=True)
+    return analysis.team_match_view(silver_games(spark, root), stats, team)
+
+
 def head_to_head_comparison(spark: SparkSession, root: str, team_a: str = DEFAULT_TEAM,
                             team_b: str | None = None, since=analysis.DEFAULT_SINCE) -> DataFrame:
     """How two teams compare, stat by stat, in their matches since a day.
@@ -255,8 +263,7 @@ def head_to_head_comparison(spark: SparkSession, root: str, team_a: str = DEFAUL
 
 def head_to_head_all_opponents(spark: SparkSession, root: str, team: str = DEFAULT_TEAM,
                                since=None) -> DataFrame:
-    view = analysis.team_match_view(silver_games(spark, root), silver_game_stats(spark, root), team)
-    return analysis.head_to_head_all_opponents(view, team, since)
+    return analysis.head_to_head_all_opponents(_team_view(spark, root, team), team, since)
 
 
 def result_counts(spark: SparkSession, root: str, team_a: str = DEFAULT_TEAM,
@@ -286,8 +293,7 @@ def team_season_averages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def opponent_profile(spark: SparkSession, root: str, team: str = DEFAULT_TEAM, year: int = 2024) -> DataFrame:
-    view = analysis.team_match_view(silver_games(spark, root), silver_game_stats(spark, root), team)
-    return analysis.opponent_profile(view, team, year)
+    return analysis.opponent_profile(_team_view(spark, root, team), team, year)
 
 
 def opponent_profiles_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -295,11 +301,11 @@ def opponent_profiles_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def linear_fit(spark: SparkSession, root: str, team: str = DEFAULT_TEAM) -> DataFrame:
-    return analysis.linear_fit(team_match_view(spark, root), team)
+    return analysis.linear_fit(_team_view(spark, root, team), team)
 
 
 def fit_band(spark: SparkSession, root: str, team: str = DEFAULT_TEAM, level: float = 0.95) -> DataFrame:
-    return analysis.fit_band(team_match_view(spark, root), team, level)
+    return analysis.fit_band(_team_view(spark, root, team), team, level)
 
 
 def kicks_territory_fit_by_team(spark: SparkSession, root: str) -> DataFrame:
