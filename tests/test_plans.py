@@ -19,6 +19,8 @@ def optimized_text(df) -> str:
 
 
 def test_pair_filter_reaches_the_bronze_scan(spark):
+    # Print scan metadata in full: pushed filters are otherwise cut at 100 characters.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     root = data_dir("sf0.001")
     games = refine.silver_games(read_named(spark, root, "listed_games"))
     view = analysis.team_match_view(games.where(analysis.pair_filter("Kestrel Bay", "Gorvath")),
