@@ -52,9 +52,14 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def write_slices(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Replaces only the partitions present in ``df`` and leaves the others."""
+    """Replaces only the partitions present in ``df`` and leaves the others.
+
+    Rows are rebalanced on the partition columns, so each slice is written
+    by few tasks; adaptive execution splits a slice that holds a large
+    share of the rows over several tasks and merges small ones.
+    """
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
