@@ -9,6 +9,7 @@ from tryline.functions.columns import (
     fixture_season,
     fixture_team,
     game_key,
+    landing_path,
     match_id_from_path,
     match_result,
     parse_int_text,
@@ -24,7 +25,7 @@ from tryline.functions.columns import (
 
 __all__ = [
     "canonical_pair", "capture_name", "capture_parts", "date_keys",
-    "detail_url", "fixture_season", "fixture_team", "game_key",
+    "detail_url", "fixture_season", "fixture_team", "game_key", "landing_path",
     "match_id_from_path", "match_result", "parse_int_text", "parse_kickoff",
     "parse_match_date", "point_difference", "slug_to_name",
     "stat_column_for_label", "stat_season", "strip_chars", "teams_from_url",

@@ -247,6 +247,22 @@ def capture_name(home_slug: Column, away_slug: Column, game_date: Column) -> Col
     return F.concat(F.lit("rpi_"), home_slug, F.lit("-vs-"), away_slug, F.lit("_"), game_date)
 
 
+def landing_path(root: str, team: Column, year: Column, prefix: Column,
+                 stat: Column | None = None) -> Column:
+    """Where a captured page is stored under the raw root.
+
+    A fixture list goes to 'games/{prefix}_{team}_{year}.txt'; a match page
+    of one stat kind to 'game_stats/{year}/{prefix}/{prefix}_{stat}.txt'.
+    """
+    base = root.rstrip("/")
+    games = F.concat(F.lit(f"{base}/games/"), prefix, F.lit("_"), team, F.lit("_"), year, F.lit(".txt"))
+    if stat is None:
+        return games
+    stats = F.concat(F.lit(f"{base}/game_stats/"), year, F.lit("/"), prefix, F.lit("/"), prefix, F.lit("_"),
+                     stat, F.lit(".txt"))
+    return F.when(stat.isNull(), games).otherwise(stats)
+
+
 def detail_url(url: Column | str, kind: Column | str) -> Column:
     """Link to a match's tab: '/?g' becomes '/teams/?g' or '/stats/?g'."""
     tab = F.when(_col(kind) == "teams", F.lit("/teams/?g")).otherwise(F.lit("/stats/?g"))

@@ -7,6 +7,8 @@ built up from nothing.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,15 +68,21 @@ def scan_documents(spark: SparkSession, root: str, glob: str = "*.txt") -> DataF
         .option("pathGlobFilter", glob)
         .load(base)
     )
-    prefix = F.regexp_extract(F.col("path"), r"^(.*?/)(raw/.*)$", 1)
-    rel = F.when(prefix != "", F.substring(F.col("path"), F.length(prefix) + 1, 1 << 30)).otherwise(F.col("path"))
     return df.select(
-        rel.alias("path"),
+        relative_path(F.col("path"), base).alias("path"),
         F.decode(F.col("content"), "UTF-8").alias("content"),
         F.col("modificationTime").cast("timestamp_ntz").alias("captured_at"),
     )
 
 
+def relative_path(path: F.Column, root: str) -> F.Column:
+    """A file URI made relative to ``root`` (given with or without a scheme)."""
+    bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root.rstrip("/"))
+    pattern = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?\Q" + bare + r"\E/(.*)$"
+    rel = F.regexp_extract(path, pattern, 1)
+    return F.when(rel != "", rel).otherwise(path)
+
+
 def latest_landing(docs: DataFrame, key: str | list[str] = "path",
                    earliest: bool = False) -> DataFrame:
     """One landing per key: the greatest captured_at, ties to the greatest content.
