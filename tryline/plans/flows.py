@@ -10,8 +10,9 @@ A lakehouse is a folder with these tables (Parquet):
 - ``data_quality/rtb_game_stat``  the raw-to-bronze load status
 
 Both flows are safe to rerun and to restart after a stop. The fixture flow
-only parses pages whose latest landing is not yet in bronze, and replaces
-just their slices; the stat flow only parses match pages absent from bronze,
+only parses pages whose latest landing differs from the one it last applied
+(kept in a small table of page, capture time and content hash), and
+replaces just their slices; the stat flow only parses match pages absent from bronze,
 and appends to silver only the keys silver lacks, recomputed from all of
 bronze so a run stopped between its two appends is completed by the next.
 Inputs that read a table about to be written are checkpointed first.
@@ -80,7 +81,11 @@ class Lakehouse:
 
     @property
     def applied_fixtures(self) -> str:
-        return self._p("raw/applied_fixture_landings")
+        return self._p("raw/applied_fixture_pages")
+
+    @property
+    def streamed_fixtures(self) -> str:
+        return self._p("raw/streamed_fixture_landings")
 
     @property
     def teams(self) -> str:
@@ -133,24 +138,33 @@ def seed_bronze_stats(stat_lines: DataFrame, aliases: DataFrame, lake: Lakehouse
     silver.write.mode("overwrite").parquet(lake.silver_stats)
 
 
-def fixture_pages_to_parse(fixture_docs: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Latest landings of the tracked fixture pages in slices that changed.
+def latest_fixture_pages(fixture_docs: DataFrame) -> DataFrame:
+    """Latest landing of every tracked fixture page, with its slice and a content hash."""
+    docs = fixture_docs.select("path", "content", "captured_at").where(ingest._tracked_team().isNotNull())
+    return latest_landing(docs).select(
+        "path", "content", "captured_at", F.md5("content").alias("content_md5"),
+        fixture_season("path").alias("season"), fixture_team("path").alias("source_team"))
+
+
+def fixture_pages_to_parse(latest: DataFrame, applied: DataFrame) -> DataFrame:
+    """The latest landings of every page in a slice that has a changed page.
 
-    A page has changed when bronze holds no row of its path stamped with
-    its latest landing's capture time. Every page of a changed
+    A page has changed when its latest landing (capture time and content
+    hash) differs from the one recorded as applied. Every page of a changed
     (season, source_team) slice is parsed again, so rewriting the slice
     gives what a full parse of all held pages would.
     """
-    docs = fixture_docs.select("path", "content", "captured_at").where(ingest._tracked_team().isNotNull())
-    latest = latest_landing(docs).select(
-        "path", "content", "captured_at",
-        fixture_season("path").alias("season"), fixture_team("path").alias("source_team"))
-    applied = bronze.where(F.col("captured_at").isNotNull()).select(
-        F.col("source_path").alias("path"), "captured_at").distinct()
-    changed = latest.join(applied, ["path", "captured_at"], "left_anti").select("season", "source_team").distinct()
-    return latest.join(changed, latest["season"].eqNullSafe(changed["season"])
-                       & (latest["source_team"] == changed["source_team"]), "left_semi").select(
-        "path", "content", "captured_at")
+    changed = latest.join(applied, ["path", "captured_at", "content_md5"], "left_anti").select(
+        "season", "source_team").distinct()
+    cond = latest["season"].eqNullSafe(changed["season"]) & (latest["source_team"] == changed["source_team"])
+    return latest.join(changed, cond, "left_semi").select("path", "content", "captured_at")
+
+
+APPLIED_PAGES_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("captured_at", T.TimestampNTZType()),
+    T.StructField("content_md5", T.StringType()),
+])
 
 
 def run_fixture_flow(spark: SparkSession, fixture_docs: DataFrame, lake: Lakehouse,
@@ -159,14 +173,16 @@ def run_fixture_flow(spark: SparkSession, fixture_docs: DataFrame, lake: Lakehou
 
     Returns silver games as stored.
     """
-    bronze = read_bronze_games(spark, lake)
-    pages = materialize(fixture_pages_to_parse(fixture_docs, bronze))
+    latest = materialize(latest_fixture_pages(fixture_docs))
+    applied = read_table(spark, lake.applied_fixtures, APPLIED_PAGES_SCHEMA)
+    pages = materialize(fixture_pages_to_parse(latest, applied))
     if not pages.isEmpty():
         parsed = ingest.bronze_games(pages).join(
             pages.select(F.col("path").alias("source_path"), "captured_at"), "source_path")
         stamped = parsed.withColumn("loaded_at", F.lit(loaded_at or _now()).cast("timestamp_ntz"))
         write_slices(stamped.select(*_bronze_game_table_schema().fieldNames()),
                      lake.bronze_games, ["season", "source_team"])
+        write_snapshot(latest.select(*APPLIED_PAGES_SCHEMA.fieldNames()), lake.applied_fixtures)
     silver = refine.silver_games(read_bronze_games(spark, lake))
     write_snapshot(silver, lake.silver_games, sort_by=game_order())
     stored = spark.read.parquet(lake.silver_games)
