@@ -106,3 +106,16 @@ def test_stat_flow_starts_from_nothing(spark, scratch_dir):
     ids = ingest.load_status(docs, flows.read_bronze_stats(spark, lake))
     assert ids.where(F.col("file_status") == "bronze_loaded").count() == loaded
     assert out.count() > 0
+
+
+def test_incremental_silver_stats_equal_full_pivot(spark):
+    root = data_dir("odd")
+    lines, aliases = read_named(spark, root, "stat_lines"), read_named(spark, root, "team_aliases")
+    full = refine.silver_game_stats(lines, aliases)
+    # Silver that holds only some keys: every Home row of keys starting 0-7, no Away rows of keys 0-3.
+    partial = full.where((F.col("team") == "Home") & (F.substring("game_key", 1, 1) < "8")).unionByName(
+        full.where((F.col("team") == "Away") & (F.substring("game_key", 1, 1) >= "4")))
+    want = full.join(partial.select("game_key", "team"), ["game_key", "team"], "left_anti")
+    got = flows.silver_stats_to_add(lines, aliases, partial)
+    assert bag(got, SILVER_STAT_COLUMNS) == bag(want, SILVER_STAT_COLUMNS)
+    assert got.count() > 0

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tryline.operators import ingest, quality, refine
-from tryline.functions.columns import fixture_season, fixture_team
+from tryline.functions.columns import fixture_season, fixture_team, game_key
 from tryline.operators.refine import game_order
 from tryline.schemas import BRONZE_GAME_SCHEMA, BRONZE_STAT_SCHEMA, RAW_STORE_SCHEMA, SILVER_STAT_SCHEMA
 from tryline.sources.sinks import append_rows, materialize, write_slices, write_snapshot
@@ -204,15 +204,34 @@ def run_stat_flow(spark: SparkSession, stat_docs: DataFrame, aliases: DataFrame,
         append_rows(new_rows, lake.bronze_stats, ["season"])
     bronze = read_bronze_stats(spark, lake)
     write_snapshot(ingest.load_status(stat_docs, bronze), lake.load_status)
-    silver_now = read_silver_stats(spark, lake)
-    candidates = refine.silver_game_stats(bronze, aliases)
-    missing = materialize(candidates.join(silver_now.select("game_key", "team"), ["game_key", "team"],
-                                          "left_anti").select(*SILVER_STAT_SCHEMA.fieldNames()))
+    missing = materialize(silver_stats_to_add(bronze, aliases, read_silver_stats(spark, lake)))
     if not missing.isEmpty():
         append_rows(missing, lake.silver_stats)
     return spark.read.parquet(lake.silver_stats)
 
 
+def silver_stats_to_add(bronze: DataFrame, aliases: DataFrame, silver: DataFrame) -> DataFrame:
+    """Silver stat rows for the (game_key, team) keys ``silver`` lacks.
+
+    A match id's key is read from the id itself (names and day), so only the
+    ids whose key misses a side in silver are pivoted, together with every
+    other id of the same key (the least id of a key wins). The work grows
+    with the new matches, not with all of bronze; the result equals pivoting
+    all of bronze and keeping the missing keys.
+    """
+    ids = refine._match_names(bronze.where(F.col("stat").isNotNull()).select("match_id").distinct(), aliases)
+    keyed = ids.where(F.col("_day").isNotNull()).select(
+        "match_id", game_key(F.col("_home"), F.col("_away"), F.col("_day")).alias("game_key"))
+    sides = keyed.select("game_key").distinct().select(
+        "game_key", F.explode(F.array(F.lit("Home"), F.lit("Away"))).alias("team"))
+    lacking = sides.join(silver.select("game_key", "team"), ["game_key", "team"], "left_anti").select(
+        "game_key").distinct()
+    wanted = keyed.join(lacking, "game_key", "left_semi").select("match_id")
+    candidates = refine.silver_game_stats(bronze.join(wanted, "match_id", "left_semi"), aliases)
+    return candidates.join(silver.select("game_key", "team"), ["game_key", "team"], "left_anti").select(
+        *SILVER_STAT_SCHEMA.fieldNames())
+
+
 def land_documents(fixture_docs: DataFrame, stat_docs: DataFrame, lake: Lakehouse) -> DataFrame:
     """Writes the raw document store, partitioned by kind and season.
 
