@@ -193,30 +193,37 @@ def quality_report(spark: SparkSession, root: str, lakehouse: str | None = None)
 
 
 def check_empty_venue(spark: SparkSession, root: str) -> DataFrame:
+    """Silver games whose venue is exactly the empty string."""
     return quality.check_empty_venue(silver_games(spark, root))
 
 
 def check_same_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Silver games in which a team is recorded as playing itself."""
     return quality.check_same_teams(silver_games(spark, root))
 
 
 def check_invalid_draws(spark: SparkSession, root: str) -> DataFrame:
+    """Silver games with level scores whose result is not 'draw'."""
     return quality.check_invalid_draws(silver_games(spark, root))
 
 
 def check_duplicates(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
+    """Match keys (or other ``keys``) held by more than one silver game row."""
     return quality.check_duplicates(silver_games(spark, root), keys)
 
 
 def check_missing_values(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column of silver games."""
     return quality.check_missing_values(silver_games(spark, root))
 
 
 def stat_missing_values(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column of silver stats: which labels the pages lack."""
     return quality.check_missing_values(silver_game_stats(spark, root))
 
 
 def quality_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """The silver-game checks counted per season."""
     return quality.quality_by_season(silver_games(spark, root))
 
 
@@ -263,64 +270,78 @@ def head_to_head_comparison(spark: SparkSession, root: str, team_a: str = DEFAUL
 
 def head_to_head_all_opponents(spark: SparkSession, root: str, team: str = DEFAULT_TEAM,
                                since=None) -> DataFrame:
+    """The head-to-head comparison of one team against every opponent."""
     return analysis.head_to_head_all_opponents(_team_view(spark, root, team), team, since)
 
 
 def result_counts(spark: SparkSession, root: str, team_a: str = DEFAULT_TEAM,
                   team_b: str | None = None, since=None) -> DataFrame:
+    """How often each result occurred between two teams, most frequent first."""
     view, team_b = _pair_view(spark, root, team_a, team_b)
     return analysis.result_counts(view, team_a, team_b, since)
 
 
 def win_counts(spark: SparkSession, root: str, team_a: str = DEFAULT_TEAM, team_b: str | None = None,
                teams: list[str] | None = None, since=None) -> DataFrame:
+    """Wins of each named team in the matches between two teams."""
     view, team_b = _pair_view(spark, root, team_a, team_b)
     return analysis.win_counts(view, team_a, team_b, teams, since)
 
 
 def correlation_matrix(spark: SparkSession, root: str, team_a: str = DEFAULT_TEAM,
                        team_b: str | None = None) -> DataFrame:
+    """Pearson matrix of twelve stats of team_b's rows against team_a."""
     view, team_b = _pair_view(spark, root, team_a, team_b)
     return analysis.correlation_matrix(view, team_a, team_b)
 
 
 def team_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of every integer stat per team."""
     return analysis.team_averages(team_match_view(spark, root))
 
 
 def team_season_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of every integer stat per team and season."""
     return analysis.team_season_averages(team_match_view(spark, root))
 
 
 def opponent_profile(spark: SparkSession, root: str, team: str = DEFAULT_TEAM, year: int = 2024) -> DataFrame:
+    """Each opponent's tackling against one team in one calendar year."""
     return analysis.opponent_profile(_team_view(spark, root, team), team, year)
 
 
 def opponent_profiles_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Opponent tackling profiles for every team and year."""
     return analysis.opponent_profiles_by_year(team_match_view(spark, root))
 
 
 def linear_fit(spark: SparkSession, root: str, team: str = DEFAULT_TEAM) -> DataFrame:
+    """Least-squares line of territory on total kicks for one team."""
     return analysis.linear_fit(_team_view(spark, root, team), team)
 
 
 def fit_band(spark: SparkSession, root: str, team: str = DEFAULT_TEAM, level: float = 0.95) -> DataFrame:
+    """Confidence band around one team's kicks-territory line at each observed kick count."""
     return analysis.fit_band(_team_view(spark, root, team), team, level)
 
 
 def kicks_territory_fit_by_team(spark: SparkSession, root: str) -> DataFrame:
+    """The kicks-territory line for every team."""
     return analysis.kicks_territory_fit_by_team(team_match_view(spark, root))
 
 
 def correlation_by_team(spark: SparkSession, root: str) -> DataFrame:
+    """The twelve-stat Pearson matrix for every team."""
     return analysis.correlation_by_team(team_match_view(spark, root))
 
 
 def all_pairs_head_to_head(spark: SparkSession, root: str, since=None) -> DataFrame:
+    """Matches, wins and draws of every pair of teams that met."""
     return analysis.all_pairs_head_to_head(silver_games(spark, root), since)
 
 
 def team_season_records(spark: SparkSession, root: str) -> DataFrame:
+    """Played, won, drawn and lost per team and season."""
     return analysis.team_season_records(silver_games(spark, root))
 
 

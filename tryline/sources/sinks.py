@@ -16,19 +16,25 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables: the session's checkpoint folder.
 
     It is read from ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint folder). Clusters set it to shared storage; a session without
-    one gets a fresh local folder, which only suits local runs.
+    checkpoint folder), which a cluster points at shared storage; the
+    SparkContext is given that folder if it has none yet, so reliable
+    checkpoints land there too. Only a session with neither gets a fresh
+    local folder, which suits local runs alone.
     """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="tryline-")
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if not current.isDefined():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if current.isDefined():
+        return current.get().rstrip("/")
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="tryline-")
+    sc.setCheckpointDir(root)
+    return root
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
