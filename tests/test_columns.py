@@ -126,3 +126,12 @@ def test_teams_from_url_and_detail_url(spark):
                               "https://scores.invalid/live/a-b-vs-c-vs-d/teams/?g=1",
                               "https://scores.invalid/live/a-b-vs-c-vs-d/stats/?g=1")
     assert tuple(rows[1])[:3] == (None, None, None)
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("20230102", dt.date(2023, 1, 2)), ("20240229", dt.date(2024, 2, 29)), ("20230229", None),
+    ("2023012", None), ("2023-01-02", None), ("", None),
+])
+def test_compact_date(spark, text, expected):
+    from tryline.operators.refine import compact_date
+    assert _one(spark, compact_date, text) == expected

@@ -35,18 +35,22 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
         raise
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, min_bytes: int = 1 << 20) -> DataFrame:
     """Round-robins a small input over the cluster's cores.
 
     A table stored as one small file with one row group scans as a single
     task, so the per-row parsing above it would run on one core. When the
     scan has fewer splits than ``min_partitions`` (default: the session's
-    default parallelism) the rows are redistributed; a large table already
-    scans as many splits and is returned unchanged, with no shuffle.
+    default parallelism) and holds at least ``min_bytes`` on disk, the rows
+    are redistributed; a large table already scans as many splits, and a
+    tiny one is not worth moving, so both are returned unchanged.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df._jdf.rdd().getNumPartitions() >= want:
         return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) < min_bytes:
+        return df
     return df.repartition(want)
 
 
