@@ -40,7 +40,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if session.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+    if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 

@@ -3,6 +3,9 @@ and per-team statistics aggregate map-side instead of windowing a hot key."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from conftest import data_dir
 
 from tryline.operators import analysis, refine
@@ -10,12 +13,23 @@ from tryline.plans import catalog
 from tryline.sources.tables import read_named
 
 
+def _explain(df, mode: str) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
+
+
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as printed by ``explain``."""
+    text = _explain(df, "simple")
+    return text
 
 
 def optimized_text(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
+    """The optimized logical plan as printed by ``explain``."""
+    text = _explain(df, "extended")
+    return text.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
 
 
 def test_pair_filter_reaches_the_bronze_scan(spark):

@@ -18,7 +18,7 @@ from tryline.sources.tables import land_raw_documents as _land, read_named
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_named(spark, root, name)
+    return read_named(spark, root, name, spread_rows=name != "team_aliases")
 
 
 # --- raw and bronze -------------------------------------------------------

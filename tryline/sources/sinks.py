@@ -22,14 +22,14 @@ def work_root(spark: SparkSession) -> str:
     local folder, which suits local runs alone.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
+    current = sc.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        if not current.isDefined():
+        if current is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if current.isDefined():
-        return current.get().rstrip("/")
+    if current is not None:
+        return current.rstrip("/")
     import tempfile
 
     root = tempfile.mkdtemp(prefix="tryline-")

@@ -35,28 +35,30 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
         raise
 
 
-def spread(df: DataFrame, min_partitions: int | None = None, min_bytes: int = 1 << 20) -> DataFrame:
-    """Round-robins a small input over the cluster's cores.
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robins a single-split input over the cluster's cores.
 
     A table stored as one small file with one row group scans as a single
     task, so the per-row parsing above it would run on one core. When the
     scan has fewer splits than ``min_partitions`` (default: the session's
-    default parallelism) and holds at least ``min_bytes`` on disk, the rows
-    are redistributed; a large table already scans as many splits, and a
-    tiny one is not worth moving, so both are returned unchanged.
+    default parallelism) the rows are redistributed; a large table already
+    scans as many splits and is returned unchanged, with no shuffle.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() >= want:
-        return df
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) < min_bytes:
+    if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
 
 
-def read_named(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads the table ``name`` from a folder of ``{name}.parquet`` tables."""
-    return spread(spark.read.parquet(table_path(root, name)))
+def read_named(spark: SparkSession, root: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Reads the table ``name`` from a folder of ``{name}.parquet`` tables.
+
+    Tables that feed per-row work are spread over the cores when they scan
+    as one split (see ``spread``); small lookup tables pass
+    ``spread_rows=False``.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if spread_rows else df
 
 
 def scan_documents(spark: SparkSession, root: str, glob: str = "*.txt") -> DataFrame:
