@@ -56,3 +56,40 @@ def test_stat_comparison_transposes_averages(spark):
             avgs = avgs.withColumn(c, F.lit(None).cast("double"))
     out = {r.stat: (r.A, r.B) for r in analysis.stat_comparison(avgs, ["A", "B"]).collect()}
     assert out["carries"] == (1.0, 3.0) and out["tries"] == (2.0, None)
+
+
+def test_read_slices_prunes_folders(spark, scratch_dir):
+    from tryline.sources.sinks import write_slices
+    from tryline.sources.tables import read_slices
+
+    df = spark.createDataFrame([(2023, "a", 1), (2023, "b", 2), (2024, "a", 3)], "season int, team string, v int")
+    path = os.path.join(scratch_dir, "t")
+    write_slices(df, path, ["season", "team"])
+    got = read_slices(spark, path, season=2023, team=["a", "b"])
+    assert sorted(r.v for r in got.collect()) == [1, 2]
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        got.explain()
+    assert "PartitionFilters: [isnotnull(season" in out.getvalue()
+
+
+def test_side_helpers_agree(spark):
+    from tryline.operators.refine import stack_sides, unpivot_sides
+
+    rows = spark.createDataFrame([("m", 0, "Carries", "1", None), ("m", 1, "Tries", None, "2")],
+                                 "match_id string, ordinal int, stat string, home_team_stat string, away_team_stat string")
+    a = sorted(tuple(r) for r in stack_sides(rows).collect())
+    b = sorted(tuple(r) for r in unpivot_sides(rows).collect())
+    assert a == b and len(a) == 4
+
+
+def test_split_match_id_and_unsorted_key(spark):
+    from tryline.functions.columns import game_key, split_match_id
+
+    df = spark.createDataFrame([("south-africa_new-zealand_20231028",)], "m string")
+    assert tuple(df.select(*split_match_id("m")).first()) == ("south-africa", "new-zealand", "20231028")
+    keys = spark.createDataFrame([("South Africa", "New Zealand")], "h string, a string").select(
+        game_key("h", "a", F.lit("2023-10-28").cast("date"), canonical=False)).first()[0]
+    assert keys == "1db1e04f10121a7bcf63df215bceefc4"

@@ -137,10 +137,14 @@ def canonical_pair(a: Column | str, b: Column | str) -> tuple[Column, Column]:
     return F.least(a, b), F.greatest(a, b)
 
 
-def game_key(home: Column | str, away: Column | str, date: Column | str) -> Column:
-    """Lower-case hex MD5 of 'A||B||yyyy-MM-dd' with A <= B; NULL if any part is."""
+def game_key(home: Column | str, away: Column | str, date: Column | str, canonical: bool = True) -> Column:
+    """Lower-case hex MD5 of 'A||B||yyyy-MM-dd' with A <= B; NULL if any part is.
+
+    With ``canonical=False`` the names keep their home/away order, which
+    keys a match differently depending on who hosted it.
+    """
     home, away = _col(home), _col(away)
-    first, second = canonical_pair(home, away)
+    first, second = canonical_pair(home, away) if canonical else (home, away)
     key = F.md5(F.concat(first, F.lit("||"), second, F.lit("||"), F.date_format(_col(date), "yyyy-MM-dd")))
     return F.when(home.isNotNull() & away.isNotNull(), key)
 
@@ -169,6 +173,12 @@ def slug_to_name(slug: Column | str) -> Column:
     )
 
 
+def split_match_id(match_id: Column | str) -> tuple[Column, Column, Column]:
+    """'{home}_{away}_{yyyyMMdd}' -> (home slug, away slug, 'yyyyMMdd' text)."""
+    m = _col(match_id)
+    return tuple(F.split_part(m, F.lit("_"), F.lit(i)) for i in (1, 2, 3))
+
+
 def file_name(path: Column | str) -> Column:
     """Text after the last '/'."""
     return F.substring_index(_col(path), "/", -1)

@@ -268,6 +268,11 @@ def artifact_coverage(capture_files: DataFrame) -> DataFrame:
     return totals.selectExpr(f"stack({len(ARTIFACT_KINDS)}, {pairs}) as (kind, captures)", "total_captures")
 
 
+def linked_matches(match_links: DataFrame) -> DataFrame:
+    """Listed matches that have both a date key and a detail link."""
+    return match_links.where(F.col("game_date").isNotNull() & F.col("game_url").isNotNull())
+
+
 def fetch_worklist(match_links: DataFrame, capture_files: DataFrame) -> DataFrame:
     """Match pages still to fetch: each linked match times each kind it lacks.
 
@@ -278,7 +283,7 @@ def fetch_worklist(match_links: DataFrame, capture_files: DataFrame) -> DataFram
     several links the least is used; the link is pointed at the kind's tab.
     """
     home, away, _ = teams_from_url("game_url")
-    links = match_links.where(F.col("game_date").isNotNull() & F.col("game_url").isNotNull())
+    links = linked_matches(match_links)
     captures = (
         links.select(capture_name(home, away, F.col("game_date")).alias("capture"), "game_url")
         .where(F.col("capture").isNotNull())

@@ -18,6 +18,7 @@ from tryline.functions.columns import (
     parse_int_text,
     point_difference,
     slug_to_name,
+    split_match_id,
     stat_column_for_label,
     strip_chars,
     time_parts,
@@ -54,6 +55,11 @@ def game_order() -> list:
     return [F.col("datetime").asc_nulls_first(), F.col("game_key").asc_nulls_first()]
 
 
+def order_games(games: DataFrame) -> DataFrame:
+    """Games in kick-off order (NULL kick-offs first), ties by key."""
+    return games.orderBy(*game_order())
+
+
 def preview_games(games: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` games in kick-off order, numbered from 1.
 
@@ -104,9 +110,8 @@ def _match_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     from the slug itself. The alias map is a small fixed table, which
     Spark's size-checked planning broadcasts.
     """
-    home_slug = F.split_part(F.col("match_id"), F.lit("_"), F.lit(1))
-    away_slug = F.split_part(F.col("match_id"), F.lit("_"), F.lit(2))
-    day = compact_date(F.split_part(F.col("match_id"), F.lit("_"), F.lit(3)))
+    home_slug, away_slug, day_text = split_match_id("match_id")
+    day = compact_date(day_text)
     names = team_names(aliases)
     hn = names.select(F.col("slug").alias("_hs"), F.col("name").alias("_hn"))
     an = names.select(F.col("slug").alias("_as"), F.col("name").alias("_an"))
@@ -122,6 +127,15 @@ def _match_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def stack_sides(bronze_stats: DataFrame) -> DataFrame:
+    """The home and the away projection of stat rows, stacked by position."""
+    home = bronze_stats.select("match_id", "ordinal", "stat", F.lit("Home").alias("team"),
+                               F.col("home_team_stat").alias("value"))
+    away = bronze_stats.select("match_id", "ordinal", "stat", F.lit("Away").alias("team"),
+                               F.col("away_team_stat").alias("value"))
+    return home.union(away)
+
+
 def silver_game_stats(bronze_stats: DataFrame, aliases: DataFrame, teams: list[str] | None = None,
                       either_side: bool = False) -> DataFrame:
     """Pivots bronze stat rows into typed per-side rows keyed like silver games.

@@ -50,6 +50,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(want)
 
 
+def read_slices(spark: SparkSession, path: str, schema: T.StructType | None = None, **partitions) -> DataFrame:
+    """Reads a partitioned table as one table, keeping only the given slices.
+
+    ``partitions`` maps partition columns to a value or a list of values;
+    the predicates prune whole folders before any file is opened.
+    """
+    df = read_table(spark, path, schema)
+    for col, value in partitions.items():
+        values = value if isinstance(value, (list, tuple, set)) else [value]
+        df = df.where(F.col(col).isin(list(values)))
+    return df
+
+
 def read_named(spark: SparkSession, root: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Reads the table ``name`` from a folder of ``{name}.parquet`` tables.
 
