@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tryline.operators import analysis
-from tryline.operators.analysis import _pearson_cells
+from tryline.operators.analysis import pearson_cells
 from tryline.schemas import CORRELATION_STATS, INT_STAT_COLUMNS, STAT_COLUMNS
 
 
@@ -29,7 +29,7 @@ def _brute_r(xs, ys):
 
 def test_worked_example(spark):
     df = spark.createDataFrame([(1, 1), (2, 5), (4, 6), (None, 9), (7, None)], "a int, b int")
-    cells = {(r.stat_x, r.stat_y): r.r for r in _pearson_cells(df, [], ["a", "b"]).collect()}
+    cells = {(r.stat_x, r.stat_y): r.r for r in pearson_cells(df, [], ["a", "b"]).collect()}
     assert round(cells[("a", "b")], 6) == 0.866025 and cells[("b", "a")] == cells[("a", "b")]
     assert cells[("a", "a")] == 1.0
 
@@ -43,7 +43,7 @@ values = st.lists(st.tuples(st.sampled_from(["p", "q"]), st.one_of(st.none(), st
 @given(values)
 def test_pearson_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "g string, a int, b int, c int")
-    got = {(r.g, r.stat_x, r.stat_y): r.r for r in _pearson_cells(df, ["g"], ["a", "b", "c"]).collect()}
+    got = {(r.g, r.stat_x, r.stat_y): r.r for r in pearson_cells(df, ["g"], ["a", "b", "c"]).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "a", "b", "c"])
     want = {}
     for g, part in pdf.groupby("g"):

@@ -383,7 +383,7 @@ def fit_band(view: DataFrame, team: str | None = None, level: float = 0.95,
     )
 
 
-def _pearson_cells(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+def pearson_cells(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """Pearson cells of ``cols`` per group of ``keys``, all ordered pairs.
 
     Each row is unpivoted to one row per unordered pair of stats; a narrow
@@ -425,13 +425,13 @@ def correlation_matrix(view: DataFrame, team_a: str, team_b: str | None,
     """
     cols = cols or CORRELATION_STATS
     rows = view.where(pair_filter(team_a, team_b) & (F.col("team") == F.lit(team_b)))
-    return _pearson_cells(rows, [], cols)
+    return pearson_cells(rows, [], cols)
 
 
 def correlation_by_team(view: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """The Pearson matrix of every team over all its rows."""
     cols = cols or CORRELATION_STATS
-    return _pearson_cells(view.where(F.col("team").isNotNull()), ["team"], cols)
+    return pearson_cells(view.where(F.col("team").isNotNull()), ["team"], cols)
 
 
 # ---------------------------------------------------------------------------

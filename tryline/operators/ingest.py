@@ -42,7 +42,8 @@ from tryline.sources.tables import latest_landing
 # ---------------------------------------------------------------------------
 
 
-def _tracked_team(path_col: str = "path") -> F.Column:
+def tracked_team(path_col: str = "path") -> F.Column:
+    """The owner of a fixture page, or NULL for reserved folders and other paths."""
     team = fixture_team(path_col)
     return F.when((team != "") & ~team.isin(RESERVED_TEAM_FOLDERS), team)
 
@@ -53,7 +54,7 @@ def team_dimension(fixture_docs: DataFrame) -> DataFrame:
     Reserved folder names are left out; names are compared exactly. Only the
     path column is read.
     """
-    return fixture_docs.select(_tracked_team().alias("team")).where(F.col("team").isNotNull()).distinct()
+    return fixture_docs.select(tracked_team().alias("team")).where(F.col("team").isNotNull()).distinct()
 
 
 def tracked_documents(docs: DataFrame, teams: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def bronze_games(fixture_docs: DataFrame, teams: DataFrame | None = None) -> Dat
     """
     docs = fixture_docs.select("path", "content", "captured_at")
     if teams is None:
-        docs = docs.where(_tracked_team().isNotNull())
+        docs = docs.where(tracked_team().isNotNull())
     else:
         docs = tracked_documents(docs, teams)
     latest = latest_landing(docs).select(

@@ -103,7 +103,7 @@ def unpivot_sides(bronze_stats: DataFrame) -> DataFrame:
              "value")
 
 
-def _match_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+def match_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Adds the match day and the two team names read from ``match_id``.
 
     Names come from the alias map (the least non-NULL name of a slug), else
@@ -156,7 +156,7 @@ def silver_game_stats(bronze_stats: DataFrame, aliases: DataFrame, teams: list[s
     """
     lines = bronze_stats.where(F.col("stat").isNotNull())
     if teams is not None:
-        named = _match_names(lines.select("match_id").distinct(), aliases)
+        named = match_names(lines.select("match_id").distinct(), aliases)
         home_in, away_in = F.col("_home").isin(teams), F.col("_away").isin(teams)
         wanted = named.where((home_in | away_in) if either_side else (home_in & away_in)).select("match_id")
         lines = lines.join(wanted, "match_id", "left_semi")
@@ -185,7 +185,7 @@ def silver_game_stats(bronze_stats: DataFrame, aliases: DataFrame, teams: list[s
         "match_id",
         F.explode(F.array(side_struct("h", "Home"), side_struct("a", "Away"))).alias("s"),
     ).select("match_id", "s.*")
-    keyed = _match_names(sides, aliases).where(F.col("_day").isNotNull())
+    keyed = match_names(sides, aliases).where(F.col("_day").isNotNull())
     typed = keyed.select(
         "match_id", "team",
         *[_clean(F.col(c), STAT_RULES[c]).alias(c) for c in STAT_COLUMNS],

@@ -35,14 +35,16 @@ from tryline.sources.sinks import append_rows, materialize, write_slices, write_
 from tryline.sources.tables import latest_landing, read_table
 
 
-def _bronze_game_table_schema() -> T.StructType:
+def bronze_game_table_schema() -> T.StructType:
+    """Stored bronze game rows: the parsed fields plus landing and load times."""
     return T.StructType(
         BRONZE_GAME_SCHEMA.fields
         + [T.StructField("captured_at", T.TimestampNTZType()), T.StructField("loaded_at", T.TimestampNTZType())]
     )
 
 
-def _bronze_stat_table_schema() -> T.StructType:
+def bronze_stat_table_schema() -> T.StructType:
+    """Stored bronze stat rows: the parsed fields plus the load time."""
     return T.StructType(BRONZE_STAT_SCHEMA.fields + [T.StructField("loaded_at", T.TimestampNTZType())])
 
 
@@ -105,11 +107,11 @@ def _now() -> _dt.datetime:
 
 
 def read_bronze_games(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    return read_table(spark, lake.bronze_games, _bronze_game_table_schema())
+    return read_table(spark, lake.bronze_games, bronze_game_table_schema())
 
 
 def read_bronze_stats(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    return read_table(spark, lake.bronze_stats, _bronze_stat_table_schema())
+    return read_table(spark, lake.bronze_stats, bronze_stat_table_schema())
 
 
 def read_silver_stats(spark: SparkSession, lake: Lakehouse) -> DataFrame:
@@ -140,7 +142,7 @@ def seed_bronze_stats(stat_lines: DataFrame, aliases: DataFrame, lake: Lakehouse
 
 def latest_fixture_pages(fixture_docs: DataFrame) -> DataFrame:
     """Latest landing of every tracked fixture page, with its slice and a content hash."""
-    docs = fixture_docs.select("path", "content", "captured_at").where(ingest._tracked_team().isNotNull())
+    docs = fixture_docs.select("path", "content", "captured_at").where(ingest.tracked_team().isNotNull())
     return latest_landing(docs).select(
         "path", "content", "captured_at", F.md5("content").alias("content_md5"),
         fixture_season("path").alias("season"), fixture_team("path").alias("source_team"))
@@ -180,7 +182,7 @@ def run_fixture_flow(spark: SparkSession, fixture_docs: DataFrame, lake: Lakehou
         parsed = ingest.bronze_games(pages).join(
             pages.select(F.col("path").alias("source_path"), "captured_at"), "source_path")
         stamped = parsed.withColumn("loaded_at", F.lit(loaded_at or _now()).cast("timestamp_ntz"))
-        write_slices(stamped.select(*_bronze_game_table_schema().fieldNames()),
+        write_slices(stamped.select(*bronze_game_table_schema().fieldNames()),
                      lake.bronze_games, ["season", "source_team"])
         write_snapshot(latest.select(*APPLIED_PAGES_SCHEMA.fieldNames()), lake.applied_fixtures)
     silver = refine.silver_games(read_bronze_games(spark, lake))
@@ -219,7 +221,7 @@ def silver_stats_to_add(bronze: DataFrame, aliases: DataFrame, silver: DataFrame
     with the new matches, not with all of bronze; the result equals pivoting
     all of bronze and keeping the missing keys.
     """
-    ids = refine._match_names(bronze.where(F.col("stat").isNotNull()).select("match_id").distinct(), aliases)
+    ids = refine.match_names(bronze.where(F.col("stat").isNotNull()).select("match_id").distinct(), aliases)
     keyed = ids.where(F.col("_day").isNotNull()).select(
         "match_id", game_key(F.col("_home"), F.col("_away"), F.col("_day")).alias("game_key"))
     sides = keyed.select("game_key").distinct().select(
@@ -266,7 +268,7 @@ def write_bronze_games(rows: DataFrame, lake: Lakehouse, loaded_at: _dt.datetime
     stamped = rows.withColumn("captured_at", F.lit(None).cast("timestamp_ntz")) if "captured_at" not in rows.columns \
         else rows
     stamped = stamped.withColumn("loaded_at", F.lit(loaded_at or _now()).cast("timestamp_ntz"))
-    write_slices(stamped.select(*_bronze_game_table_schema().fieldNames()), lake.bronze_games,
+    write_slices(stamped.select(*bronze_game_table_schema().fieldNames()), lake.bronze_games,
                  ["season", "source_team"])
     return read_bronze_games(rows.sparkSession, lake)
 
