@@ -133,5 +133,4 @@ def test_teams_from_url_and_detail_url(spark):
     ("2023012", None), ("2023-01-02", None), ("", None),
 ])
 def test_compact_date(spark, text, expected):
-    from tryline.operators.refine import compact_date
-    assert _one(spark, compact_date, text) == expected
+    assert _one(spark, C.compact_date, text) == expected

@@ -179,6 +179,13 @@ def split_match_id(match_id: Column | str) -> tuple[Column, Column, Column]:
     return tuple(F.split_part(m, F.lit("_"), F.lit(i)) for i in (1, 2, 3))
 
 
+def compact_date(text: Column) -> Column:
+    """A 'yyyyMMdd' text as a date; NULL unless eight digits of a real day."""
+    part = lambda start, n: F.substring(text, start, n).try_cast("int")
+    stamp = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(text.rlike("^[0-9]{8}$"), stamp.cast("date"))
+
+
 def file_name(path: Column | str) -> Column:
     """Text after the last '/'."""
     return F.substring_index(_col(path), "/", -1)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tryline.functions.columns import (
     capture_name,
+    compact_date,
     capture_parts,
     date_keys,
     detail_url,
@@ -23,6 +24,7 @@ from tryline.functions.columns import (
     match_id_from_path,
     match_result,
     parse_int_text,
+    split_match_id,
     stat_season,
     teams_from_url,
 )
@@ -215,6 +217,29 @@ def with_load_time(rows: DataFrame, loaded_at: _dt.datetime | None = None) -> Da
     return rows.withColumn("loaded_at", F.lit(ts).cast("timestamp_ntz"))
 
 
+def stat_capture_lag(stat_docs: DataFrame) -> DataFrame:
+    """How long after the match its stat page was first captured, per season.
+
+    Per match id, the first capture time and the match day read from the id
+    give a lag in whole days; per season (the page's folder) the number of
+    matches, the least, mean and greatest lag, and how many took over a week.
+    One aggregation per id, then one per season, both combining map-side.
+    """
+    ids = stat_docs.select(match_id_from_path("path").alias("match_id"), stat_season("path").alias("season"),
+                           "captured_at")
+    first = ids.groupBy("match_id", "season").agg(F.min("captured_at").alias("first_capture"))
+    day = compact_date(split_match_id("match_id")[2])
+    lag = F.datediff(F.col("first_capture").cast("date"), day)
+    lags = first.select("season", lag.alias("lag_days")).where(F.col("lag_days").isNotNull())
+    return lags.groupBy("season").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.min("lag_days").alias("min_lag_days"),
+        F.avg("lag_days").alias("mean_lag_days"),
+        F.max("lag_days").alias("max_lag_days"),
+        F.count_if(F.col("lag_days") > 7).alias("over_a_week"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Capture folder audits and the fetch work list
 # ---------------------------------------------------------------------------
@@ -375,3 +400,23 @@ SELECT k.kind, count(DISTINCT f.capture) AS captures,
        (SELECT count(DISTINCT capture) FROM files) AS total_captures
 FROM (VALUES {_KINDS_SQL}) k(kind) LEFT JOIN files f ON f.kind = k.kind GROUP BY k.kind
 """
+
+STAT_CAPTURE_LAG_SQL = f"""
+WITH ids AS (
+  SELECT {_SQL_ID} AS match_id,
+         CASE WHEN regexp_matches(regexp_extract(path, '^raw/game_stat/([^/]*)/', 1), '^[0-9]+$')
+              THEN try_cast(regexp_extract(path, '^raw/game_stat/([^/]*)/', 1) AS INTEGER) END AS season,
+         captured_at
+  FROM (SELECT path, captured_at, {_SQL_NAME} AS n FROM (
+          SELECT path, captured_at, regexp_extract(path, '[^/]*$') AS f FROM stat_docs))
+), firsts AS (
+  SELECT match_id, season, min(captured_at) AS first_capture FROM ids GROUP BY match_id, season
+), lags AS (
+  SELECT season, date_diff('day', try_strptime(split_part(match_id, '_', 3), '%Y%m%d')::DATE,
+                           CAST(first_capture AS DATE)) AS lag_days
+  FROM firsts WHERE regexp_matches(split_part(match_id, '_', 3), '^[0-9]{{8}}$')
+)
+SELECT season, count(*) AS matches, CAST(min(lag_days) AS INTEGER) AS min_lag_days, avg(lag_days) AS mean_lag_days,
+       CAST(max(lag_days) AS INTEGER) AS max_lag_days, count(*) FILTER (WHERE lag_days > 7) AS over_a_week
+FROM lags WHERE lag_days IS NOT NULL GROUP BY season
+"""

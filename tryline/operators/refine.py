@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tryline.functions.columns import (
+    compact_date,
     date_from_parts,
     date_parts,
     game_key,
@@ -72,13 +73,6 @@ def preview_games(games: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *SILVER_GAME_COLUMNS)
 
 
-def compact_date(text: F.Column) -> F.Column:
-    """A 'yyyyMMdd' text as a date; NULL unless eight digits of a real day."""
-    part = lambda start, n: F.substring(text, start, n).try_cast("int")
-    stamp = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(text.rlike("^[0-9]{8}$"), stamp.cast("date"))
-
-
 def team_names(aliases: DataFrame) -> DataFrame:
     """Slug-to-name map: the least non-NULL name of each slug."""
     return aliases.where(F.col("name").isNotNull()).groupBy("slug").agg(F.min("name").alias("name"))

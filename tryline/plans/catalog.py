@@ -127,6 +127,11 @@ def fetch_worklist(spark: SparkSession, root: str, lakehouse: str | None = None)
     return ingest.fetch_worklist(links, _t(spark, root, "capture_files"))
 
 
+def stat_capture_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days from match day to the first capture of its stat page, per season."""
+    return ingest.stat_capture_lag(_t(spark, root, "stat_docs"))
+
+
 def artifact_count_audit(spark: SparkSession, root: str, n: int = 24) -> DataFrame:
     """Captures holding exactly ``n`` distinct artifact kinds."""
     return ingest.artifact_count_audit(_t(spark, root, "capture_files"), n)
