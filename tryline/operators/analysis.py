@@ -43,13 +43,20 @@ def _stack(n: int, pairs: list[str], alias: str) -> str:
 # ---------------------------------------------------------------------------
 
 
-def team_match_view(games: DataFrame, stats: DataFrame, team: str | None = None) -> DataFrame:
+def team_match_view(games: DataFrame, stats: DataFrame, team: str | None = None,
+                    silver_inputs: bool = True) -> DataFrame:
     """Silver games joined with silver stats: one row per match and named team.
 
     A stat row's side 'Home' names the home team; any other value names the
     away team. Only games with a key join; games without stats and stats
-    without games give no row. Identical rows collapse to one. The join and
-    the deduplication share the partitioning on game_key.
+    without games give no row. Identical rows collapse to one.
+
+    With ``silver_inputs`` (games distinct as whole rows, one stat row per
+    key and side, as the silver tables are built) two output rows can only
+    be identical when a team is recorded as playing itself, so only those
+    rare rows are deduplicated; the rest of the join needs no aggregation
+    over its wide rows, and a hot match key can be split by adaptive skew
+    handling. Pass ``silver_inputs=False`` for arbitrary inputs.
     """
     g = games.where(F.col("game_key").isNotNull())
     if team is not None:
@@ -57,7 +64,11 @@ def team_match_view(games: DataFrame, stats: DataFrame, team: str | None = None)
     s = stats.withColumnRenamed("team", "_side")
     joined = g.join(s, "game_key", "inner")
     resolved = F.when(F.col("_side") == "Home", F.col("home_team")).otherwise(F.col("away_team"))
-    return joined.select(*VIEW_GAME_COLUMNS, resolved.alias("team"), *STAT_COLUMNS).distinct()
+    rows = joined.select(*VIEW_GAME_COLUMNS, resolved.alias("team"), *STAT_COLUMNS)
+    if not silver_inputs:
+        return rows.distinct()
+    self_match = F.col("home_team").eqNullSafe(F.col("away_team"))
+    return rows.where(~self_match).unionByName(rows.where(self_match).distinct())
 
 
 def pair_filter(team_a: str | None, team_b: str | None) -> F.Column:
