@@ -299,27 +299,45 @@ def linked_matches(match_links: DataFrame) -> DataFrame:
     return match_links.where(F.col("game_date").isNotNull() & F.col("game_url").isNotNull())
 
 
+def held_kinds(capture_files: DataFrame) -> DataFrame:
+    """(capture, held): the artifact kinds a capture holds, as a bitmask.
+
+    Bit i is set when the capture holds ``ARTIFACT_KINDS[i]``. A fixed-width
+    ``bit_or`` aggregation, so it combines map-side and hashes.
+    """
+    capture, kind = capture_parts("path")
+    kinds = F.array(*[F.lit(k) for k in ARTIFACT_KINDS])
+    bit = F.pow(F.lit(2), F.array_position(kinds, F.col("kind")) - 1).cast("int")
+    files = capture_files.select(capture.alias("capture"), kind.alias("kind")).where(F.col("capture").isNotNull())
+    return files.groupBy("capture").agg(F.bit_or(bit).alias("held"))
+
+
 def fetch_worklist(match_links: DataFrame, capture_files: DataFrame) -> DataFrame:
     """Match pages still to fetch: each linked match times each kind it lacks.
 
     Matches come from the listed links with a date and a link; the capture
     name is built from the slugs in the link and the date. Each capture is
-    expanded to the artifact kinds (a fixed 24-way generator, not a join) and
-    anti-joined with what the capture folder holds. When a capture has
-    several links the least is used; the link is pointed at the kind's tab.
+    joined once with the bitmask of kinds its folder holds, and only then
+    expanded to the kinds whose bit is clear (a fixed 24-way generator, not
+    a join), so the shuffle carries one row per capture, not per kind. When
+    a capture has several links the least is used; the link is pointed at
+    the kind's tab.
     """
     home, away, _ = teams_from_url("game_url")
-    links = linked_matches(match_links)
     captures = (
-        links.select(capture_name(home, away, F.col("game_date")).alias("capture"), "game_url")
+        linked_matches(match_links)
+        .select(capture_name(home, away, F.col("game_date")).alias("capture"), "game_url")
         .where(F.col("capture").isNotNull())
         .groupBy("capture").agg(F.min("game_url").alias("game_url"))
     )
-    wanted = captures.select("capture", "game_url",
-                             F.explode(F.array(*[F.lit(k) for k in ARTIFACT_KINDS])).alias("kind"))
-    held = capture_artifacts(capture_files)
-    return wanted.join(held, ["capture", "kind"], "left_anti").select(
-        "capture", "kind", detail_url("game_url", "kind").alias("url"))
+    with_held = captures.join(held_kinds(capture_files), "capture", "left")
+    held = F.coalesce(F.col("held"), F.lit(0))
+    missing = F.filter(
+        F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(1 << i).alias("bit")) for i, k in enumerate(ARTIFACT_KINDS)]),
+        lambda e: held.bitwiseAND(e["bit"]) == 0,
+    )
+    return with_held.select("capture", "game_url", F.explode(missing).alias("m")).select(
+        "capture", F.col("m.kind").alias("kind"), detail_url("game_url", F.col("m.kind")).alias("url"))
 
 
 # ---------------------------------------------------------------------------
