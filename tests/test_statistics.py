@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -93,7 +94,8 @@ def test_linear_fit_and_band_match_numpy(spark):
     sxx = ((x - x.mean()) ** 2).sum()
     for xv in (10, 12, 20):
         fitted = intercept + slope * xv
-        half = 1.959963984540054 * s * math.sqrt(1 / len(x) + (xv - x.mean()) ** 2 / sxx)
+        # Student t quantile for 97.5% and n - 2 = 2 degrees of freedom.
+        half = 4.302652729911275 * s * math.sqrt(1 / len(x) + (xv - x.mean()) ** 2 / sxx)
         assert abs(band[xv].fit - fitted) < 1e-9
         assert abs(band[xv].upper - (fitted + half)) < 1e-6 and abs(band[xv].lower - (fitted - half)) < 1e-6
     assert band[12].n_at_x == 2
@@ -108,3 +110,10 @@ def test_empty_inputs_keep_their_rows(spark):
     assert [tuple(r) for r in analysis.win_counts(view, "A", "B").orderBy("team").collect()] == [("A", 0), ("B", 0)]
     assert analysis.result_counts(view, "A", "B").count() == 0
     assert analysis.linear_fit(view, "A").where(F.col("n") == 0).count() == 1
+
+
+@pytest.mark.parametrize("dof,expected", [(1, 12.7062047362), (2, 4.3026527299), (3, 3.1824463053),
+                                          (5, 2.5705818366), (10, 2.2281388520), (30, 2.0422724563)])
+def test_t_quantile_against_tables(spark, dof, expected):
+    got = spark.range(1).select(analysis.t_quantile(0.95, F.lit(dof))).first()[0]
+    assert abs(got - expected) / expected < 0.002

@@ -12,6 +12,7 @@ computed as one wide aggregate and then unpivoted with ``stack``.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
@@ -362,15 +363,36 @@ def kicks_territory_fit_by_team(view: DataFrame, x: str = "total_kicks",
     return rows.groupBy("team").agg(*_fit_aggs(x, y)).select("team", *_fit_columns())
 
 
+def t_quantile(level: float, dof: F.Column) -> F.Column:
+    """Two-sided Student-t quantile for confidence ``level`` and ``dof`` degrees of freedom.
+
+    Exact for 1 and 2 degrees of freedom; otherwise the Cornish-Fisher
+    expansion of Abramowitz and Stegun 26.7.5 in the normal quantile z,
+    within 0.2% from 3 degrees of freedom on.
+    """
+    q = 0.5 + level / 2.0
+    z = NormalDist().inv_cdf(q)
+    g1 = (z ** 3 + z) / 4
+    g2 = (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96
+    g3 = (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384
+    g4 = (79 * z ** 9 + 776 * z ** 7 + 1482 * z ** 5 - 1920 * z ** 3 - 945 * z) / 92160
+    v = dof.cast("double")
+    expansion = F.lit(z) + g1 / v + g2 / (v * v) + g3 / (v * v * v) + g4 / (v * v * v * v)
+    one = math.tan(math.pi * (q - 0.5))
+    two = (2 * q - 1) / math.sqrt(2 * q * (1 - q))
+    return F.when(dof == 1, F.lit(one)).when(dof == 2, F.lit(two)).when(dof >= 3, expansion)
+
+
 def fit_band(view: DataFrame, team: str | None = None, level: float = 0.95,
              x: str = "total_kicks", y: str = "territory_percent") -> DataFrame:
     """Confidence band of the mean around the least-squares line at each observed x.
 
     Per team and distinct x: the number of pairs at x, the fitted value and
-    ``fit ± z * s * sqrt(1/n + (x - mean_x)^2 / Sxx)``, where s is the
-    residual standard error and z the normal quantile of ``level``. The
-    band needs at least three pairs and two distinct x values. The per-team
-    fit is joined to the per-(team, x) counts on the team key.
+    ``fit ± t * s * sqrt(1/n + (x - mean_x)^2 / Sxx)``, where s is the
+    residual standard error and t the Student quantile of ``level`` with
+    n - 2 degrees of freedom. The band needs at least three pairs and two
+    distinct x values. The per-team fit is joined to the per-(team, x)
+    counts on the team key.
     """
     rows = view.where(F.col("team").isNotNull())
     if team is not None:
@@ -379,18 +401,18 @@ def fit_band(view: DataFrame, team: str | None = None, level: float = 0.95,
     fits = rows.groupBy("team").agg(*_fit_aggs(x, y)).select(
         "team", "n", "_mx", "_vx", "_vy", "_cxy", *_fit_columns()[1:])
     at_x = rows.groupBy("team", F.col(x).alias("x")).agg(F.count(F.lit(1)).alias("n_at_x"))
-    z = NormalDist().inv_cdf(0.5 + level / 2.0)
     n = F.col("n").cast("double")
     sse = n * (F.col("_vy") - F.col("_cxy") * F.col("_cxy") / F.col("_vx"))
     ok = (F.col("n") > 2) & (F.col("_vx") > 0)
     s = F.sqrt(F.greatest(sse, F.lit(0.0)) / (n - 2))
     fit = F.col("intercept") + F.col("slope") * F.col("x")
     se = s * F.sqrt(1.0 / n + (F.col("x") - F.col("_mx")) ** 2 / (n * F.col("_vx")))
+    t = t_quantile(level, F.col("n") - 2)
     return at_x.join(fits, "team").select(
         "team", F.col("x").alias(x), "n_at_x",
         fit.alias("fit"),
-        F.when(ok, fit - z * se).alias("lower"),
-        F.when(ok, fit + z * se).alias("upper"),
+        F.when(ok, fit - t * se).alias("lower"),
+        F.when(ok, fit + t * se).alias("upper"),
     )
 
 
