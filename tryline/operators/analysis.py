@@ -5,8 +5,10 @@ Team filters are plain literal predicates on columns that silver games copy
 unchanged from bronze, so Catalyst pushes them through the deduplication
 down to the file scan. Aggregations group by team or pair and combine
 map-side, which keeps a team that plays in a large share of all matches
-from landing in one task. Where a result is "one row per stat", it is
-computed as one wide aggregate and then unpivoted with ``stack``.
+from landing in one task. Where a result is "one row per stat" (or per pair
+of stats), rows are first unpivoted to (stat, value) and then aggregated
+narrowly per stat, which keeps generated code small; a fixed list of the
+stats makes sure every stat gets its row even when no value is kept.
 """
 
 from __future__ import annotations
