@@ -75,3 +75,14 @@ def test_scan_reads_only_needed_columns(spark):
     text = plan_text(catalog.team_dimension(spark, root))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<path:string>" in scan
+
+
+def test_pair_questions_restrict_stats_before_the_pivot(spark):
+    root = data_dir("sf0.001")
+    text = plan_text(catalog.head_to_head_comparison(spark, root, "Kestrel Bay", "Gorvath"))
+    lines = text.splitlines()
+    semi = [i for i, line in enumerate(lines) if "LeftSemi" in line]
+    pivot = [i for i, line in enumerate(lines) if "first_load" in line]
+    assert semi and pivot
+    # The semi-join sits below (later in the printed tree than) the pivot aggregation.
+    assert max(semi) > min(pivot)
