@@ -13,6 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tryline.sources.sinks import materialize
+
+#: So many sources at most are sent to every task; more are joined by a shuffle.
+BROADCAST_SOURCES = 20_000
 #: A run of bytes other than space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -63,12 +67,15 @@ def repetitions(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total: fl
     source. Identical rows share their draw. Columns of ``docs`` named like a
     result are replaced; an empty table gives an empty one.
     """
-    sized = docs.drop("of_source", "source_size", "target", "copies").withColumn("size", word_count())
-    targets = source_targets(sized.select("source", "size"), weights, total, most)
+    sized = docs.drop("of_source", "source_size", "target", "copies").withColumns({"size": word_count(), "_draw": draw(seed)})
+    targets = materialize(source_targets(sized.select("source", "size"), weights, total, most))
+    if targets.count() <= BROADCAST_SOURCES:
+        targets = F.broadcast(targets)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     return (
         sized.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-        .withColumn("copies", (F.floor(rate) + (draw(seed) < rate - F.floor(rate)).cast("int")).cast("int"))
+        .withColumn("copies", (F.floor(rate) + (F.col("_draw") < rate - F.floor(rate)).cast("int")).cast("int"))
+        .drop("_draw")
     )
 
 

@@ -6,16 +6,26 @@ job runs over the whole table and returns one row per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tryline.llm import decontaminate, ledger, mixing
+from tryline.llm import decontaminate, language, ledger, mixing, personal, secrets
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def id_bucket(buckets: int) -> Column:
+    """A stable number below ``buckets`` for each doc_id, to hold documents out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % buckets
+
+
+def span_list(spans: Column) -> Column:
+    """kind:start:end of every span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     return mixing.repetitions(documents(spark, root).select("doc_id", "text", "source")).select(
@@ -39,3 +49,34 @@ def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~ledger.passes("length-and-repetition")).alias("base_failed"), ledger.passes("civil-prose").alias("kept"),
         "failed_rules", "n_upper", "n_insults", "n_lines")
+
+
+def language_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by a network that learned from three quarters of them."""
+    docs = documents(spark, root)
+    model = language.train(docs.where(id_bucket(4) != 2))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(id_bucket(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts by format, and all spans."""
+    found = secrets.find_secrets(documents(spark, root).select("doc_id", "text"))
+    formats = F.filter("secrets", lambda s: s["kind"] != "password")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        F.sha2(span_list(formats), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"),
+        count("password").alias("n_password"))
+
+
+def personal_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by strict form, and all spans."""
+    found = personal.find_personal(documents(spark, root), keep=["doc_id"])
+    names = F.array(*map(F.lit, personal.KINDS))
+    named = F.transform("spans", lambda s: F.struct(F.get(names, s["kind"]).alias("kind"), s["start"], s["end"], s["base"]))
+    count = lambda kind: F.size(F.filter("named", lambda s: s["kind"] == kind)).cast("long")
+    return found.withColumn("named", named).select(
+        "doc_id", *[count(k).alias(f"n_{k}") for k in personal.FORMS],
+        F.sha2(span_list(F.filter("named", lambda s: s["base"])), 256).alias("base_sha256"),
+        span_list(F.col("named")).alias("spans"))
