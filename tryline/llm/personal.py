@@ -11,32 +11,33 @@ decides from a candidate's features.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tryline.llm.ledger import let
 from tryline.sources.sinks import materialize
 
 KINDS = ("email", "ip", "card", "phone", "loose_email", "loose_phone", "id_number", "name")
-#: Strict forms. Possessive loops keep long runs linear and match what plain ones would, leftmost first.
+#: Strict forms. A look at the next character comes first, as it rules out most places; possessive loops keep long runs linear and match what plain ones would, leftmost first.
 FORMS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Candidates that need more evidence than their form.
 LOOSE = {
-    "loose_email": r"(?i)[a-z0-9._%+-]{1,64}+\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?[a-z0-9-]{1,63}+\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?[a-z]{2,10}+",
-    "loose_phone": r"(?<![A-Za-z0-9+.-])(?:\([0-9]{2,5}\)\x20?|[0-9]{2,5}[\x20.-])[0-9]{3,4}[\x20.-][0-9]{3,5}(?![A-Za-z0-9.-])",
-    "id_number": r"(?<![A-Za-z0-9+.-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7})(?![A-Za-z0-9-])",
-    "name": r"(?<![A-Za-z])(?:Mr|Mrs|Ms|Dr|Prof)\.?\x20[A-Z][a-z]{1,20}(?:\x20[A-Z][a-z]{1,20})?",
+    "loose_email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?[A-Za-z0-9-]{1,63}+\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?[A-Za-z]{2,10}+",
+    "loose_phone": r"(?=[(0-9])(?<![A-Za-z0-9+.-])(?:\([0-9]{2,5}\)\x20?|[0-9]{2,5}[\x20.-])[0-9]{3,4}[\x20.-][0-9]{3,5}(?![A-Za-z0-9.-])",
+    "id_number": r"(?=[A-Z0-9])(?<![A-Za-z0-9+.-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7})(?![A-Za-z0-9-])",
+    "name": r"(?=[MDP])(?<![A-Za-z])(?:Mr|Mrs|Ms|Dr|Prof)\.?\x20[A-Z][a-z]{1,20}(?:\x20[A-Z][a-z]{1,20})?",
 }
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+#: What a text must contain for a form to be worth looking for.
+NEEDS = {"email": "@", "phone": "+", "loose_email": "dot"}
 #: Words that announce personal data, and words that announce other numbers.
 CUES = r"(?i)\b(?:call|phone|tel|mobile|cell|fax|contact|reach|e-?mail|mail|write|ssn|social security|passport|iban|account|signed|dear|from)\b"
 OTHER_CUES = r"(?i)\b(?:version|isbn|page|order|invoice|serial|model|part|figure|table|score|ratio)\b"
@@ -70,7 +71,8 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
             p.alias("value"), F.right(F.get(parts, i - 1), F.lit(40)).alias("before")))), lambda m: m.isNotNull()))
 
     parts = F.split(F.regexp_replace(text, F.lit(pattern), F.lit(f"{MARK}$0{MARK}")), MARK, -1)
-    return F.when(text.rlike(pattern), let(parts, located))
+    present = text.contains(NEEDS[kind]) & text.rlike(pattern) if kind in NEEDS else text.rlike(pattern)
+    return F.when(present, let(parts, located))
 
 
 def luhn(digits: Column) -> Column:
@@ -129,50 +131,52 @@ def candidates(text: str = "text") -> Column:
     return let(F.array_sort(let(clean, all_kinds)), apart)
 
 
-def reliabilities(patterns: DataFrame, rounds: int = 15) -> tuple[float, list[float], list[float]]:
-    """Share of true candidates, and each labeler's chance of a vote for true and for false ones.
+def posterior(model: Column, votes: Column) -> Column:
+    """Probability that a candidate with these votes is true.
 
-    ``patterns`` has votes and their count n, a row for each pattern. Each
-    round is one aggregate over these few rows.
+    ``model`` is an array: the share of true candidates, then each labeler's
+    chance of a vote for true candidates, then for false ones.
     """
-    share, hit, miss = 0.5, [0.8] * VOTES, [0.3] * VOTES
-    for _ in range(rounds):
-        p = posterior(share, hit, miss)
-        voted = [F.col("votes").bitwiseAND(1 << i) != 0 for i in range(VOTES)]
-        row = patterns.select("n", "votes", p.alias("p")).agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("p")).alias("true"),
-            *[F.sum(F.when(v, F.col("n") * F.col("p")).otherwise(0.0)).alias(f"hit{i}") for i, v in enumerate(voted)],
-            *[F.sum(F.when(v, F.col("n") * (1 - F.col("p"))).otherwise(0.0)).alias(f"miss{i}") for i, v in enumerate(voted)]).first()
-        if not row["n"]:
-            break
-        share = (row["true"] + 1) / (row["n"] + 2)
-        hit = [(row[f"hit{i}"] + 4) / (row["true"] + 5) for i in range(VOTES)]
-        miss = [(row[f"miss{i}"] + 1) / (row["n"] - row["true"] + 5) for i in range(VOTES)]
-    return share, hit, miss
-
-
-def posterior(share: float, hit: list[float], miss: list[float]) -> Column:
-    """Probability that a candidate with these votes is true, given the labelers' reliabilities."""
-    odds = F.lit(math.log(share / (1 - share)))
-    for i, (h, m) in enumerate(zip(hit, miss)):
-        odds = odds + F.when(F.col("votes").bitwiseAND(1 << i) != 0, math.log(h / m)).otherwise(math.log((1 - h) / (1 - m)))
+    odds = F.ln(F.get(model, 0) / (1 - F.get(model, 0)))
+    for i in range(VOTES):
+        hit, miss = F.get(model, 1 + i), F.get(model, 1 + VOTES + i)
+        odds += F.when(votes.bitwiseAND(1 << i) != 0, F.ln(hit / miss)).otherwise(F.ln((1 - hit) / (1 - miss)))
     return 1 / (1 + F.exp(-odds))
 
 
+def reliabilities(patterns: Column, rounds: int = 30) -> Column:
+    """The model for ``posterior``, by expectation maximisation over an array of (votes, n)."""
+    def weight(expected, of):
+        return F.aggregate(expected, F.lit(0.0), lambda a, e: a + e["n"] * of(e))
+
+    def improved(model, _):
+        def maximised(expected):
+            true, false = weight(expected, lambda e: e["p"]), weight(expected, lambda e: 1 - e["p"])
+            voted = lambda e, i: (e["votes"].bitwiseAND(1 << i) != 0).cast("int")
+            hits = [(weight(expected, lambda e: e["p"] * voted(e, i)) + 4) / (true + 5) for i in range(VOTES)]
+            misses = [(weight(expected, lambda e: (1 - e["p"]) * voted(e, i)) + 1) / (false + 5) for i in range(VOTES)]
+            return F.array((true + 1) / (true + false + 2), *hits, *misses)
+
+        return let(F.transform(patterns, lambda x: F.struct(x["votes"], x["n"], posterior(model, x["votes"]).alias("p"))), maximised)
+
+    start = F.array(*map(F.lit, [0.5] + [0.8] * VOTES + [0.3] * VOTES))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, improved)
+
+
 def accepted_features(counts: DataFrame) -> list[str]:
     """Features that the span classifier takes for personal data.
 
     It is a naive Bayes model over the parts of ``features``, trained on the
     labelers' joint verdict; ``counts`` has a row per votes and features.
     """
-    p = posterior(*reliabilities(counts.groupBy("votes").agg(F.sum("n").alias("n"))))
-    soft = counts.groupBy("features").agg(F.sum(F.col("n") * p).alias("true"), F.sum(F.col("n") * (1 - p)).alias("false"))
-    part = soft.select("features", "true", "false", F.posexplode(F.split("features", "/")).alias("place", "part"))
-    weights = part.groupBy("place", "part").agg((F.log(F.sum("true") + 0.5) - F.log(F.sum("false") + 0.5)).alias("weight"))
-    prior = soft.agg((F.log(F.sum("true") + 0.5) - F.log(F.sum("false") + 0.5)).alias("prior"))
-    scored = (part.join(weights, ["place", "part"]).groupBy("features").agg(F.sum("weight").alias("weight"), F.count("*").alias("parts"))
-              .join(prior, F.lit(True)).where(F.col("weight") - (F.col("parts") - 1) * F.col("prior") > 0))
-    return [r["features"] for r in scored.select("features").collect()]
+    everything, same_part = Window.partitionBy(), Window.partitionBy("place", "part")
+    odds = lambda window: F.ln(F.sum("true").over(window) + 0.5) - F.ln(F.sum("false").over(window) + 0.5)
+    model = reliabilities(F.collect_list(F.struct("votes", "n")).over(everything))
+    soft = (counts.withColumn("p", posterior(model, F.col("votes"))).groupBy("features")
+            .agg(F.sum(F.col("n") * F.col("p")).alias("true"), F.sum(F.col("n") * (1 - F.col("p"))).alias("false")))
+    parts = soft.withColumn("prior", odds(everything)).select("*", F.posexplode(F.split("features", "/")).alias("place", "part"))
+    scored = parts.withColumn("weight", odds(same_part) - F.col("prior")).groupBy("features", "prior").agg(F.sum("weight").alias("weight"))
+    return [r["features"] for r in scored.where(F.col("prior") + F.col("weight") > 0).collect()]
 
 
 def find_personal(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
