@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES, CHUNK_ROWS = 1 << 21, 1 << 15
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -42,7 +42,7 @@ def split_batch(batch: pa.RecordBatch, column: str, size: int = CHUNK_BYTES) ->
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
+        to = min(at + CHUNK_ROWS, max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1))
         yield Texts(data[bounds[at]:bounds[to]], bounds[at:to + 1] - bounds[at], batch.slice(at, to - at))
         at = to
 
@@ -148,3 +148,23 @@ def window_hashes(hashes: np.ndarray, row: np.ndarray, k: int) -> tuple[np.ndarr
         total += hashes[i:i + n]
     at = np.flatnonzero(row[:n] == row[k - 1:])
     return at, mixed(total[at])
+
+
+def shingle_sets(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and 48-bit hash of every distinct k-word shingle of each row, by row and hash.
+
+    A row with fewer than k words has its whole sequence as its one shingle.
+    """
+    at, h = window_hashes(words.hashes, words.row, k)
+    rows, hashes = [words.row[at]], [h]
+    before = np.concatenate([[0], np.cumsum(words.counts)])
+    for n in range(1, k):
+        short = np.flatnonzero(words.counts == n)
+        total = np.full(len(short), n, np.uint64)
+        for i in range(n):
+            total = total * np.uint64(_BASE) + words.hashes[before[short] + i]
+        rows.append(short)
+        hashes.append(mixed(total))
+    joined = np.concatenate(rows).astype(np.uint64) << np.uint64(48) | np.concatenate(hashes) >> np.uint64(16)
+    joined = np.unique(joined)
+    return (joined >> np.uint64(48)).astype(np.int64), joined & np.uint64((1 << 48) - 1)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tryline.llm import decontaminate, language, ledger, mixing, personal, secrets
+from tryline.llm import decontaminate, language, ledger, mixing, nearcopies, personal, secrets
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +80,8 @@ def personal_spans(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[count(k).alias(f"n_{k}") for k in personal.FORMS],
         F.sha2(span_list(F.filter("named", lambda s: s["base"])), 256).alias("base_sha256"),
         span_list(F.col("named")).alias("spans"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near copies, by overlap of their four-word shingles, and whether it is the one to keep."""
+    return nearcopies.near_copies(documents(spark, root))
