@@ -162,10 +162,10 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def stars_of(buckets: DataFrame, rank: Column) -> DataFrame:
-    """(a, b) for each member of a bucket and its hub, the member of highest rank."""
-    hubs = buckets.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "set_key"))["set_key"].alias("hub"))
-    return (buckets.join(hubs, "bucket").where("set_key != hub")
-            .select(F.least("set_key", "hub").alias("a"), F.greatest("set_key", "hub").alias("b")).distinct())
+    """(a, b) for each member of a bucket and its hub, the member of highest rank, unless they have one root."""
+    hubs = buckets.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "set_key", "root")).alias("hub"))
+    return (buckets.join(hubs, "bucket").where(F.col("root") != F.col("hub.root"))
+            .select(F.least("set_key", "hub.set_key").alias("a"), F.greatest("set_key", "hub.set_key").alias("b")).distinct())
 
 
 def near_copies(docs: DataFrame, k: int = 4, percent: int = 80) -> DataFrame:
@@ -189,16 +189,12 @@ def near_copies(docs: DataFrame, k: int = 4, percent: int = 80) -> DataFrame:
     wanted = central.join(sets.select("set_key", "doc_id"), "set_key").select("set_key", "doc_id")
     full = materialize(full_sets(docs.join(wanted, "doc_id"), k).dropDuplicates(["set_key"]))
 
-    links = materialize(confirmed(stars_of(buckets.join(central, "set_key"), F.col("central")), sets, full, percent))
+    links = materialize(confirmed(stars_of(buckets.join(central, "set_key").withColumn("root", F.col("set_key")), F.col("central")), sets, full, percent))
     roots = components(links)
-    finer = (
-        buckets.where("members > 2").join(sets.select("set_key", "bands"), "set_key")
-        .select("set_key", F.explode(F.array(*[F.xxhash64("bucket", F.get("bands", (F.col("band") + i) % BANDS)) for i in FINER])).alias("bucket"))
-    )
+    rooted = sets.join(roots, F.col("set_key") == F.col("node"), "left").select("set_key", "bands", F.coalesce("root", "set_key").alias("root"))
+    finer = F.array(*[F.xxhash64("bucket", F.get("bands", (F.col("band") + i) % BANDS)) for i in FINER])
+    finer = buckets.where("members > 2").join(rooted, "set_key").select("set_key", "root", F.explode(finer).alias("bucket"))
     pairs = stars_of(finer, F.xxhash64("bucket", "set_key"))
-    for side in ("a", "b"):
-        pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
-    pairs = pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(confirmed(pairs, sets, full, percent)))
 
     rooted = sets.select("set_key", "doc_id").join(roots, F.col("set_key") == F.col("node"), "left").select(
