@@ -104,15 +104,16 @@ class Powers:
         return self.values[:n]
 
 
-BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+EXACT_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+BYTE_VALUES = EXACT_VALUES.copy()
 BYTE_VALUES[65:91] = BYTE_VALUES[97:123]  # A-Z count as a-z
 UP, DOWN = Powers(_BASE), Powers(_INVERSE)
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Sums from which ``hash_spans`` gets the hash of any stretch of bytes; A-Z count as a-z."""
+def prefix_sums(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """Sums from which ``hash_spans`` gets the hash of any stretch of bytes; by default, A-Z count as a-z."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * UP.first(len(data)), out=sums[1:])
+    np.cumsum(values[data] * UP.first(len(data)), out=sums[1:])
     return sums
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tryline.llm import decontaminate, language, ledger, mixing, nearcopies, personal, secrets
+from tryline.llm import decontaminate, language, ledger, mixing, nearcopies, passages, personal, secrets
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +85,8 @@ def personal_spans(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near copies, by overlap of their four-word shingles, and whether it is the one to keep."""
     return nearcopies.near_copies(documents(spark, root))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats earlier stretches of 100 bytes, and a digest of what is left."""
+    return passages.without_repeats(documents(spark, root)).drop("kept_text")
