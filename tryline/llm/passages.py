@@ -188,14 +188,15 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         for batch in batches:
             out = [[], [], [], []]
             for doc_id, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "wanted"))):
-                text = text.encode()
-                for w in wanted:
+                text = text.encode() if wanted else b""
+                for w in wanted or ():
                     for column, value in zip(out, (w["mark"], doc_id, w["start"], text[w["start"]:w["start"] + w["size"]])):
                         column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, [pa.int64()] * 3 + [pa.binary()])],
                                              names=["mark", "doc_id", "start", "bytes"])
 
-    pieces = docs.join(unsettled, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+    # A left join, though only matches matter: so the texts are shuffled once for this and for the final join.
+    pieces = docs.join(unsettled, "doc_id", "left").select("doc_id", "text", "wanted").mapInArrow(
         cut, "mark long, doc_id long, start long, bytes binary")
     compared = pieces.repartition("mark").sortWithinPartitions("mark").mapInArrow(_compare, "doc_id long, start long, end long")
     return copies.union(compared)
