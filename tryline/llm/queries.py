@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tryline.llm import decontaminate, language, ledger, mixing, nearcopies, passages, personal, secrets
+from tryline.llm import decontaminate, language, ledger, mixing, nearcopies, passages, personal, secrets, wordmodel
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -90,3 +90,9 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats earlier stretches of 100 bytes, and a digest of what is left."""
     return passages.without_repeats(documents(spark, root)).drop("kept_text")
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document, by models of nine tenths of them."""
+    return wordmodel.scores(documents(spark, root), id_bucket(10) != 0).select(
+        "doc_id", F.coalesce(id_bucket(10) == 0, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
