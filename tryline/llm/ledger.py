@@ -20,19 +20,16 @@ SYMBOLS = r"[#*$%&|<>]+"
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
-
-
-#: Bit i is set when rule i fails. Stored ledgers keep their bits, so append new rules and never reorder them.
-RULES: dict[str, Column] = {
-    "few_words": F.col("n_words") < 50,
-    "repeated_words": F.col("n_repeat_words") * 100 > F.col("n_words") * 50,
-    "symbols": _share("n_symbols", "n_words") > 0.1,
-    "repeated_lines": _share("n_dup_lines", "n_lines") > 0.3,
-    "word_length": ~_share("word_chars", "n_words").between(2, 15),
-    "capitals": _share("n_upper", "word_chars") > 0.3,
-    "insults": F.col("n_insults") > 0,
+#: SQL conditions on the measurements. Bit i is set when rule i fails. Stored ledgers keep their bits, so append
+#: new rules and never reorder them.
+RULES = {
+    "few_words": "n_words < 50",
+    "repeated_words": "n_repeat_words * 100 > n_words * 50",
+    "symbols": "n_symbols > 0.1 * n_words",
+    "repeated_lines": "n_dup_lines > 0.3 * n_lines",
+    "word_length": "word_chars < 2 * greatest(n_words, 1) OR word_chars > 15 * n_words",
+    "capitals": "n_upper > 0.3 * word_chars",
+    "insults": "n_insults > 0",
 }
 
 #: Policies by version: a document is kept if none of the policy's rules fails.
@@ -99,7 +96,7 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     An empty or NULL text fails few_words and word_length. Columns of ``docs``
     named like a measurement are replaced; repeated rows each get their own entry.
     """
-    bits = [F.when(failed, F.lit(1 << i)).otherwise(0) for i, failed in enumerate(RULES.values())]
+    bits = [F.when(F.expr(failed), F.lit(1 << i)).otherwise(0) for i, failed in enumerate(RULES.values())]
     total = bits[0]
     for bit in bits[1:]:
         total = total.bitwiseOR(bit)

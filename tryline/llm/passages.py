@@ -149,9 +149,9 @@ def _compare(batches):
     held: list[tuple] = []
 
     def settled():
-        held.sort(key=lambda r: r[1:3])
-        for piece, start, end in repeats([r[3] for r in held]):
-            yield held[piece][1], held[piece][2] + start, held[piece][2] + end
+        pieces = sorted(set(held), key=lambda r: r[1:3])  # repeated rows bring the same pieces
+        for piece, start, end in repeats([r[3] for r in pieces]):
+            yield pieces[piece][1], pieces[piece][2] + start, pieces[piece][2] + end
 
     def blocks():
         size = 0
