@@ -7,7 +7,6 @@ import os
 from pyspark.sql import functions as F
 
 from tryline.functions.columns import landing_path
-from tryline.operators import analysis
 from tryline.sources.tables import conform_schema, raw_manifest, scan_documents, union_slices
 
 
@@ -47,17 +46,6 @@ def test_union_slices_and_conform_schema(spark):
     assert out.columns == ["s", "id", "extra"] and dict(out.dtypes)["id"] == "bigint"
 
 
-def test_stat_comparison_transposes_averages(spark):
-    rows = [("A", 1.0, 2.0), ("B", 3.0, None)]
-    avgs = spark.createDataFrame(rows, "team string, carries double, tries double")
-    from tryline.schemas import INT_STAT_COLUMNS
-    for c in INT_STAT_COLUMNS:
-        if c not in avgs.columns:
-            avgs = avgs.withColumn(c, F.lit(None).cast("double"))
-    out = {r.stat: (r.A, r.B) for r in analysis.stat_comparison(avgs, ["A", "B"]).collect()}
-    assert out["carries"] == (1.0, 3.0) and out["tries"] == (2.0, None)
-
-
 def test_read_slices_prunes_folders(spark, scratch_dir):
     from tryline.sources.sinks import write_slices
     from tryline.sources.tables import read_slices

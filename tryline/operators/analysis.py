@@ -287,11 +287,14 @@ def team_season_averages(view: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), *[F.avg(c).alias(c) for c in INT_STAT_COLUMNS])
 
 
-def stat_comparison(averages: DataFrame, teams: list[str]) -> DataFrame:
-    """Team averages transposed: one row per stat, one column per team."""
-    pairs = [f"'{c}', `{c}`" for c in INT_STAT_COLUMNS]
-    long = averages.selectExpr("team", _stack(len(pairs), pairs, "stat, value"))
-    return long.groupBy("stat").pivot("team", teams).agg(F.first("value"))
+def stat_comparison(view: DataFrame, team_a: str, team_b: str | None) -> DataFrame:
+    """One row per stat, one column per team: the means over the pair's matches of every date.
+
+    The columns are called team_a and team_b whatever the teams' names are;
+    all stats appear, with NULL means if the teams never met.
+    """
+    means = head_to_head_comparison(view, team_a, team_b, since=None)
+    return means.select("stat", F.col("mean_a").alias("team_a"), F.col("mean_b").alias("team_b"))
 
 
 def _profile_aggs() -> list:

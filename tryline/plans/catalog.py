@@ -18,7 +18,7 @@ from tryline.sources.tables import land_raw_documents as _land, read_named
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_named(spark, root, name, spread_rows=name != "team_aliases")
+    return read_named(spark, root, name)
 
 
 # --- raw and bronze -------------------------------------------------------
@@ -273,6 +273,12 @@ def head_to_head_comparison(spark: SparkSession, root: str, team_a: str = DEFAUL
     return analysis.head_to_head_comparison(view, team_a, team_b, since)
 
 
+def stat_comparison(spark: SparkSession, root: str, team_a: str = DEFAULT_TEAM, team_b: str | None = None) -> DataFrame:
+    """Average match stats of two teams side by side, over all their matches against each other."""
+    view, team_b = _pair_view(spark, root, team_a, team_b)
+    return analysis.stat_comparison(view, team_a, team_b)
+
+
 def head_to_head_all_opponents(spark: SparkSession, root: str, team: str = DEFAULT_TEAM,
                                since=None) -> DataFrame:
     """The head-to-head comparison of one team against every opponent."""
@@ -403,7 +409,7 @@ def stream_fixture_documents(spark: SparkSession, root: str, lakehouse: str | No
     from tryline.streaming import documents
 
     lake = flows.Lakehouse(lakehouse or fresh_folder(spark, "lakehouse"))
-    landings = documents.landing_stream(spark, root, glob="fixture_docs.parquet")
+    landings = documents.landing_stream(spark, f"{root}/fixture_docs.parquet*")
     query = documents.start_fixture_stream(landings, lake, f"{lake.root}/_streams/fixtures")
     query.awaitTermination()
     return flows.read_bronze_games(spark, lake).select(*BRONZE_GAME_SCHEMA.fieldNames())
@@ -427,7 +433,7 @@ def stream_stat_documents(spark: SparkSession, root: str, lakehouse: str | None
         stat_lines.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_STAT_SCHEMA.fields],
                           F.col("loaded_at").cast("timestamp_ntz")).write.mode("overwrite").partitionBy(
             "season").parquet(lake.bronze_stats)
-    landings = documents.landing_stream(spark, root, glob="stat_docs.parquet")
+    landings = documents.landing_stream(spark, f"{root}/stat_docs.parquet*")
     query = documents.start_stat_stream(landings, lake, f"{lake.root}/_streams/stats")
     query.awaitTermination()
     loaded = flows.read_bronze_stats(spark, lake).join(stat_lines.select("match_id").distinct(), "match_id", "left_anti")

@@ -235,18 +235,26 @@ def silver_stats_to_add(bronze: DataFrame, aliases: DataFrame, silver: DataFrame
 
 
 def land_documents(fixture_docs: DataFrame, stat_docs: DataFrame, lake: Lakehouse) -> DataFrame:
-    """Writes the raw document store, partitioned by kind and season.
+    """Merges landings into the raw document store, partitioned by kind and season.
 
-    The store is a function of all landings held, so writing it again from
-    the same input changes nothing, and a later landing of a page replaces
-    the stored one. Only the (kind, season) partitions present are replaced.
-    Returns the store as written.
+    A later landing of a page replaces the stored one; pages that the input
+    does not mention stay. Only the (kind, season) partitions in the input
+    are rewritten. ``landings`` is the greatest number of landings that one
+    input held, so the same input again changes nothing. Returns the store as
+    written.
     """
     from tryline.sources.tables import land_raw_documents
 
-    store = land_raw_documents(fixture_docs, stat_docs)
-    write_slices(store, lake.raw_store, ["kind", "season"])
-    return read_table(store.sparkSession, lake.raw_store, RAW_STORE_SCHEMA).select(*RAW_STORE_SCHEMA.fieldNames())
+    columns = RAW_STORE_SCHEMA.fieldNames()
+    landed = land_raw_documents(fixture_docs, stat_docs).select(*columns)
+    store = read_table(landed.sparkSession, lake.raw_store, RAW_STORE_SCHEMA).select(*columns)
+    slices = landed.select(F.col("kind").alias("_kind"), F.col("season").alias("_season")).distinct()
+    stored = store.join(slices, (F.col("kind") == F.col("_kind")) & F.col("season").eqNullSafe(F.col("_season")), "left_semi")
+    merged = landed.unionByName(stored).groupBy("kind", "path", "season").agg(
+        F.max(F.struct("captured_at", "content")).alias("latest"), F.max("landings").alias("landings"))
+    merged = materialize(merged.select("kind", "path", "season", "latest.*", "landings").select(*columns))
+    write_slices(merged, lake.raw_store, ["kind", "season"])
+    return read_table(landed.sparkSession, lake.raw_store, RAW_STORE_SCHEMA).select(*columns)
 
 
 def run_worklist(spark: SparkSession, fixture_docs: DataFrame, capture_files: DataFrame,

@@ -18,8 +18,9 @@ def work_root(spark: SparkSession) -> str:
     It is read from ``spark.checkpoint.dir`` (or the SparkContext's
     checkpoint folder), which a cluster points at shared storage; the
     SparkContext is given that folder if it has none yet, so reliable
-    checkpoints land there too. Only a session with neither gets a fresh
-    local folder, which suits local runs alone.
+    checkpoints land there too. A session on one machine that has neither
+    gets a fresh temporary folder; on a cluster that is an error, as other
+    machines could not read it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -30,6 +31,8 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if current is not None:
         return current.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     import tempfile
 
     root = tempfile.mkdtemp(prefix="tryline-")
