@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tryline.llm import decontaminate, language, ledger, mixing, nearcopies, passages, personal, secrets, wordmodel
+from tryline.llm import decontaminate, language, ledger, mixing, nearcopies, passages, personal, resampling, secrets, wordmodel
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -96,3 +96,9 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """log10 probability of every document, by models of nine tenths of them."""
     return wordmodel.scores(documents(spark, root), id_bucket(10) != 0).select(
         "doc_id", F.coalesce(id_bucket(10) == 0, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A sample of the documents that reads like those labelled good and civil; needs labels.parquet."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    return resampling.resample(documents(spark, root), labels.where("quality = 1 AND toxic = 0"))
