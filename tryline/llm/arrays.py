@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-CHUNK_BYTES, CHUNK_ROWS = 1 << 21, 1 << 15
+CHUNK_BYTES, CHUNK_ROWS = 1 << 20, 1 << 15
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
