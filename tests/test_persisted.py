@@ -24,17 +24,16 @@ def test_stored_equals_computed_and_rerun_is_stable(spark, scratch_dir, name):
     computed = bag(job(spark, root))
     stored = bag(job(spark, root, lakehouse=scratch_dir))
     again = bag(job(spark, root, lakehouse=scratch_dir))
-    if name == "load_status":
-        # Against an empty lakehouse every page is still to load.
-        assert {r[2] for r in stored} == {"bronze_missing"}
-    else:
-        assert stored == computed
+    assert stored == computed
     assert again == stored
 
 
 def test_bronze_stat_load_appends_once(spark, scratch_dir):
     root = data_dir("sf0.001")
-    first = catalog.bronze_game_stats(spark, root, lakehouse=scratch_dir).count()
+    computed = bag(catalog.bronze_game_stats(spark, root))
+    rows = catalog.bronze_game_stats(spark, root, lakehouse=scratch_dir)
+    assert bag(rows) == computed
+    first = rows.count()
     second = catalog.bronze_game_stats(spark, root, lakehouse=scratch_dir).count()
     status = catalog.load_status(spark, root, lakehouse=scratch_dir)
     assert first > 0 and second == 0

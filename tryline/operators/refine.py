@@ -52,8 +52,12 @@ def silver_games(bronze: DataFrame) -> DataFrame:
 
 
 def game_order() -> list:
-    """Kick-off order: datetime then game_key, NULLs first."""
-    return [F.col("datetime").asc_nulls_first(), F.col("game_key").asc_nulls_first()]
+    """Kick-off order: datetime, game_key, then the other columns in table order; NULLs first.
+
+    The other columns also let a sort spread the games without a readable date over many tasks.
+    """
+    rest = [c for c in SILVER_GAME_COLUMNS if c not in ("datetime", "game_key")]
+    return [F.col(c).asc_nulls_first() for c in ["datetime", "game_key", *rest]]
 
 
 def order_games(games: DataFrame) -> DataFrame:
@@ -64,11 +68,9 @@ def order_games(games: DataFrame) -> DataFrame:
 def preview_games(games: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` games in kick-off order, numbered from 1.
 
-    Remaining ties go by the other columns in table order, so the preview
-    is deterministic. The limit is a top-k (each partition keeps its best n).
+    The limit is a top-k (each partition keeps its best n).
     """
-    order = game_order() + [F.col(c).asc_nulls_first() for c in SILVER_GAME_COLUMNS
-                            if c not in ("datetime", "game_key")]
+    order = game_order()
     top = games.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *SILVER_GAME_COLUMNS)
 

@@ -70,11 +70,12 @@ def load_status(spark: SparkSession, root: str, lakehouse: str | None = None) ->
     """Raw stat pages labelled loaded or missing against bronze.
 
     With ``lakehouse`` the status is computed against the bronze stat table
-    there (empty or missing bronze is fine) and stored as a snapshot.
+    there, which starts from ``stat_lines``, and stored as a snapshot.
     """
     if lakehouse is not None:
         from tryline.plans import flows
         lake = _lake(lakehouse)
+        flows.start_bronze_stats(_t(spark, root, "stat_lines"), lake)
         return flows.write_load_status(
             ingest.load_status(_t(spark, root, "stat_docs"), flows.read_bronze_stats(spark, lake)), lake)
     return ingest.load_status(_t(spark, root, "stat_docs"), _t(spark, root, "stat_lines"))
@@ -88,13 +89,16 @@ def load_progress(spark: SparkSession, root: str) -> DataFrame:
 def bronze_game_stats(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
     """New bronze stat rows from the stat pages not yet in bronze.
 
-    With ``lakehouse`` the load runs against the bronze stat table there:
-    status before, append, status after; a rerun appends nothing.
+    With ``lakehouse`` the load runs against the bronze stat table there,
+    which starts from ``stat_lines``: status before, append, status after; a
+    rerun appends nothing.
     """
     if lakehouse is not None:
         from tryline.plans import flows
         from tryline.schemas import BRONZE_STAT_SCHEMA
-        return flows.run_stat_load(spark, _t(spark, root, "stat_docs"), _lake(lakehouse)).select(
+        lake = _lake(lakehouse)
+        flows.start_bronze_stats(_t(spark, root, "stat_lines"), lake)
+        return flows.run_stat_load(spark, _t(spark, root, "stat_docs"), lake).select(
             *BRONZE_STAT_SCHEMA.fieldNames())
     return ingest.bronze_game_stats(_t(spark, root, "stat_docs"), _t(spark, root, "stat_lines"))
 
@@ -420,8 +424,6 @@ def stream_stat_documents(spark: SparkSession, root: str, lakehouse: str | None
 
     Bronze starts from ``stat_lines``; returns the rows the stream appended.
     """
-    from pyspark.sql import functions as F
-
     from tryline.plans import flows
     from tryline.schemas import BRONZE_STAT_SCHEMA
     from tryline.sources.sinks import fresh_folder
@@ -429,10 +431,7 @@ def stream_stat_documents(spark: SparkSession, root: str, lakehouse: str | None
 
     stat_lines = _t(spark, root, "stat_lines")
     lake = flows.Lakehouse(lakehouse or fresh_folder(spark, "lakehouse"))
-    if lakehouse is None:
-        stat_lines.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_STAT_SCHEMA.fields],
-                          F.col("loaded_at").cast("timestamp_ntz")).write.mode("overwrite").partitionBy(
-            "season").parquet(lake.bronze_stats)
+    flows.start_bronze_stats(stat_lines, lake)
     landings = documents.landing_stream(spark, f"{root}/stat_docs.parquet*")
     query = documents.start_stat_stream(landings, lake, f"{lake.root}/_streams/stats")
     query.awaitTermination()

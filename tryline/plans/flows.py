@@ -10,8 +10,8 @@ A lakehouse is a folder with these tables (Parquet):
 - ``data_quality/rtb_game_stat``  the raw-to-bronze load status
 
 Both flows are safe to rerun and to restart after a stop. The fixture flow
-only parses pages whose latest landing differs from the one it last applied
-(kept in a small table of page, capture time and content hash), and
+only parses pages whose latest landing is not yet applied (the applied
+landings are kept in a table that the fixture stream shares), and
 replaces just their slices; the stat flow only parses match pages absent from bronze,
 and appends to silver only the keys silver lacks, recomputed from all of
 bronze so a run stopped between its two appends is completed by the next.
@@ -86,8 +86,8 @@ class Lakehouse:
         return self._p("raw/applied_fixture_pages")
 
     @property
-    def streamed_fixtures(self) -> str:
-        return self._p("raw/streamed_fixture_landings")
+    def streamed_stats(self) -> str:
+        return self._p("raw/streamed_stat_pages")
 
     @property
     def teams(self) -> str:
@@ -128,15 +128,18 @@ def seed_bronze_games(listed_games: DataFrame, lake: Lakehouse) -> None:
     write_slices(rows, lake.bronze_games, ["season", "source_team"])
 
 
+def start_bronze_stats(stat_lines: DataFrame, lake: Lakehouse) -> None:
+    """Gives a lakehouse without bronze stat rows those loaded by earlier runs."""
+    if read_bronze_stats(stat_lines.sparkSession, lake).isEmpty():
+        rows = stat_lines.select(*[F.col(f.name).cast(f.dataType) for f in bronze_stat_table_schema().fields])
+        rows.write.mode("overwrite").partitionBy("season").parquet(lake.bronze_stats)
+
+
 def seed_bronze_stats(stat_lines: DataFrame, aliases: DataFrame, lake: Lakehouse) -> None:
     """Starts a lakehouse from bronze stat rows loaded by earlier runs, and
     the silver stats they give."""
-    rows = stat_lines.select(
-        *[F.col(f.name).cast(f.dataType) for f in BRONZE_STAT_SCHEMA.fields],
-        F.col("loaded_at").cast("timestamp_ntz"),
-    )
-    rows.write.mode("overwrite").partitionBy("season").parquet(lake.bronze_stats)
-    silver = refine.silver_game_stats(read_bronze_stats(rows.sparkSession, lake), aliases)
+    start_bronze_stats(stat_lines, lake)
+    silver = refine.silver_game_stats(read_bronze_stats(stat_lines.sparkSession, lake), aliases)
     silver.write.mode("overwrite").parquet(lake.silver_stats)
 
 
@@ -162,10 +165,11 @@ def fixture_pages_to_parse(latest: DataFrame, applied: DataFrame) -> DataFrame:
     return latest.join(changed, cond, "left_semi").select("path", "content", "captured_at")
 
 
+#: Landings whose rows bronze has held; the latest of a path is the one it holds now.
 APPLIED_PAGES_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("captured_at", T.TimestampNTZType()),
-    T.StructField("content_md5", T.StringType()),
+    T.StructField("content", T.StringType()),
 ])
 
 
@@ -173,18 +177,22 @@ def run_fixture_flow(spark: SparkSession, fixture_docs: DataFrame, lake: Lakehou
                      loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Fixture pages -> bronze slices -> silver games -> quality report.
 
-    Returns silver games as stored.
+    Landings that were applied before count besides ``fixture_docs``, so an
+    older landing never replaces a newer one. Returns silver games as stored.
     """
-    latest = materialize(latest_fixture_pages(fixture_docs))
+    columns = APPLIED_PAGES_SCHEMA.fieldNames()
     applied = read_table(spark, lake.applied_fixtures, APPLIED_PAGES_SCHEMA)
-    pages = materialize(fixture_pages_to_parse(latest, applied))
+    latest = materialize(latest_fixture_pages(fixture_docs.select(*columns).unionByName(applied)))
+    hashed = applied.select("path", "captured_at", F.md5("content").alias("content_md5"))
+    pages = materialize(fixture_pages_to_parse(latest, hashed))
     if not pages.isEmpty():
         parsed = ingest.bronze_games(pages).join(
             pages.select(F.col("path").alias("source_path"), "captured_at"), "source_path")
         stamped = parsed.withColumn("loaded_at", F.lit(loaded_at or _now()).cast("timestamp_ntz"))
         write_slices(stamped.select(*bronze_game_table_schema().fieldNames()),
                      lake.bronze_games, ["season", "source_team"])
-        write_snapshot(latest.select(*APPLIED_PAGES_SCHEMA.fieldNames()), lake.applied_fixtures)
+        new = latest.join(hashed, ["path", "captured_at", "content_md5"], "left_anti").select(*columns)
+        append_rows(materialize(new), lake.applied_fixtures)
     silver = refine.silver_games(read_bronze_games(spark, lake))
     write_snapshot(silver, lake.silver_games, sort_by=game_order())
     stored = spark.read.parquet(lake.silver_games)
