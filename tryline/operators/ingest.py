@@ -186,6 +186,11 @@ def stat_pages_to_load(stat_docs: DataFrame, stat_lines: DataFrame, earliest: bo
     """
     docs = stat_docs.select("path", "content", "captured_at", match_id_from_path("path").alias("match_id"))
     docs = docs.join(stat_lines.select("match_id").distinct(), "match_id", "left_anti")
+    return one_page_per_match(docs, earliest)
+
+
+def one_page_per_match(docs: DataFrame, earliest: bool = False) -> DataFrame:
+    """The latest (or earliest) landing of each match id, with the page's season."""
     return latest_landing(docs, "match_id", earliest=earliest).select(
         "match_id", "path", "content", stat_season("path").alias("season"))
 
@@ -211,6 +216,33 @@ def bronze_game_stats(stat_docs: DataFrame, stat_lines: DataFrame) -> DataFrame:
     return parse_stat_pages(stat_pages_to_load(stat_docs, stat_lines))
 
 
+def stat_corrections(stat_docs: DataFrame, stat_lines: DataFrame) -> DataFrame:
+    """Loaded match stats that the latest captured page states otherwise.
+
+    Compares, for every match with both a page and bronze rows, the earliest
+    load with the latest landing. A label counts once on each side, by its
+    first row. One row per label that was 'changed', 'added' or 'removed',
+    with the texts of both sides; NULL texts equal each other.
+    """
+    def first_values(rows: DataFrame, name: str) -> DataFrame:
+        values = F.struct("ordinal", F.col("home_team_stat").isNull().alias("no_home"), F.col("home_team_stat").alias("home"),
+                          F.col("away_team_stat").isNull().alias("no_away"), F.col("away_team_stat").alias("away"))
+        return rows.where(F.col("stat").isNotNull()).groupBy("match_id", "stat").agg(F.min(values).alias(name))
+
+    docs = stat_docs.select("path", "content", "captured_at", match_id_from_path("path").alias("match_id"))
+    loads = stat_lines.groupBy("match_id").agg(F.min("loaded_at").alias("loaded_at")).join(
+        docs.select("match_id").distinct(), "match_id", "left_semi")
+    held = first_values(stat_lines.join(loads, ["match_id", "loaded_at"]), "held")
+    page = first_values(parse_stat_pages(one_page_per_match(docs.join(loads, "match_id", "left_semi"))), "page")
+    change = (F.when(F.col("held").isNull(), "added").when(F.col("page").isNull(), "removed")
+              .when(~F.col("held.home").eqNullSafe(F.col("page.home")) | ~F.col("held.away").eqNullSafe(F.col("page.away")), "changed"))
+    return held.join(page, ["match_id", "stat"], "full").select(
+        "match_id", "stat", change.alias("change"),
+        F.col("held.home").alias("held_home"), F.col("held.away").alias("held_away"),
+        F.col("page.home").alias("page_home"), F.col("page.away").alias("page_away"),
+    ).where(F.col("change").isNotNull())
+
+
 def with_load_time(rows: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Stamps rows with a load time (one literal per run, not per row)."""
     ts = loaded_at or _dt.datetime.now().replace(tzinfo=None)

@@ -103,6 +103,11 @@ def bronze_game_stats(spark: SparkSession, root: str, lakehouse: str | None = No
     return ingest.bronze_game_stats(_t(spark, root, "stat_docs"), _t(spark, root, "stat_lines"))
 
 
+def stat_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded match stats that the site has corrected since."""
+    return ingest.stat_corrections(_t(spark, root, "stat_docs"), _t(spark, root, "stat_lines"))
+
+
 def extract_fragments(spark: SparkSession, root: str) -> DataFrame:
     """Fixture-list and match-stat sections of every held page."""
     return ingest.document_fragments(_t(spark, root, "fixture_docs"), _t(spark, root, "stat_docs"))
