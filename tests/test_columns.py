@@ -16,7 +16,7 @@ def _one(spark, col, value, dtype="string"):
 
 
 @pytest.mark.parametrize("text,expected", [
-    ("54", 54), ("54.7", 54), ("-3.9", -3), ("+4", 4), ("5.", 5), ("  7  ", 7), ("007", 7),
+    ("54", 54), ("54.7", 54), ("-3.9", -3), ("+4", 4), ("5.", None), ("  7  ", 7), ("007", 7),
     ("", None), ("-", None), ("N/A", None), ("1,234", None), ("1e2", None),
     ("99999999999", None), (".5", None), (None, None),
 ])

@@ -1,4 +1,4 @@
-"""Jobs given a lakehouse folder store their result, and storing twice changes nothing."""
+"""Loading jobs store their result, and storing twice changes nothing."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from conftest import data_dir
 
-from tryline.plans import catalog
+from tryline.plans import catalog, loads
 
 
 def bag(df):
@@ -20,10 +20,10 @@ def bag(df):
 ])
 def test_stored_equals_computed_and_rerun_is_stable(spark, scratch_dir, name):
     root = data_dir("sf0.001")
-    job = getattr(catalog, name)
-    computed = bag(job(spark, root))
-    stored = bag(job(spark, root, lakehouse=scratch_dir))
-    again = bag(job(spark, root, lakehouse=scratch_dir))
+    job = getattr(loads, name)
+    computed = bag(getattr(catalog, name)(spark, root))
+    stored = bag(job(spark, root, scratch_dir))
+    again = bag(job(spark, root, scratch_dir))
     assert stored == computed
     assert again == stored
 
@@ -31,10 +31,10 @@ def test_stored_equals_computed_and_rerun_is_stable(spark, scratch_dir, name):
 def test_bronze_stat_load_appends_once(spark, scratch_dir):
     root = data_dir("sf0.001")
     computed = bag(catalog.bronze_game_stats(spark, root))
-    rows = catalog.bronze_game_stats(spark, root, lakehouse=scratch_dir)
+    rows = loads.bronze_game_stats(spark, root, scratch_dir)
     assert bag(rows) == computed
     first = rows.count()
-    second = catalog.bronze_game_stats(spark, root, lakehouse=scratch_dir).count()
-    status = catalog.load_status(spark, root, lakehouse=scratch_dir)
+    second = loads.bronze_game_stats(spark, root, scratch_dir).count()
+    status = loads.load_status(spark, root, scratch_dir)
     assert first > 0 and second == 0
     assert {r.file_status for r in status.collect()} == {"bronze_loaded"}

@@ -37,7 +37,7 @@ def parse_int_text(c: Column | str) -> Column:
     Anything else, or a value outside 32 bits, gives NULL.
     """
     c = _col(c)
-    whole = F.regexp_extract(c, rf"^{_WS}*([+-]?[0-9]+)(\.[0-9]*)?{_WS}*$", 1)
+    whole = F.regexp_extract(c, rf"^{_WS}*([+-]?[0-9]+)(\.[0-9]+)?{_WS}*$", 1)
     return F.when(whole != "", whole.try_cast("int"))
 
 

@@ -558,7 +558,7 @@ OPPONENT_PROFILE_SQL = _with_view("""
 SELECT team, count(*) AS n_rows, avg(tackles_made) AS mean_tackles_made,
        avg(tackle_completion_percent) AS mean_tackle_completion_percent
 FROM view
-WHERE (home_team = 'Kestrel Bay' OR away_team = 'Kestrel Bay') AND year(date) = 2024
+WHERE (home_team = 'Kestrel Bay' OR away_team = 'Kestrel Bay') AND year(date) = 2023
   AND team IS NOT NULL AND team <> 'Kestrel Bay'
 GROUP BY team
 """)

@@ -119,6 +119,23 @@ def extract_link_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
     return _map_pages(pages, keep, html.read_match_links, record)
 
 
+_LISTING = [("ordinal", T.IntegerType()), ("side", T.StringType()), ("player", T.StringType()),
+            ("first", T.BooleanType())]
+
+
+def extract_player_stats(pages: DataFrame, keep: list[str]) -> DataFrame:
+    """(keep…, ordinal, side, player, first, value) for every player listed on player-stat pages."""
+    return _map_pages(pages, keep, html.read_player_stats, [*_LISTING, ("value", T.StringType())])
+
+
+def extract_team_sheets(pages: DataFrame, keep: list[str]) -> DataFrame:
+    """Every player listed on team sheets, with shirt number, substitution texts, tries and yellow cards."""
+    texts = T.ArrayType(T.StringType())
+    record = [*_LISTING, ("number", T.StringType()), ("times_on", texts), ("times_off", texts),
+              ("tries", T.IntegerType()), ("yellow_cards", T.IntegerType())]
+    return _map_pages(pages, keep, html.read_team_sheet, record)
+
+
 def extract_date_texts(pages: DataFrame, keep: list[str]) -> DataFrame:
     """(keep…, date_texts) with the trimmed texts of a page's date elements."""
     def reader(content):

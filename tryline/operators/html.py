@@ -8,8 +8,8 @@ not well-formed XML, so it is tokenised with the standard library's
 - an end tag closes the most recent open element of that name, and any
   elements opened after it; an end tag with no open element is ignored;
 - elements still open at the end of the text close there;
-- entities are decoded, comments are not text, and script/style bodies are
-  not text.
+- entities are decoded; comments and script/style bodies are not text;
+- a malformed ``<![`` section is skipped up to the next ``>``.
 
 Each element keeps the character offsets of its start tag and of the end of
 its closing tag, so a fragment can be cut out of the page exactly.
@@ -123,6 +123,11 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Skips a '<![' section; the standard reader stops on an unknown one."""
+        close = self.rawdata.find(">", i)
+        return close + 1 if close >= 0 else len(self.rawdata)
+
     def finish(self) -> Element:
         self.close()
         for el in self.stack[1:]:
@@ -263,3 +268,51 @@ def read_date_texts(text: str | None) -> list[str]:
     """Trimmed texts of every date element of a page, in document order."""
     page = parse(text)
     return [e.trimmed_text() for e in find_all(page, "div", class_token("date"))]
+
+
+def _first(el: Element, token: str) -> Element | None:
+    """The first descendant of any tag with the class token."""
+    has_token = class_token(token)
+    return next((e for e in el.elements() if has_token(e)), None)
+
+
+def _player_listings(text: str | None, kind: str) -> Iterator[tuple[int, str, str, bool, Element]]:
+    """(ordinal, side, player, first, element) of every player listed in the kind's sections.
+
+    Listings without exactly one side or without a name are left out.
+    ``first`` is false when an earlier listing of the page names the same
+    player on the same side.
+    """
+    tag, pred = FRAGMENT_SELECTORS[kind]
+    listings = {e.start: e for section in find_all(parse(text), tag, pred)
+                for e in find_all(section, "div", class_token("player"))}
+    seen = set()
+    for i, start in enumerate(sorted(listings)):
+        el = listings[start]
+        sides = [s for s in ("home", "away") if class_token(s)(el)]
+        player = _trimmed(_first(el, "name"))
+        if len(sides) == 1 and player:
+            key = (sides[0], player)
+            yield i, *key, key not in seen, el
+            seen.add(key)
+
+
+def read_player_stats(text: str | None) -> list[tuple]:
+    """One record per listed player: (ordinal, side, player, first, value)."""
+    return [(i, side, player, first, _trimmed(_first(el, "value")))
+            for i, side, player, first, el in _player_listings(text, "player_stats")]
+
+
+def read_team_sheet(text: str | None) -> list[tuple]:
+    """One record per listed player: (ordinal, side, player, first, number, on, off, tries, yellow_cards).
+
+    ``on`` and ``off`` hold the texts of the substitution events; tries and
+    yellow cards are counted.
+    """
+    out = []
+    for *listing, el in _player_listings(text, "teams"):
+        events = [e for e in el.elements() if class_token("event")(e)]
+        times = [[e.trimmed_text() for e in events if class_token(t)(e)] for t in ("on", "off")]
+        counts = [sum(map(class_token(t), events)) for t in ("try", "yellow")]
+        out.append((*listing, _trimmed(_first(el, "number")), *times, *counts))
+    return out

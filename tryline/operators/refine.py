@@ -207,7 +207,7 @@ _MONTH_CASE = "CASE lower({m}) " + " ".join(
 
 _DATE_RE = r"^\s*\S+\s+([0-9]{1,2})\s+([A-Za-z]+),\s*([0-9]{4})"
 _TIME_RE = r"^\s*([0-9]{1,2}):([0-9]{2})\s*([AaPp][Mm])"
-_INT_RE = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
+_INT_RE = r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
 
 
 def _sql_int(expr: str) -> str:

@@ -1,7 +1,7 @@
 """Table-level entry points: each job reads its tables from a lakehouse folder.
 
 ``root`` is a folder holding one ``{name}.parquet`` per table: the landed
-pages (``fixture_docs``, ``stat_docs``), the capture-folder listing
+pages (``fixture_docs``, ``stat_docs``, ``team_sheets``), the capture-folder listing
 (``capture_files``), the bronze rows of earlier runs (``listed_games``,
 ``stat_lines``) and the slug-to-name map (``team_aliases``). Every function
 returns a lazy DataFrame over the whole tables; only the few noted ones run
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tryline.operators import analysis, ingest, quality, refine
+from tryline.operators import analysis, ingest, players, quality, ratings, refine
 from tryline.schemas import DEFAULT_TEAM
 from tryline.sources.tables import land_raw_documents as _land, read_named
 
@@ -24,60 +24,23 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 # --- raw and bronze -------------------------------------------------------
 
 
-def _lake(lakehouse: str | None):
-    from tryline.plans.flows import Lakehouse
-    return None if lakehouse is None else Lakehouse(lakehouse)
-
-
-def land_raw_documents(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
-    """Latest landing of every fixture and stat page, with its landing count.
-
-    With ``lakehouse`` the store is written there, partitioned by kind and
-    season, and returned as stored.
-    """
-    if lakehouse is not None:
-        from tryline.plans.flows import land_documents
-        return land_documents(_t(spark, root, "fixture_docs"), _t(spark, root, "stat_docs"), _lake(lakehouse))
+def land_raw_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Latest landing of every fixture and stat page, with its landing count."""
     return _land(_t(spark, root, "fixture_docs"), _t(spark, root, "stat_docs"))
 
 
-def team_dimension(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
-    """Teams whose fixture pages are held; with ``lakehouse``, stored as the team table."""
-    teams = ingest.team_dimension(_t(spark, root, "fixture_docs"))
-    if lakehouse is not None:
-        from tryline.plans.flows import write_team_table
-        return write_team_table(teams, _lake(lakehouse))
-    return teams
-
+def team_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Teams whose fixture pages are held."""
+    return ingest.team_dimension(_t(spark, root, "fixture_docs"))
 
-def bronze_games(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
-    """Bronze game rows parsed from the latest landing of each fixture page.
-
-    With ``lakehouse`` the rows replace their (season, source_team) slices
-    of the bronze game table there.
-    """
-    rows = ingest.bronze_games(_t(spark, root, "fixture_docs"))
-    if lakehouse is not None:
-        from tryline.plans.flows import write_bronze_games
-        from tryline.schemas import BRONZE_GAME_SCHEMA
-        stored = write_bronze_games(rows, _lake(lakehouse))
-        return stored.join(rows.select("source_path").distinct(), "source_path", "left_semi").select(
-            *BRONZE_GAME_SCHEMA.fieldNames())
-    return rows
 
+def bronze_games(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze game rows parsed from the latest landing of each fixture page."""
+    return ingest.bronze_games(_t(spark, root, "fixture_docs"))
 
-def load_status(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
-    """Raw stat pages labelled loaded or missing against bronze.
 
-    With ``lakehouse`` the status is computed against the bronze stat table
-    there, which starts from ``stat_lines``, and stored as a snapshot.
-    """
-    if lakehouse is not None:
-        from tryline.plans import flows
-        lake = _lake(lakehouse)
-        flows.start_bronze_stats(_t(spark, root, "stat_lines"), lake)
-        return flows.write_load_status(
-            ingest.load_status(_t(spark, root, "stat_docs"), flows.read_bronze_stats(spark, lake)), lake)
+def load_status(spark: SparkSession, root: str) -> DataFrame:
+    """Raw stat pages labelled loaded or missing against bronze."""
     return ingest.load_status(_t(spark, root, "stat_docs"), _t(spark, root, "stat_lines"))
 
 
@@ -86,20 +49,8 @@ def load_progress(spark: SparkSession, root: str) -> DataFrame:
     return ingest.load_progress(load_status(spark, root))
 
 
-def bronze_game_stats(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
-    """New bronze stat rows from the stat pages not yet in bronze.
-
-    With ``lakehouse`` the load runs against the bronze stat table there,
-    which starts from ``stat_lines``: status before, append, status after; a
-    rerun appends nothing.
-    """
-    if lakehouse is not None:
-        from tryline.plans import flows
-        from tryline.schemas import BRONZE_STAT_SCHEMA
-        lake = _lake(lakehouse)
-        flows.start_bronze_stats(_t(spark, root, "stat_lines"), lake)
-        return flows.run_stat_load(spark, _t(spark, root, "stat_docs"), lake).select(
-            *BRONZE_STAT_SCHEMA.fieldNames())
+def bronze_game_stats(spark: SparkSession, root: str) -> DataFrame:
+    """New bronze stat rows from the stat pages not yet in bronze."""
     return ingest.bronze_game_stats(_t(spark, root, "stat_docs"), _t(spark, root, "stat_lines"))
 
 
@@ -123,15 +74,8 @@ def detect_season(spark: SparkSession, root: str) -> DataFrame:
     return ingest.detect_season(_t(spark, root, "fixture_docs"))
 
 
-def fetch_worklist(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
-    """Match pages still to fetch, per capture and artifact kind.
-
-    With ``lakehouse`` the work list is stored there as a snapshot.
-    """
-    if lakehouse is not None:
-        from tryline.plans.flows import run_worklist
-        return run_worklist(spark, _t(spark, root, "fixture_docs"), _t(spark, root, "capture_files"),
-                            _lake(lakehouse))
+def fetch_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Match pages still to fetch, per capture and artifact kind."""
     links = ingest.extract_match_links(_t(spark, root, "fixture_docs"))
     return ingest.fetch_worklist(links, _t(spark, root, "capture_files"))
 
@@ -159,29 +103,24 @@ def artifact_coverage(spark: SparkSession, root: str) -> DataFrame:
 # --- silver ---------------------------------------------------------------
 
 
-def silver_games(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
-    """Typed, keyed, deduplicated games from the stored bronze rows.
+def silver_games(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, keyed, deduplicated games from the stored bronze rows."""
+    return refine.silver_games(_t(spark, root, "listed_games"))
 
-    With ``lakehouse`` they are stored there as a snapshot sorted by kick-off.
-    """
-    games = refine.silver_games(_t(spark, root, "listed_games"))
-    if lakehouse is not None:
-        from tryline.plans.flows import write_silver_games
-        return write_silver_games(games, _lake(lakehouse))
-    return games
 
+def silver_game_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Typed per-side stats from the stored bronze stat rows."""
+    return refine.silver_game_stats(_t(spark, root, "stat_lines"), _t(spark, root, "team_aliases"))
 
-def silver_game_stats(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
-    """Typed per-side stats from the stored bronze stat rows.
 
-    With ``lakehouse`` only the (game_key, team) keys the silver stat table
-    there lacks are appended; a rerun adds nothing.
-    """
-    stats = refine.silver_game_stats(_t(spark, root, "stat_lines"), _t(spark, root, "team_aliases"))
-    if lakehouse is not None:
-        from tryline.plans.flows import append_silver_stats
-        return append_silver_stats(stats, _lake(lakehouse))
-    return stats
+def silver_player_stats(spark: SparkSession, root: str) -> DataFrame:
+    """All player stats of every player and match, from the player-stat pages."""
+    return players.silver_player_stats(players.player_stat_listings(_t(spark, root, "team_sheets")))
+
+
+def silver_team_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Shirt, substitutions, tries and yellow cards of every player and match, from the team sheets."""
+    return players.silver_team_sheets(players.team_sheet_listings(_t(spark, root, "team_sheets")))
 
 
 def team_match_view(spark: SparkSession, root: str, team: str | None = None) -> DataFrame:
@@ -197,13 +136,9 @@ def preview_games(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 # --- quality ---------------------------------------------------------------
 
 
-def quality_report(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
-    """Five-line quality report on silver games; with ``lakehouse``, stored there."""
-    report = quality.quality_report(silver_games(spark, root))
-    if lakehouse is not None:
-        from tryline.plans.flows import write_quality_report
-        return write_quality_report(report, _lake(lakehouse))
-    return report
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Five-line quality report on silver games."""
+    return quality.quality_report(silver_games(spark, root))
 
 
 def check_empty_venue(spark: SparkSession, root: str) -> DataFrame:
@@ -325,7 +260,7 @@ def team_season_averages(spark: SparkSession, root: str) -> DataFrame:
     return analysis.team_season_averages(team_match_view(spark, root))
 
 
-def opponent_profile(spark: SparkSession, root: str, team: str = DEFAULT_TEAM, year: int = 2024) -> DataFrame:
+def opponent_profile(spark: SparkSession, root: str, team: str = DEFAULT_TEAM, year: int = 2023) -> DataFrame:
     """Each opponent's tackling against one team in one calendar year."""
     return analysis.opponent_profile(_team_view(spark, root, team), team, year)
 
@@ -365,6 +300,17 @@ def team_season_records(spark: SparkSession, root: str) -> DataFrame:
     return analysis.team_season_records(silver_games(spark, root))
 
 
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings of all teams of each season by results and strength of opponents; runs jobs until they settle."""
+    return ratings.team_ratings(silver_games(spark, root))
+
+
+def player_season_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Season record of every player: appearances, starts, minutes, tries, carries, metres and tackles."""
+    return players.player_season_totals(silver_team_sheets(spark, root), silver_player_stats(spark, root),
+                                        _t(spark, root, "team_aliases"))
+
+
 # --- flows ------------------------------------------------------------------
 
 

@@ -1,4 +1,4 @@
-"""The two ingestion flows that write the lakehouse.
+"""The ingestion flows that write the lakehouse.
 
 A lakehouse is a folder with these tables (Parquet):
 
@@ -6,6 +6,8 @@ A lakehouse is a folder with these tables (Parquet):
 - ``bronze/game_stat``  bronze stat rows, partitioned by season
 - ``silver/game``       silver games, a snapshot sorted by kick-off
 - ``silver/game_stat``  silver per-side stats, appended by key
+- ``bronze/player_stat``, ``bronze/team_sheet``  players as the pages list them
+- ``silver/player_stat``, ``silver/team_sheet``  one row per player and match
 - ``data_quality/bts_game``       the five-line silver-game report
 - ``data_quality/rtb_game_stat``  the raw-to-bronze load status
 
@@ -27,12 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tryline.operators import ingest, quality, refine
+from tryline.operators import analysis, ingest, quality, refine
 from tryline.functions.columns import fixture_season, fixture_team, game_key
 from tryline.operators.refine import game_order
 from tryline.schemas import BRONZE_GAME_SCHEMA, BRONZE_STAT_SCHEMA, RAW_STORE_SCHEMA, SILVER_STAT_SCHEMA
 from tryline.sources.sinks import append_rows, materialize, write_slices, write_snapshot
-from tryline.sources.tables import latest_landing, read_table
+from tryline.sources.tables import latest_landing, read_table, scan_documents
 
 
 def bronze_game_table_schema() -> T.StructType:
@@ -97,6 +99,22 @@ class Lakehouse:
     def worklist(self) -> str:
         return self._p("raw/fetch_worklist")
 
+    @property
+    def player_listings(self) -> str:
+        return self._p("bronze/player_stat")
+
+    @property
+    def sheet_listings(self) -> str:
+        return self._p("bronze/team_sheet")
+
+    @property
+    def player_stats(self) -> str:
+        return self._p("silver/player_stat")
+
+    @property
+    def team_sheets(self) -> str:
+        return self._p("silver/team_sheet")
+
     @property
     def raw_store(self) -> str:
         return self._p("raw/documents")
@@ -217,7 +235,24 @@ def run_stat_flow(spark: SparkSession, stat_docs: DataFrame, aliases: DataFrame,
     missing = materialize(silver_stats_to_add(bronze, aliases, read_silver_stats(spark, lake)))
     if not missing.isEmpty():
         append_rows(missing, lake.silver_stats)
-    return spark.read.parquet(lake.silver_stats)
+    return read_silver_stats(spark, lake)
+
+
+def build_from_folder(spark: SparkSession, folder: str, aliases: DataFrame, lake: Lakehouse) -> DataFrame:
+    """First full load: from a folder of raw page files to the joined team-match view.
+
+    Reads the fixture pages under ``raw/game`` and the match-stat pages under
+    ``raw/game_stat``, writes every table of both flows and the team table,
+    and returns the view over the stored silver tables. Of several stat files
+    of one match the greatest content counts, not the time of the file. The
+    same folder again changes nothing.
+    """
+    fixtures = scan_documents(spark, folder, under="raw/game")
+    stats = scan_documents(spark, folder, "*_game_stats.txt", under="raw/game_stat").withColumn(
+        "captured_at", F.lit(None).cast("timestamp_ntz"))
+    write_team_table(ingest.team_dimension(fixtures), lake)
+    games = run_fixture_flow(spark, fixtures, lake)
+    return analysis.team_match_view(games, run_stat_flow(spark, stats, aliases, lake))
 
 
 def silver_stats_to_add(bronze: DataFrame, aliases: DataFrame, silver: DataFrame) -> DataFrame:

@@ -68,6 +68,10 @@ ARTIFACT_KINDS: list[str] = [
     "tackles_per_minute", "red_cards", "yellow_cards", "penalties_conceded",
 ]
 
+# The player-stat pages among them; the rates keep their fraction.
+PLAYER_STATS: list[str] = [k for k in ARTIFACT_KINDS if k not in ("game_stats", "teams")]
+PLAYER_RATES: list[str] = ["carries_per_minute", "tackles_per_minute"]
+
 # First-level folder names under the fixture root that are not teams.
 RESERVED_TEAM_FOLDERS: list[str] = ["rugby_pass", "game_stats"]
 

@@ -53,22 +53,24 @@ def read_named(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def scan_documents(spark: SparkSession, root: str, glob: str = "*.txt") -> DataFrame:
-    """Every file under ``root`` whose name matches ``glob`` as (path, content).
+def scan_documents(spark: SparkSession, root: str, glob: str = "*.txt", under: str = "") -> DataFrame:
+    """Every file under ``root`` whose name matches ``glob`` as (path, content, captured_at).
 
     Files are read on the executors by Spark's binary file source; the bytes
-    are decoded as UTF-8. Paths are returned relative to ``root``.
+    are decoded as UTF-8, with a replacement character for malformed ones.
+    Paths are returned relative to ``root``, also when only its subfolder
+    ``under`` is read.
     """
     base = root.rstrip("/")
     df = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
-        .load(base)
+        .load(f"{base}/{under}")
     )
     return df.select(
         relative_path(F.col("path"), base).alias("path"),
-        F.decode(F.col("content"), "UTF-8").alias("content"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
         F.col("modificationTime").cast("timestamp_ntz").alias("captured_at"),
     )
 
