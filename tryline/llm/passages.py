@@ -6,7 +6,9 @@ lie in runs of equal fingerprint, wherever they are, so only runs whose
 fingerprint comes up twice matter. Runs of equal content are settled by their
 hash. The others are put side by side and compared by a suffix array, built
 by two-stage sorting: suffixes smaller than their successor are sorted
-directly, the rest are induced by scanning the buckets in order.
+directly, the rest are induced by scanning the buckets in order. Where a
+passage is so frequent that its surroundings would crowd one task, their
+100-byte strings are hashed and counted across the cluster instead.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from tryline.sources.sinks import materialize
 LENGTH, SHORT = 100, 24
 #: Bytes of runs that are sorted together; a fingerprint with more comes alone.
 BLOCK_BYTES = 1 << 20
+#: Runs of one fingerprint beyond which they are not compared in one task; 10 MB of text or so.
+CROWD = 50_000
 
 
 def _slide(values: np.ndarray, width: int) -> np.ndarray:
@@ -171,35 +175,61 @@ def _compare(batches):
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "end"])
 
 
+def _repeated_strings(wanted: DataFrame) -> DataFrame:
+    """(doc_id, start, end) of every string in crowded runs that occurs earlier in one of them."""
+    def scan(texts: Texts) -> list[pa.Array]:
+        sums = prefix_sums(texts.data, EXACT_VALUES)
+        out = []
+        for low, runs in zip(texts.bounds.tolist(), texts.rows.column("wanted").to_pylist()):
+            own = []
+            for run in runs or ():
+                if run["crowded"]:
+                    at = np.arange(run["start"], run["start"] + run["size"] - LENGTH + 1) + low
+                    hashes = hash_spans(sums, at, at + LENGTH).view(np.int64)
+                    own += [{"mark": run["mark"], "hash": h, "start": a} for h, a in zip(hashes.tolist(), (at - low).tolist())]
+            out.append(own)
+        return [pa.array(out, pa.list_(pa.struct([(n, pa.int64()) for n in ("mark", "hash", "start")])))]
+
+    string = T.StructType([T.StructField(n, T.LongType()) for n in ("mark", "hash", "start")])
+    strings = map_texts(wanted, scan, [T.StructField("strings", T.ArrayType(string))], keep=["doc_id"], also=["wanted"])
+    strings = materialize(strings.select("doc_id", F.inline("strings")))
+    first = strings.groupBy("mark", "hash").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    again = strings.join(first, ["mark", "hash"]).where(F.struct("doc_id", "start") != F.col("first"))
+    return again.select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end) of stretches, in bytes, made of 100-byte strings that occur earlier; they may overlap."""
     found = _find_runs(docs.where("doc_id IS NOT NULL"))
-    twice = found.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    twice = found.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark", (F.col("n") > CROWD).alias("crowded"))
     found = materialize(found.join(twice, "mark"))
-    first = found.groupBy("mark", "content").agg(F.min(F.struct("doc_id", "start", "size")).alias("first"))
-    copies = (found.join(first, ["mark", "content"])
+    first = found.groupBy("mark", "content", "crowded").agg(F.min(F.struct("doc_id", "start", "size")).alias("first"))
+    copies = (found.join(first.drop("crowded"), ["mark", "content"])
               .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
               .select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")))
     mixed = first.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    unsettled = first.join(mixed, "mark").select("mark", "first.*").groupBy("doc_id").agg(
-        F.collect_list(F.struct("mark", "start", "size")).alias("wanted"))
+    unsettled = first.join(mixed, "mark").select("mark", "crowded", "first.*").groupBy("doc_id").agg(
+        F.collect_list(F.struct("mark", "start", "size", "crowded")).alias("wanted"))
 
     def cut(batches):
         for batch in batches:
             out = [[], [], [], []]
             for doc_id, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "wanted"))):
+                wanted = [w for w in wanted or () if not w["crowded"]]
                 text = text.encode() if wanted else b""
-                for w in wanted or ():
+                for w in wanted:
                     for column, value in zip(out, (w["mark"], doc_id, w["start"], text[w["start"]:w["start"] + w["size"]])):
                         column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, [pa.int64()] * 3 + [pa.binary()])],
                                              names=["mark", "doc_id", "start", "bytes"])
 
     # A left join, though only matches matter: so the texts are shuffled once for this and for the final join.
-    pieces = docs.join(unsettled, "doc_id", "left").select("doc_id", "text", "wanted").mapInArrow(
-        cut, "mark long, doc_id long, start long, bytes binary")
+    wanted = docs.join(unsettled, "doc_id", "left").select("doc_id", "text", "wanted")
+    pieces = wanted.mapInArrow(cut, "mark long, doc_id long, start long, bytes binary")
     compared = pieces.repartition("mark").sortWithinPartitions("mark").mapInArrow(_compare, "doc_id long, start long, end long")
-    return copies.union(compared)
+    if found.where("crowded").isEmpty():
+        return copies.union(compared)
+    return copies.union(compared).union(_repeated_strings(wanted))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
