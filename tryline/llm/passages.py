@@ -27,7 +27,7 @@ from tryline.sources.sinks import materialize
 LENGTH, SHORT = 100, 24
 #: Bytes of runs that are sorted together; a fingerprint with more comes alone.
 BLOCK_BYTES = 1 << 20
-#: Runs of one fingerprint beyond which they are not compared in one task; 10 MB of text or so.
+#: Different runs of one fingerprint beyond which they are not compared in one task; 10 MB of text or so.
 CROWD = 50_000
 
 
@@ -192,7 +192,7 @@ def _repeated_strings(wanted: DataFrame) -> DataFrame:
 
     string = T.StructType([T.StructField(n, T.LongType()) for n in ("mark", "hash", "start")])
     strings = map_texts(wanted, scan, [T.StructField("strings", T.ArrayType(string))], keep=["doc_id"], also=["wanted"])
-    strings = materialize(strings.select("doc_id", F.inline("strings")))
+    strings = strings.select("doc_id", F.inline("strings"))
     first = strings.groupBy("mark", "hash").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     again = strings.join(first, ["mark", "hash"]).where(F.struct("doc_id", "start") != F.col("first"))
     return again.select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
@@ -201,13 +201,13 @@ def _repeated_strings(wanted: DataFrame) -> DataFrame:
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end) of stretches, in bytes, made of 100-byte strings that occur earlier; they may overlap."""
     found = _find_runs(docs.where("doc_id IS NOT NULL"))
-    twice = found.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark", (F.col("n") > CROWD).alias("crowded"))
+    twice = found.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark", (F.col("n") > CROWD).alias("frequent"))
     found = materialize(found.join(twice, "mark"))
-    first = found.groupBy("mark", "content", "crowded").agg(F.min(F.struct("doc_id", "start", "size")).alias("first"))
-    copies = (found.join(first.drop("crowded"), ["mark", "content"])
+    first = found.groupBy("mark", "content").agg(F.min(F.struct("doc_id", "start", "size")).alias("first"))
+    copies = (found.join(first, ["mark", "content"])
               .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
               .select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")))
-    mixed = first.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    mixed = first.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark", (F.col("n") > CROWD).alias("crowded"))
     unsettled = first.join(mixed, "mark").select("mark", "crowded", "first.*").groupBy("doc_id").agg(
         F.collect_list(F.struct("mark", "start", "size", "crowded")).alias("wanted"))
 
@@ -227,7 +227,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     wanted = docs.join(unsettled, "doc_id", "left").select("doc_id", "text", "wanted")
     pieces = wanted.mapInArrow(cut, "mark long, doc_id long, start long, bytes binary")
     compared = pieces.repartition("mark").sortWithinPartitions("mark").mapInArrow(_compare, "doc_id long, start long, end long")
-    if found.where("crowded").isEmpty():
+    crowds = found.where("frequent").select("mark", "content").distinct().groupBy("mark").count().where(F.col("count") > CROWD)
+    if crowds.isEmpty():
         return copies.union(compared)
     return copies.union(compared).union(_repeated_strings(wanted))
 
