@@ -5,6 +5,8 @@ from the start; then every set that shares a band with others is compared
 with the hub of that bucket, the member that shares most with its
 neighbours, and later with the hubs of finer buckets in which unrelated
 sets no longer meet. So a bucket of m sets costs m comparisons, not m * m.
+What these leave in different groups of one bucket is then screened pair by
+pair on short digests; crowded buckets are first split by further bands.
 Links are confirmed on the full shingle sets and grouped by union-find.
 """
 
@@ -23,6 +25,8 @@ from tryline.sources.sinks import materialize
 SLOTS, BANDS = 128, 32
 #: A finer bucket joins a band with the one so many places on.
 FINER = (1, 3, 5, 7, 11, 13, 21, 30)
+#: A bucket is split by further bands while more sets than this lie outside its largest group, up to DEPTH bands.
+STRAYS, DEPTH = 256, 3
 
 
 def signatures(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
@@ -58,6 +62,11 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return mixed(total)
 
 
+def digests(signature: np.ndarray) -> np.ndarray:
+    """The lowest bit of every slot, as two numbers a row; bits of two sets agree with chance (1 + overlap) / 2."""
+    return np.packbits((signature & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+
+
 def set_keys(row: np.ndarray, hashes: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Size of each row's set, and a number that equal sets share."""
     sizes = np.bincount(row, minlength=rows)
@@ -67,17 +76,19 @@ def set_keys(row: np.ndarray, hashes: np.ndarray, rows: int) -> tuple[np.ndarray
 
 
 def sketch(docs: DataFrame, k: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (equal for equal sets) and bands of every document; NULL bands for empty sets."""
+    """doc_id, n_shingles, set_key (equal for equal sets), bands and digest of every document; NULL bands for empty sets."""
     def scan(texts: Texts) -> list[pa.Array]:
         row, hashes = shingle_sets(Words(texts), k)
         sizes, keys = set_keys(row, hashes, len(texts))
-        bands = band_keys(signatures(row, hashes, len(texts))).view(np.int64)
+        signature = signatures(row, hashes, len(texts))
+        bands, digest = band_keys(signature).view(np.int64), digests(signature)
         offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS)
         bands = pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1)), mask=pa.array(sizes == 0))
-        return [pa.array(sizes, pa.int64()), pa.array(keys), bands]
+        return [pa.array(sizes, pa.int64()), pa.array(keys), bands, pa.array(digest[:, 0]), pa.array(digest[:, 1])]
 
     return map_texts(docs, scan, [T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.LongType()),
-                                  T.StructField("bands", T.ArrayType(T.LongType()))], keep=["doc_id"])
+                                  T.StructField("bands", T.ArrayType(T.LongType())),
+                                  T.StructField("digest1", T.LongType()), T.StructField("digest2", T.LongType())], keep=["doc_id"])
 
 
 def full_sets(docs: DataFrame, k: int) -> DataFrame:
@@ -168,6 +179,28 @@ def stars_of(buckets: DataFrame, rank: Column) -> DataFrame:
             .select(F.least("set_key", "hub.set_key").alias("a"), F.greatest("set_key", "hub.set_key").alias("b")).distinct())
 
 
+def contested(buckets: DataFrame) -> DataFrame:
+    """The buckets whose members have several roots, with main, the root of most members, and strays, how many have another."""
+    by_root = buckets.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    return (by_root.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("members"))
+            .where("members > most.n").select("bucket", F.col("most.root").alias("main"), (F.col("members") - F.col("most.n")).alias("strays")))
+
+
+def across(buckets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) for all members of a contested bucket with different roots, unless their digests rule out the overlap.
+
+    The digests of sets that overlap by 0.8 differ in more bits than allowed once in a million cases.
+    """
+    same = (1 + percent / 100) / 2
+    allowed = SLOTS * (1 - same) + 5.5 * (SLOTS * same * (1 - same)) ** 0.5
+    x = buckets.where("root != main").select("bucket", *[F.col(c).alias(f"{c}_x") for c in ("set_key", "root", "digest1", "digest2")])
+    return (
+        x.join(buckets, "bucket").where("root != root_x AND (root = main OR set_key < set_key_x)")
+        .where(F.expr("bit_count(digest1 ^ digest1_x) + bit_count(digest2 ^ digest2_x)") <= allowed)
+        .select(F.least("set_key", "set_key_x").alias("a"), F.greatest("set_key", "set_key_x").alias("b")).distinct()
+    )
+
+
 def near_copies(docs: DataFrame, k: int = 4, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
 
@@ -181,7 +214,8 @@ def near_copies(docs: DataFrame, k: int = 4, percent: int = 80) -> DataFrame:
     docs = docs.select("doc_id", "text")
     sketched = materialize(sketch(docs, k))
     sets = materialize(sketched.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
+        F.first("digest1").alias("digest1"), F.first("digest2").alias("digest2")))
     banded = sets.select("set_key", F.posexplode("bands").alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     buckets = materialize(banded.join(shared, "bucket"))
@@ -197,6 +231,22 @@ def near_copies(docs: DataFrame, k: int = 4, percent: int = 80) -> DataFrame:
     pairs = stars_of(finer, F.xxhash64("bucket", "set_key"))
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(confirmed(pairs, sets, full, percent)))
 
+    left = buckets.where("members > 2").select("set_key", "band", "bucket")
+    for depth in range(1, DEPTH + 1):
+        rooted = sets.join(roots, F.col("set_key") == F.col("node"), "left").select(
+            "set_key", "digest1", "digest2", F.coalesce("root", "set_key").alias("root"))
+        left = left.join(rooted, "set_key")
+        left = materialize(left.join(contested(left), "bucket"))
+        crowded = left.where(F.col("strays") > STRAYS) if depth < DEPTH else left.limit(0)
+        pairs = across(left.where(F.col("strays") <= STRAYS) if depth < DEPTH else left, percent)
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(confirmed(pairs, sets, full, percent)))
+        if crowded.isEmpty():
+            break
+        further = F.explode(F.sequence(F.col("band") + 1, F.lit(BANDS - 1)))
+        left = (crowded.where(F.col("band") < BANDS - 1).join(sets.select("set_key", "bands"), "set_key")
+                .select("set_key", "bucket", "bands", further.alias("band"))
+                .select("set_key", "band", F.xxhash64("bucket", F.get("bands", "band")).alias("bucket")))
+
     rooted = sets.select("set_key", "doc_id").join(roots, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
