@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tryline.llm import decontaminate, ledger, mixing, nearcopies, secrets
-from tryline.sources.sinks import fresh_folder
+from tryline.sources.sinks import fresh_folder, materialize
 
 
 def _carried(docs: DataFrame) -> DataFrame:
@@ -37,9 +37,17 @@ def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies, the one with the least doc_id. Rows without a doc_id stay."""
-    surplus = nearcopies.near_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies, the one with the least doc_id; rows without a doc_id come last.
+
+    Rows are told apart by doc_id and text. Of rows that agree in both, one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    found = nearcopies.near_copies(docs.select(key.alias("doc_id"), "text"))
+    fate = materialize(found.groupBy(F.col("doc_id").alias("key")).agg(
+        F.first("kept").alias("kept"), (F.count(F.when(F.col("n_shingles") > 0, 1)) > 1).alias("repeated")).where("repeated OR NOT kept"))
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    once = keyed.join(fate.where("kept"), "key", "left_semi").dropDuplicates(["key"])
+    return keyed.join(fate, "key", "left_anti").union(once).select("document.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
