@@ -39,10 +39,10 @@ def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of each group of near copies, the one with the least doc_id; rows without a doc_id come last.
 
-    Rows are told apart by doc_id and text. Of rows that agree in both, one stays.
+    Texts are compared by their five-word shingles. Rows are told apart by doc_id and text. Of rows that agree in both, one stays.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    found = nearcopies.near_copies(docs.select(key.alias("doc_id"), "text"))
+    found = nearcopies.near_copies(docs.select(key.alias("doc_id"), "text"), k=5)
     fate = materialize(found.groupBy(F.col("doc_id").alias("key")).agg(
         F.first("kept").alias("kept"), (F.count(F.when(F.col("n_shingles") > 0, 1)) > 1).alias("repeated")).where("repeated OR NOT kept"))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
