@@ -107,18 +107,20 @@ class ByteNetwork:
 def train(labelled: DataFrame, per_language: int = 500, piece: int = 2000, steps: int = 800) -> ByteNetwork | None:
     """A network trained on (text, lang) rows; None if there are none.
 
-    It sees about ``per_language`` texts of each language (fewer if there are
-    fewer), chosen by hash, and of each a piece of ``piece`` characters from
-    anywhere in the text. Rows with a NULL text or language are not used.
+    It sees about ``per_language`` different texts of each language (all if
+    there are fewer), chosen by hash, and of each a piece of ``piece``
+    characters from anywhere in the text. Copies of a text count once. Rows
+    with a NULL text or language are not used.
     """
-    usable = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    usable = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).select("text", "lang", F.xxhash64("text").alias("hash"))
+    counts = {r["lang"]: r["count"] for r in usable.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     chance = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-    mark = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
+    mark = F.shiftrightunsigned("hash", 11) / F.lit(float(1 << 53))
     start = F.pmod(F.xxhash64(F.lit(1), "text"), F.greatest(F.length("text") - piece, F.lit(1))).cast("int") + 1
-    rows = usable.where(mark < chance[F.col("lang")]).select("lang", F.substr("text", start, F.lit(piece)).alias("piece")).collect()
+    chosen = usable.where(mark < chance[F.col("lang")]).select("lang", "hash", F.substr("text", start, F.lit(piece)).alias("piece"))
+    rows = chosen.dropDuplicates(["lang", "hash"]).collect()
     rows = sorted((r["lang"], r["piece"].encode()) for r in rows)
     languages = sorted({lang for lang, _ in rows})
     model = ByteNetwork(languages)
