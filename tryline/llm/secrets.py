@@ -4,7 +4,8 @@ Assignments to names like ``token``, access key ids and long hexadecimal runs
 are found by their form. Other values behind words like ``password`` count
 only if they would be hard to guess: the cheapest way to write them as
 common words, dates, repeats, keyboard walks and single characters, found by
-dynamic programming, must still cost an attacker many guesses.
+dynamic programming, must still cost an attacker many guesses. The common
+words are those of the texts themselves, outside of such places.
 """
 
 from __future__ import annotations
@@ -15,17 +16,20 @@ import re
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tryline.llm.arrays import Texts, byte_class, map_texts
+from tryline.sources.sinks import materialize
 
 KINDS = ("assign", "access", "hex", "password")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 HEX_BYTES = byte_class((0x30, 0x39), (0x61, 0x66))
-CONTEXT = re.compile(r"""(?<![a-z])(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|private[ _-]?key|client[ _-]?secret|bearer)["']?"""
-                     r"""\x20{0,3}(?:[:=]|=>|\bis\b)?\x20{0,3}["'`]?([^\s"'`<>]{6,})""", re.I | re.A)
+CUE = r"(?<![a-z])(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|private[ _-]?key|client[ _-]?secret|bearer)"
+VALUE = r"""["']?\x20{0,3}(?:[:=]|=>|\bis\b)?\x20{0,3}["'`]?([^\s"'`<>]{6,})"""
+CONTEXT = re.compile(CUE + VALUE, re.I | re.A)
 #: Texts without any of these have no credential context.
 CUES = ("pass", "pwd", "credential", "key", "secret", "token", "bearer")
 
@@ -41,14 +45,36 @@ WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqr
 STEPS = {pair for row in WALKS for pair in [*zip(row, row[1:]), *zip(row[1:], row)]}
 UNLEET = str.maketrans("013457@$", "oleastas")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
-DATE_COST, LONGEST_WORD = math.log10(365 * 120), max(map(len, COMMON))
+DATE_COST = math.log10(365 * 120)
+#: At most so many of the most frequent words of the texts count as common, up to this length; words of like frequency all or none.
+LISTED_WORDS, LONGEST_WORD = 100_000, 30
+
+
+def word_costs(docs: DataFrame) -> dict[str, float]:
+    """log10 of the guesses for each common word: those of leaked passwords, and the most frequent of the texts.
+
+    Values that stand where a secret is expected are not counted, or each
+    password would make itself a common word.
+    """
+    open_text = F.regexp_replace("text", F.lit(rf"(?i)(?:{CUE}(?!\p{{L}}){VALUE}|{ASSIGN.pattern})"), F.lit(" "))
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(open_text), F.lit(r"(\p{L}+)"))).alias("word"))
+    counted = materialize(words.where(F.length("word").between(3, LONGEST_WORD)).groupBy("word").count())
+    level = F.floor(8 * F.log2("count"))
+    total, least = 0, 0
+    for r in sorted(counted.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect(), reverse=True):
+        total += r["n"]
+        if total > LISTED_WORDS:
+            least = r["level"] + 1
+            break
+    listed = sorted(counted.where(level >= least).collect(), key=lambda r: (-r["count"], r["word"]))
+    return {r["word"]: math.log10(2 * i) for i, r in enumerate(listed, 2)} | RANKS
 
 
 def _brute(c: str) -> float:
     return 1.0 if c.isdigit() else math.log10(26) if c.islower() else math.log10(52) if c.isalpha() else math.log10(95)
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, costs: dict[str, float] = RANKS) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` needs; linear in its length."""
     low = value.lower()
     plain = low.translate(UNLEET) if len(low) == len(value) else value
@@ -70,7 +96,7 @@ def guess_cost(value: str) -> float:
             options.append(best[walk] + math.log10(40 * (i - walk + 1)))
         options += [best[at] + DATE_COST for at in dates.get(i + 1, ())]
         for at in range(max(0, i + 1 - LONGEST_WORD), i - 1):
-            rank = RANKS.get(plain[at:i + 1]) or RANKS.get(low[at:i + 1])
+            rank = costs.get(plain[at:i + 1]) or costs.get(low[at:i + 1])
             if rank:
                 options.append(best[at] + rank + (0.3 if value[at:i + 1] != low[at:i + 1] else 0))
         best[i + 1] = min(options)
@@ -86,26 +112,28 @@ def long_hex(texts: Texts, least: int = 16) -> np.ndarray:
     return (np.searchsorted(ends[long], texts.bounds[:-1], "right") < np.searchsorted(starts[long], texts.bounds[1:], "left"))
 
 
-def spans(text: str, hard: float = 9.0, has_hex: bool = True) -> list[tuple[int, int, int, float]]:
+def spans(text: str, hard: float = 9.0, has_hex: bool = True, costs: dict[str, float] = RANKS) -> list[tuple[int, int, int, float]]:
     """(start, kind number, end, guess cost) of every secret, in order; offsets in code points.
 
     Formats are judged as found, leftmost first, without trying again inside a
     match that fails. A value in a credential context is added where no
-    format covers it, if it costs at least 10**hard guesses. ``has_hex`` can be
+    format covers it, if it costs at least 10**hard guesses; letters that go on
+    from the cue, as in "passionate", are judged with it. ``has_hex`` can be
     False if the text is known to have no long hexadecimal run.
     """
-    found = [(m.start(), 2, m.end(), guess_cost(m[0])) for m in HEX.finditer(text)] if has_hex else []
+    found = [(m.start(), 2, m.end(), guess_cost(m[0], costs)) for m in HEX.finditer(text)] if has_hex else []
     if "AKIA" in text:
-        found += [(m.start(), 1, m.end(), guess_cost(m[0])) for m in ACCESS.finditer(text)]
+        found += [(m.start(), 1, m.end(), guess_cost(m[0], costs)) for m in ACCESS.finditer(text)]
     low = text.lower()
     if any(cue in low for cue in CUES):
-        found += [(m.start(), 0, m.end(), guess_cost(m[2])) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
+        found += [(m.start(), 0, m.end(), guess_cost(m[2], costs)) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
         taken = [(a, b) for a, _, b, _ in found]
         for m in CONTEXT.finditer(text):
             value = m[1].rstrip(".,;:!?)]}")
             start, end = m.start(1), m.start(1) + len(value)
-            if any(not c.isalpha() for c in value) and not any(a < end and start < b for a, b in taken):
-                cost = guess_cost(value)
+            if not any(a < end and start < b for a, b in taken):
+                glued = value.isalpha() and text[start - 1].isalpha()
+                cost = guess_cost(text[m.start():end] if glued else value, costs)
                 if cost >= hard:
                     found.append((start, 3, end, cost))
     return sorted(found)
@@ -122,11 +150,12 @@ def find_secrets(docs: DataFrame, hard: float = 9.0, redact: bool = False) -> Da
     result; a column of ``docs`` named secrets is replaced.
     """
     fields = [T.StructField("secrets", T.ArrayType(SPAN))] + [T.StructField("text", T.StringType())] * redact
+    costs = word_costs(docs)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("guesses_log10", pa.float64())]))
 
     def scan(texts: Texts) -> list[pa.Array]:
         whole = texts.rows.column("text").to_pylist()
-        found = [spans(t, hard, h) if t else [] for t, h in zip(whole, long_hex(texts).tolist())]
+        found = [spans(t, hard, h, costs) if t else [] for t, h in zip(whole, long_hex(texts).tolist())]
         made = [pa.array([[(KINDS[k], a, b, cost) for a, k, b, cost in own] for own in found], kind)]
         return made + [pa.array([_redacted(t, own) if own else t for t, own in zip(whole, found)], pa.string())] * redact
 
