@@ -1,7 +1,7 @@
 """The package's operators over a folder of tables: functions of (spark, root).
 
-``root`` holds documents.parquet and, for leakage, benchmark.parquet. Each
-job runs over the whole table and returns one row per document.
+``root`` holds documents.parquet and, where a job needs them, benchmark.parquet,
+labels.parquet and embeddings.parquet. Each job runs over the whole table.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tryline.llm import decontaminate, language, ledger, mixing, nearcopies, passages, personal, resampling, secrets, wordmodel
+from tryline.llm import decontaminate, language, ledger, mixing, nearcopies, passages, personal, phrases, resampling, secrets, toxicity, whitening, wordmodel
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -102,3 +102,21 @@ def quality_sample(spark: SparkSession, root: str) -> DataFrame:
     """A sample of the documents that reads like those labelled good and civil; needs labels.parquet."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     return resampling.resample(documents(spark, root), labels.where("quality = 1 AND toxic = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 32 components of most variance, scaled to variance 1."""
+    return whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def phrase_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best."""
+    return phrases.collocations(documents(spark, root))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, by a detector that learned from three quarters of the labels."""
+    docs, teaches = documents(spark, root), id_bucket(4) != 2
+    detector = toxicity.train(docs.where(teaches), spark.read.parquet(f"{root}/labels.parquet").where(teaches))
+    return toxicity.toxicity(docs.select("doc_id", "text"), detector).select(
+        "doc_id", F.coalesce(id_bucket(4) == 2, F.lit(False)).alias("held_out"), "score", "predicted")
