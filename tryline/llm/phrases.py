@@ -9,12 +9,13 @@ positions of the texts are matched at once, and their accepting states give the
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,12 +29,14 @@ WORD = ~(BREAKS | byte_class((0x20, 0x20), (0x09, 0x09)))
 RANGE_BITS, OFFSET_BITS, FLAG_BITS = 14, 20, 27
 #: Bucket numbers that a task gathers before it passes them on, and phrases that share one trie.
 GATHERED, BLOCK = 1 << 22, 1 << 20
+#: Phrases whose counts travel together.
+SHARD = 1 << 12
 
 
 def phrase_words(texts: Texts) -> tuple[Words, np.ndarray]:
     """Words, with hashes that also depend on the column lang, and the piece of text that each word lies in."""
     words = Words(texts, WORD)
-    names = texts.rows.column("lang").fill_null("und").dictionary_encode()
+    names = texts.rows.column("lang").dictionary_encode()
     salts = np.array([int.from_bytes(hashlib.blake2b(n.encode(), digest_size=8).digest()) for n in names.dictionary.to_pylist()], np.uint64)
     words.hashes = mixed(words.hashes ^ salts[names.indices.to_numpy(zero_copy_only=False)][words.row])
     breaks = np.zeros(len(texts.data) + 1, np.int64)
@@ -129,20 +132,25 @@ def flag_frequent(docs: DataFrame, flags: Flags, known: int, longest: int, least
 
 
 def frequent_phrases(docs: DataFrame, flags: Flags) -> DataFrame:
-    """lang, phrase, key and word_keys of every phrase that is flagged with all its parts, single words included."""
+    """lang, phrase, key and word_keys of every phrase of 2 to 4 words that is flagged with all its parts, and of those parts.
+
+    Tasks spell out only phrases that no longer one covers; the parts follow from these.
+    """
     def spell(batches):
         seen: set[int] = set()
         for batch in batches:
             for texts in split_batch(batch, "text"):
                 words, piece = phrase_words(texts)
-                text, langs = texts.data.tobytes(), texts.rows.column("lang").fill_null("und").to_pylist()
-                found = []
-                for k, at, keys in candidates(words, piece, flags, LONGEST, LONGEST):
-                    keys, first = np.unique(keys, return_index=True)
-                    new = [i for i, key in zip(at[first].tolist(), keys.tolist()) if key not in seen]
-                    seen.update(keys.tolist())
-                    found += [(langs[words.row[i]], b" ".join(text[words.starts[i]:words.ends[i + k - 1]].lower().split()).decode()) for i in new]
-                yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], names=["lang", "text"])
+                text, langs = texts.data.tobytes(), texts.rows.column("lang").to_pylist()
+                sizes, keys = np.zeros(len(words.hashes) + 1, np.int64), np.zeros(len(words.hashes) + 1, np.uint64)
+                for k, at, own in candidates(words, piece, flags, LONGEST, LONGEST):
+                    sizes[at], keys[at] = k, own
+                at = np.flatnonzero((sizes > 1) & (sizes >= np.roll(sizes, 1)))
+                _, first = np.unique(keys[at], return_index=True)
+                at = [i for i, key in zip(at[first].tolist(), keys[at[first]].tolist()) if key not in seen]
+                seen.update(keys[at].tolist())
+                found = [b" ".join(text[words.starts[i]:words.ends[i + sizes[i] - 1]].lower().split()).decode() for i in at]
+                yield pa.RecordBatch.from_arrays([pa.array([langs[r] for r in words.row[at]], pa.string()), pa.array(found, pa.string())], names=["lang", "text"])
 
     def identify(texts: Texts) -> list[pa.Array]:
         words, piece = phrase_words(texts)
@@ -154,25 +162,31 @@ def frequent_phrases(docs: DataFrame, flags: Flags) -> DataFrame:
             keys[words.row[at[whole]]] = own[whole]
         return [pa.array(keys.view(np.int64)), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(words.hashes.view(np.int64)))]
 
-    spelt = docs.mapInArrow(spell, "lang string, text string").distinct()
+    spelt = docs.mapInArrow(spell, "lang string, text string").distinct().withColumn("words", F.split("text", " "))
+    parts = F.flatten(F.transform(F.sequence(F.lit(1), F.size("words")), lambda k: sub_phrases(F.col("words"), k)))
+    spelt = spelt.select("lang", F.explode(parts).alias("text")).distinct()
     fields = [T.StructField("key", T.LongType()), T.StructField("word_keys", T.ArrayType(T.LongType()))]
     return map_texts(spelt, identify, fields).withColumnRenamed("text", "phrase")
 
 
+def sub_phrases(words: Column, k: Column) -> Column:
+    """All runs of k words of an array."""
+    return F.transform(F.sequence(F.lit(1), F.size(words) - k + 1), lambda i: F.array_join(F.slice(words, i, k), " "))
+
+
 class Trie:
     """A double-array trie of phrases: state s goes to base[s] + digit if check there is s.
 
     Words are numbered, and a number is read in digits of 256, so a state has few successors.
     """
 
-    def __init__(self, phrases: list[np.ndarray]):
-        sizes = np.array([len(p) for p in phrases])
-        flat = np.concatenate(phrases).view(np.uint64)
-        self.words, numbers = np.unique(flat, return_inverse=True)
+    def __init__(self, sizes: np.ndarray, words: np.ndarray):
+        """``words`` holds the hashes of all phrases' words, one phrase after the other; ``sizes`` says how many each has."""
+        self.words, numbers = np.unique(words, return_inverse=True)
         self.shifts = [8 * i for i in reversed(range(-(-(len(self.words) - 1).bit_length() // 8) or 1))]
-        table = np.zeros((len(phrases), LONGEST), np.int64)
+        table = np.zeros((len(sizes), LONGEST), np.int64)
         table[np.arange(LONGEST) < sizes[:, None]] = numbers
-        node, parents, digits, made = np.zeros(len(phrases), np.int64), [], [], 1
+        node, parents, digits, made = np.zeros(len(sizes), np.int64), [], [], 1
         for word in range(LONGEST):
             own = np.flatnonzero(sizes > word)
             for shift in self.shifts if len(own) else ():
@@ -231,25 +245,44 @@ class Trie:
 
 
 def count_phrases(docs: DataFrame, trie: Trie, keys: np.ndarray) -> DataFrame:
-    """key and f, the exact number of occurrences, of every phrase of the trie; and lang and f for all words of a language."""
-    order = np.argsort(trie.ends)
-    ends, keys = trie.ends[order], keys[order]
+    """key and f, the exact number of occurrences, of every phrase of the trie.
 
+    Each task counts accepting states in one array and passes it on in shards, which are then added up.
+    """
     def count(batches):
-        total, langs = np.zeros(len(trie.base), np.int64), {}
+        total = np.zeros(len(trie.base), np.int64)
         for batch in batches:
             for texts in split_batch(batch, "text"):
-                words, piece = phrase_words(texts)
-                for states in trie.states(words, piece):
+                for states in trie.states(*phrase_words(texts)):
                     np.add.at(total, states, 1)
-                for lang, n in zip(texts.rows.column("lang").fill_null("und").to_pylist(), words.counts.tolist()):
-                    langs[lang] = langs.get(lang, 0) + n
-        seen = np.flatnonzero(total[ends])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([*langs, *[None] * len(seen)], pa.string()), pa.array([*[None] * len(langs), *keys[seen].tolist()], pa.int64()),
-             pa.array([*langs.values(), *total[ends[seen]].tolist()], pa.int64())], names=["lang", "key", "f"])
+        total = total[trie.ends]
+        starts = range(0, len(total), SHARD)
+        yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int32()), pa.array([total[i:i + SHARD].tobytes() for i in starts], pa.binary())], names=["start", "counts"])
+
+    def add(batches):
+        def summed():
+            return pa.RecordBatch.from_arrays([pa.array(keys[own:own + SHARD]), pa.array(total)], names=["key", "f"])
+
+        own, total = None, 0
+        for batch in batches:
+            for start, counts in zip(batch.column("start").to_pylist(), batch.column("counts")):
+                if start != own and own is not None:
+                    yield summed()
+                    total = 0
+                own, total = start, total + np.frombuffer(counts.as_buffer(), np.int64)
+        if own is not None:
+            yield summed()
+
+    shards = docs.mapInArrow(count, "start int, counts binary").repartition("start").sortWithinPartitions("start")
+    return shards.mapInArrow(add, "key long, f long")
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """lang and n, how many words all its texts have."""
+    def count(texts: Texts) -> list[pa.Array]:
+        return [pa.array(Words(texts, WORD).counts)]
 
-    return docs.mapInArrow(count, "lang string, key long, f long").groupBy("lang", "key").agg(F.sum("f").alias("f"))
+    return map_texts(docs, count, [T.StructField("n", T.LongType())], keep=["lang"]).groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def best_phrases(phrases: DataFrame, totals: DataFrame, top: int) -> DataFrame:
@@ -264,8 +297,7 @@ def best_phrases(phrases: DataFrame, totals: DataFrame, top: int) -> DataFrame:
     score = F.expr("(CAST(a AS DECIMAL(38, 0)) * 2000000) DIV (CAST(l AS DECIMAL(20, 0)) + r)")
     scored = cuts.groupBy("lang", "phrase").agg(F.first("a").alias("a"), F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("least"))
 
-    inner = F.flatten(F.transform(F.sequence(F.lit(2), F.col("size") - 1), lambda k: F.transform(
-        F.sequence(F.lit(1), F.col("size") - k + 1), lambda i: F.array_join(F.slice("words", i, k), " "))))
+    inner = F.flatten(F.transform(F.sequence(F.lit(2), F.col("size") - 1), lambda k: sub_phrases(F.col("words"), k)))
     covered = wider.where("size > 2").select("lang", F.explode(inner).alias("phrase"), "f").groupBy("lang", "phrase").agg(F.max("f").alias("longer"))
     order = [F.desc("score"), F.desc("a"), "phrase"]
     left = (scored.join(covered, ["lang", "phrase"], "left")
@@ -296,14 +328,12 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame
     blocks = -(-found.count() // BLOCK)
     counted = []
     for block in range(blocks):
-        own = found.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == block).select("key", "word_keys").toArrow()
-        trie = Trie([x.values.to_numpy() for x in own.column("word_keys")])
-        counted.append(materialize(count_phrases(docs, trie, own.column("key").to_numpy())))
+        own = found.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == block).select("key", F.size("word_keys").alias("size"), "word_keys").toArrow()
+        words = np.concatenate([c.flatten().to_numpy() for c in own.column("word_keys").chunks]).view(np.uint64)
+        trie, keys = Trie(own.column("size").to_numpy(), words), own.column("key").to_numpy()
+        counted.append(materialize(count_phrases(docs, trie, keys)))
     if not counted:
         return docs.sparkSession.createDataFrame([], "lang string, rank long, phrase string, a long, l long, r long, n long, score long")
-    totals = counted[0].where("key IS NULL").select("lang", F.col("f").alias("n"))
-    counts = counted[0]
-    for more in counted[1:]:
-        counts = counts.union(more)
-    phrases = materialize(found.join(counts.where("key IS NOT NULL").select("key", "f"), "key").where(F.col("f") >= least).select("lang", "phrase", "f"))
-    return best_phrases(phrases, totals, top)
+    counts = functools.reduce(DataFrame.union, counted)
+    phrases = materialize(found.join(counts, "key").where(F.col("f") >= least).select("lang", "phrase", "f"))
+    return best_phrases(phrases, count_words(docs), top)
