@@ -17,7 +17,7 @@ import datetime as _dt
 import math
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tryline.operators.refine import SILVER_GAME_STATS_SQL, SILVER_GAMES_SQL
@@ -30,6 +30,9 @@ VIEW_GAME_COLUMNS = [
 
 DEFAULT_SINCE = _dt.date(2021, 1, 1)
 
+#: Up to so many equal rows are drawn one by one in a resample; more, by the normal approximation.
+RARE = 30
+
 
 def _lit_date(d) -> F.Column:
     if isinstance(d, str):
@@ -421,6 +424,62 @@ def fit_band(view: DataFrame, team: str | None = None, level: float = 0.95,
     )
 
 
+def poisson_weight(n: Column, *draw: Column) -> Column:
+    """How often a resample takes any of n equal rows: a Poisson number of mean n that depends on ``draw`` alone."""
+    even = lambda *more: (F.shiftrightunsigned(F.xxhash64(*draw, *more), 11) + 0.5) / float(1 << 53)
+    steps = [sum(math.exp(-1) / math.factorial(j) for j in range(k + 1)) for k in range(12)]
+    one = lambda i: (lambda u: sum((u > c).cast("int") for c in steps))(even(i))
+    few = F.aggregate(F.sequence(F.lit(1), F.least(n, F.lit(RARE)).cast("int")), F.lit(0), lambda total, i: total + one(i))
+    normal = F.sqrt(-2 * F.log(even(F.lit("r")))) * F.cos(2 * math.pi * even(F.lit("t")))
+    many = F.greatest(F.round(n + F.sqrt(n) * normal + (normal * normal - 1) / 6), F.lit(0.0))
+    return F.when(n <= RARE, few).otherwise(many).cast("double")
+
+
+def bootstrap_band(view: DataFrame, team: str | None = None, level: float = 0.95, resamples: int = 1000,
+                   x: str = "total_kicks", y: str = "territory_percent") -> DataFrame:
+    """Confidence band around the least-squares line at each observed x, from lines through resampled pairs.
+
+    The same columns as ``fit_band``, without its assumption of normal
+    errors. Pairs are counted per (x, y) first, so the resampling works on a team's
+    different pairs and not on its matches, and the view is read once. Weights are hashed from
+    team, pair and resample: a rerun gives the same band. lower and upper are
+    NULL where fit_band's are.
+    """
+    rows = view.where(F.col("team").isNotNull() & F.col(x).isNotNull() & F.col(y).isNotNull())
+    if team is not None:
+        rows = rows.where(F.col("team") == team)
+    pairs = rows.groupBy("team", F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    teams = pairs.groupBy("team").agg(F.sort_array(F.collect_list(F.struct("x", "y", "n"))).alias("pairs"), F.sum("n").alias("total"))
+
+    def line(weight) -> Column:
+        """intercept and slope through the weighted pairs; NULL if all x are equal."""
+        zero = F.struct(*[F.lit(0.0).alias(c) for c in ("w", "x", "y", "xx", "xy")])
+
+        def add(t, p):
+            w = weight(p)
+            return F.struct((t["w"] + w).alias("w"), (t["x"] + w * p["x"]).alias("x"), (t["y"] + w * p["y"]).alias("y"),
+                            (t["xx"] + w * p["x"] * p["x"]).alias("xx"), (t["xy"] + w * p["x"] * p["y"]).alias("xy"))
+
+        def solve(t):
+            slope = F.try_divide(t["w"] * t["xy"] - t["x"] * t["y"], t["w"] * t["xx"] - t["x"] * t["x"])
+            return F.struct((F.try_divide(t["y"] - slope * t["x"], t["w"])).alias("intercept"), slope.alias("slope"))
+
+        return F.aggregate("pairs", zero, add, solve)
+
+    fitted = teams.select("team", "pairs", "total", line(lambda p: p["n"].cast("double")).alias("fit"), F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("sample"))
+    drawn = fitted.select("team", "pairs", "total", "fit", line(lambda p: poisson_weight(p["n"], F.col("team"), p["x"], p["y"], F.col("sample"))).alias("drawn"))
+    at_x = F.array_distinct(F.transform("pairs", lambda p: p["x"]))
+    values = drawn.select("team", "total", "fit", "drawn", "pairs", F.explode(at_x).alias("x"))
+    at = lambda line: F.col(f"{line}.intercept") + F.col(f"{line}.slope") * F.col("x")
+    n_at_x = F.aggregate(F.filter("pairs", lambda p: p["x"] == F.col("x")), F.lit(0).cast("long"), lambda t, p: t + p["n"])
+    tail = (1 - level) / 2
+    bands = values.select("team", "total", "x", n_at_x.alias("n_at_x"), at("fit").alias("fit"), at("drawn").alias("value")).groupBy("team", "x").agg(
+        F.first("n_at_x").alias("n_at_x"), F.first("fit").alias("fit"), F.first("total").alias("total"),
+        F.percentile("value", F.array(F.lit(tail), F.lit(1 - tail))).alias("band"))
+    bound = lambda i: F.when((F.col("total") > 2) & F.col("fit").isNotNull(), F.get("band", F.lit(i)))
+    return bands.select("team", F.col("x").alias(x), "n_at_x", "fit", bound(0).alias("lower"), bound(1).alias("upper"))
+
+
 def pearson_cells(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """Pearson cells of ``cols`` per group of ``keys``, all ordered pairs.
 

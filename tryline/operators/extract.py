@@ -119,6 +119,17 @@ def extract_link_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
     return _map_pages(pages, keep, html.read_match_links, record)
 
 
+def extract_listings(pages: DataFrame, keep: list[str]) -> DataFrame:
+    """(keep…, ordinal, the seven texts, game_url) for every match listed on fixture pages."""
+    record = [("ordinal", T.IntegerType())] + [(c, T.StringType()) for c in (
+        "date", "time", "venue", "home_team", "away_team", "home_score", "away_score", "game_url")]
+
+    def reader(content):
+        return [(*game, link[-1]) for game, link in zip(html.read_games(content), html.read_match_links(content))]
+
+    return _map_pages(pages, keep, reader, record)
+
+
 _LISTING = [("ordinal", T.IntegerType()), ("side", T.StringType()), ("player", T.StringType()),
             ("first", T.BooleanType())]
 

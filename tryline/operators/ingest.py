@@ -157,6 +157,16 @@ def load_status(stat_docs: DataFrame, stat_lines: DataFrame) -> DataFrame:
     )
 
 
+def file_status(files: DataFrame, stat_lines: DataFrame) -> DataFrame:
+    """path, bytes, match_id and file_status of raw match-stat files, given by name and size alone.
+
+    A file is 'bronze_loaded' if bronze holds its match, else 'bronze_missing'. A match filed twice gives two rows.
+    """
+    loaded = stat_lines.select("match_id", F.lit(True).alias("loaded")).distinct()
+    return files.withColumn("match_id", match_id_from_path("path")).join(loaded, "match_id", "left").select(
+        "path", "bytes", "match_id", F.when(F.col("loaded"), "bronze_loaded").otherwise("bronze_missing").alias("file_status"))
+
+
 def pending_ids(status: DataFrame) -> DataFrame:
     """Match ids still to load, from a load status table."""
     return status.where(F.col("file_status") == "bronze_missing").select(F.col("raw_file").alias("match_id"))

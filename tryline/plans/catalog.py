@@ -11,8 +11,10 @@ a small job to resolve a default parameter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tryline.operators import analysis, ingest, players, quality, ratings, refine
+from tryline.functions.columns import fixture_season, fixture_team
+from tryline.operators import analysis, form, identity, ingest, players, quality, ratings, refine
 from tryline.schemas import DEFAULT_TEAM
 from tryline.sources.tables import land_raw_documents as _land, read_named
 
@@ -275,9 +277,13 @@ def linear_fit(spark: SparkSession, root: str, team: str = DEFAULT_TEAM) -> Data
     return analysis.linear_fit(_team_view(spark, root, team), team)
 
 
-def fit_band(spark: SparkSession, root: str, team: str = DEFAULT_TEAM, level: float = 0.95) -> DataFrame:
-    """Confidence band around one team's kicks-territory line at each observed kick count."""
-    return analysis.fit_band(_team_view(spark, root, team), team, level)
+def fit_band(spark: SparkSession, root: str, team: str = DEFAULT_TEAM, level: float = 0.95, resamples: int = 1000) -> DataFrame:
+    """Confidence band around one team's kicks-territory line at each observed kick count.
+
+    It comes from lines through resampled matches; with ``resamples`` 0, from the t distribution.
+    """
+    view = _team_view(spark, root, team)
+    return analysis.bootstrap_band(view, team, level, resamples) if resamples else analysis.fit_band(view, team, level)
 
 
 def kicks_territory_fit_by_team(spark: SparkSession, root: str) -> DataFrame:
@@ -311,6 +317,45 @@ def player_season_totals(spark: SparkSession, root: str) -> DataFrame:
                                         _t(spark, root, "team_aliases"))
 
 
+# --- matches across pages and time ----------------------------------------
+
+
+def refreshed_games(spark: SparkSession, root: str) -> DataFrame:
+    """Silver games after the held fixture pages have replaced their slices of the stored bronze rows."""
+    parsed = ingest.bronze_games(_t(spark, root, "fixture_docs"))
+    owners = _t(spark, root, "fixture_docs").select("path").distinct().where(ingest.tracked_team().isNotNull())
+    slices = owners.select(fixture_season("path").alias("_season"), fixture_team("path").alias("_team")).distinct()
+    listed = _t(spark, root, "listed_games")
+    kept = listed.join(slices, F.col("season").eqNullSafe(F.col("_season")) & (F.col("source_team") == F.col("_team")), "left_anti")
+    return refine.silver_games(kept.select(*parsed.columns).unionByName(parsed))
+
+
+def team_form(spark: SparkSession, root: str) -> DataFrame:
+    """How each team did in its last five matches before every match it played."""
+    return form.team_form(refreshed_games(spark, root))
+
+
+def _listings(spark: SparkSession, root: str) -> DataFrame:
+    listed = _t(spark, root, "listed_games").select("date", "home_team", "away_team")
+    return listed.unionByName(identity.latest_listings(_t(spark, root, "latest_docs")))
+
+
+def team_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The team meant by each name on the pages, misspelt ones included."""
+    names = _listings(spark, root).select(F.explode(F.array("home_team", "away_team")).alias("name"))
+    return identity.team_name_matches(names, identity.known_teams(_t(spark, root, "listed_games"), _t(spark, root, "team_aliases")))
+
+
+def match_identities(spark: SparkSession, root: str) -> DataFrame:
+    """One id for each real match, however its listings spell, date or order it."""
+    return identity.match_identities(_listings(spark, root), team_name_matches(spark, root))
+
+
+def listing_history(spark: SparkSession, root: str) -> DataFrame:
+    """What every listed match showed, and from when to when."""
+    return identity.listing_history(_t(spark, root, "fixture_docs").unionByName(_t(spark, root, "latest_docs")))
+
+
 # --- flows ------------------------------------------------------------------
 
 
@@ -352,6 +397,18 @@ def stats_to_silver(spark: SparkSession, root: str, lakehouse: str | None = None
 # --- streams ----------------------------------------------------------------
 
 
+def overdue_stat_pages(spark: SparkSession, root: str, days: int = 7, lakehouse: str | None = None) -> DataFrame:
+    """Runs the watch for missing stat pages over all landings until caught up; returns the matches overdue then."""
+    from tryline.plans import flows
+    from tryline.sources.sinks import fresh_folder
+    from tryline.streaming import documents, overdue
+
+    watch = overdue.Watch(flows.Lakehouse(lakehouse or fresh_folder(spark, "lakehouse")).stat_watch, days)
+    sheets, pages = (documents.landing_stream(spark, f"{root}/{t}.parquet*") for t in ("team_sheets", "stat_docs"))
+    overdue.start_watch(sheets, pages, watch).awaitTermination()
+    return watch.overdue(spark)
+
+
 def stream_fixture_documents(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
     """Runs the fixture-page stream over the landed pages until caught up.
 

@@ -115,6 +115,30 @@ class Lakehouse:
     def team_sheets(self) -> str:
         return self._p("silver/team_sheet")
 
+    @property
+    def stat_watch(self) -> str:
+        return self._p("_streams/overdue_stat_pages")
+
+    @property
+    def match_ids(self) -> str:
+        return self._p("silver/match_id")
+
+    @property
+    def listing_history(self) -> str:
+        return self._p("silver/listing_history")
+
+    @property
+    def forecast_weights(self) -> str:
+        return self._p("models/forecast_weights")
+
+    @property
+    def forecast_calibration(self) -> str:
+        return self._p("models/forecast_calibration")
+
+    @property
+    def style_weights(self) -> str:
+        return self._p("models/style_weights")
+
     @property
     def raw_store(self) -> str:
         return self._p("raw/documents")
@@ -129,7 +153,8 @@ def read_bronze_games(spark: SparkSession, lake: Lakehouse) -> DataFrame:
 
 
 def read_bronze_stats(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    return read_table(spark, lake.bronze_stats, bronze_stat_table_schema())
+    """Bronze stat rows, without the rows that stand for emptied seasons."""
+    return read_table(spark, lake.bronze_stats, bronze_stat_table_schema()).where("match_id IS NOT NULL")
 
 
 def read_silver_stats(spark: SparkSession, lake: Lakehouse) -> DataFrame:

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tryline.operators import ingest, players
+from tryline.operators import form, ingest, players, styles
 from tryline.plans import catalog, flows
 from tryline.schemas import BRONZE_GAME_SCHEMA, BRONZE_STAT_SCHEMA
-from tryline.sources.sinks import fresh_folder, write_snapshot
+from tryline.sources.sinks import fresh_folder, materialize, write_snapshot
 from tryline.sources.tables import read_named
 
 
@@ -90,3 +90,40 @@ def team_sheets_to_silver(spark: SparkSession, root: str, lakehouse: str | None
     write_snapshot(players.team_sheet_listings(read_named(spark, root, "team_sheets")), lake.sheet_listings)
     write_snapshot(players.silver_team_sheets(spark.read.parquet(lake.sheet_listings)), lake.team_sheets)
     return spark.read.parquet(lake.team_sheets)
+
+
+def match_identities(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """Stores the id of every listed match."""
+    return _stored(catalog.match_identities(spark, root), _lake(spark, lakehouse).match_ids)
+
+
+def listing_history(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """Stores the history of all listings, from all landings held; new landings extend it and may split periods."""
+    return _stored(catalog.listing_history(spark, root), _lake(spark, lakehouse).listing_history)
+
+
+def match_forecasts(spark: SparkSession, root: str, lakehouse: str | None = None, season: int = 2024) -> DataFrame:
+    """Forecasts of a season's matches; also stores the learned weights and how well the forecasts held."""
+    lake = _lake(spark, lakehouse)
+    forecasts, weights = form.match_forecasts(catalog.refreshed_games(spark, root), season)
+    write_snapshot(spark.createDataFrame([(season, *weights)], "season int, a double, b double, c double"), lake.forecast_weights)
+    write_snapshot(form.calibration(forecasts), lake.forecast_calibration)
+    return forecasts
+
+
+def playing_styles(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """Places of all teams on three playing styles; also stores the weights of the stats in each style."""
+    averages = materialize(catalog.team_averages(spark, root))
+    places, weights = styles.playing_styles(averages)
+    write_snapshot(styles.style_weights(spark, weights), _lake(spark, lakehouse).style_weights)
+    return places
+
+
+def unusual_stat_lines(spark: SparkSession, root: str, lakehouse: str | None = None) -> DataFrame:
+    """How unusual every team's stats of every match are, after the held stat pages have been loaded."""
+    return styles.unusual_stat_lines(catalog.stats_to_silver(spark, root, lakehouse))
+
+
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    write_snapshot(table, path)
+    return table.sparkSession.read.parquet(path)

@@ -121,7 +121,7 @@ def land_raw_documents(fixture_docs: DataFrame, stat_docs: DataFrame) -> DataFra
 
 
 def raw_manifest(spark: SparkSession, root: str, glob: str = "*game_stat*") -> DataFrame:
-    """Paths and file names of the raw match-stat files under ``root``.
+    """Path below ``root``, file name and size in bytes of the raw match-stat files.
 
     Only the listing is read: the binary file source skips file contents
     when the content column is not selected. Player-stat and team-sheet
@@ -133,7 +133,8 @@ def raw_manifest(spark: SparkSession, root: str, glob: str = "*game_stat*") -> D
         .option("pathGlobFilter", glob)
         .load(root.rstrip("/"))
     )
-    return df.select("path", F.substring_index("path", "/", -1).alias("file_name"))
+    return df.select(relative_path(F.col("path"), root).alias("path"), F.substring_index("path", "/", -1).alias("file_name"),
+                     F.col("length").alias("bytes"))
 
 
 def loaded_manifest(bronze_stats: DataFrame) -> DataFrame:
