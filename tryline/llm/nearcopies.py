@@ -5,9 +5,10 @@ from the start; then every set that shares a band with others is compared
 with the hub of that bucket, the member that shares most with its
 neighbours, and later with the hubs of finer buckets in which unrelated
 sets no longer meet. So a bucket of m sets costs m comparisons, not m * m.
-What these leave in different groups of one bucket is then screened pair by
-pair on short digests; crowded buckets are first split by further bands.
-Links are confirmed on the full shingle sets and grouped by union-find.
+What these leave in different groups of one bucket is compared in blocks:
+each set is sent there once, and only links that join two groups leave. Crowded
+buckets are first split by further bands. Links are confirmed on the
+full shingle sets and grouped by union-find.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ SLOTS, BANDS = 128, 32
 FINER = (1, 3, 5, 7, 11, 13, 21, 30)
 #: A bucket is split by further bands while more sets than this lie outside its largest group, up to DEPTH bands.
 STRAYS, DEPTH = 256, 3
+#: Sets of each side that a task compares at once.
+BLOCK = 256
 
 
 def signatures(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
@@ -62,9 +65,9 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return mixed(total)
 
 
-def digests(signature: np.ndarray) -> np.ndarray:
-    """The lowest bit of every slot, as two numbers a row; bits of two sets agree with chance (1 + overlap) / 2."""
-    return np.packbits((signature & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+def marks(signature: np.ndarray) -> np.ndarray:
+    """The lowest byte of every slot; that of two sets is equal in a slot with chance of their overlap, or else by accident (1 in 256)."""
+    return (signature & np.uint64(255)).astype(np.uint8)
 
 
 def set_keys(row: np.ndarray, hashes: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,19 +79,19 @@ def set_keys(row: np.ndarray, hashes: np.ndarray, rows: int) -> tuple[np.ndarray
 
 
 def sketch(docs: DataFrame, k: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (equal for equal sets), bands and digest of every document; NULL bands for empty sets."""
+    """doc_id, n_shingles, set_key (equal for equal sets), bands and marks of every document; NULL bands for empty sets."""
     def scan(texts: Texts) -> list[pa.Array]:
         row, hashes = shingle_sets(Words(texts), k)
         sizes, keys = set_keys(row, hashes, len(texts))
         signature = signatures(row, hashes, len(texts))
-        bands, digest = band_keys(signature).view(np.int64), digests(signature)
+        bands, own = band_keys(signature).view(np.int64), marks(signature)
         offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS)
         bands = pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1)), mask=pa.array(sizes == 0))
-        return [pa.array(sizes, pa.int64()), pa.array(keys), bands, pa.array(digest[:, 0]), pa.array(digest[:, 1])]
+        return [pa.array(sizes, pa.int64()), pa.array(keys), bands, pa.array([m.tobytes() for m in own], pa.binary())]
 
     return map_texts(docs, scan, [T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.LongType()),
                                   T.StructField("bands", T.ArrayType(T.LongType())),
-                                  T.StructField("digest1", T.LongType()), T.StructField("digest2", T.LongType())], keep=["doc_id"])
+                                  T.StructField("marks", T.BinaryType())], keep=["doc_id"])
 
 
 def full_sets(docs: DataFrame, k: int) -> DataFrame:
@@ -183,22 +186,92 @@ def contested(buckets: DataFrame) -> DataFrame:
     """The buckets whose members have several roots, with main, the root of most members, and strays, how many have another."""
     by_root = buckets.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     return (by_root.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("members"))
-            .where("members > most.n").select("bucket", F.col("most.root").alias("main"), (F.col("members") - F.col("most.n")).alias("strays")))
-
-
-def across(buckets: DataFrame, percent: int) -> DataFrame:
-    """(a, b) for all members of a contested bucket with different roots, unless their digests rule out the overlap.
-
-    The digests of sets that overlap by 0.8 differ in more bits than allowed once in a million cases.
+            .where("members > most.n").select("bucket", F.col("most.root").alias("main"), "members", (F.col("members") - F.col("most.n")).alias("strays")))
+
+
+def grouped(batches, key: str):
+    """Rows of sorted batches, all of one key at a time, as tables."""
+    held, last = [], None
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for a, b in zip(edges, edges[1:]):
+            if a < b:
+                if held and keys[a] != last:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(a, b - a))
+                last = keys[a]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def across(buckets: DataFrame, sets: DataFrame, full: DataFrame, percent: int, depth: int) -> DataFrame:
+    """Links (a, b) that join all groups within a contested bucket whose members overlap enough.
+
+    ``buckets`` has set_key, root, band, main, members and strays. Strays, the members outside the largest
+    group, meet all members, in blocks of bounded size. A pair that shares several buckets is looked at in
+    the first alone. Marks of sets that overlap by 0.8 differ in more slots than allowed once in ten million
+    cases; what they leave is compared in full, unless earlier links have joined the two. So a block of m sets gives m - 1 links at most.
     """
-    same = (1 + percent / 100) / 2
-    allowed = SLOTS * (1 - same) + 5.5 * (SLOTS * same * (1 - same)) ** 0.5
-    x = buckets.where("root != main").select("bucket", *[F.col(c).alias(f"{c}_x") for c in ("set_key", "root", "digest1", "digest2")])
-    return (
-        x.join(buckets, "bucket").where("root != root_x AND (root = main OR set_key < set_key_x)")
-        .where(F.expr("bit_count(digest1 ^ digest1_x) + bit_count(digest2 ^ digest2_x)") <= allowed)
-        .select(F.least("set_key", "set_key_x").alias("a"), F.greatest("set_key", "set_key_x").alias("b")).distinct()
-    )
+    share = percent / 100
+    agree = SLOTS * share - 5.2 * (SLOTS * share * (1 - share)) ** 0.5
+
+    def screen(batches):
+        for table in grouped(batches, "block"):
+            key, root, size = (table.column(c).to_numpy() for c in ("set_key", "root", "n_shingles"))
+            stray, band, main = (table.column(c).to_numpy() for c in ("stray", "band", "main"))
+            bands = np.concatenate([c.flatten().to_numpy() for c in table.column("bands").chunks]).reshape(-1, BANDS)
+            own = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, SLOTS)
+            other, partners, met = np.flatnonzero(~stray), {}, set()
+            for i in np.flatnonzero(stray).tolist():
+                low, high = np.minimum(size[i], size[other]), np.maximum(size[i], size[other])
+                ok = (root[other] != root[i]) & ((root[other] == main[i]) | (key[i] < key[other])) & (low * 100 >= high * percent)
+                near = other[ok]
+                near = near[(own[near] == own[i]).sum(axis=1) >= agree]
+                common = bands[near] == bands[i]
+                near = near[(common.sum(axis=1) >= 3) & (common[:, :band[i] + 1].sum(axis=1) == depth)]
+                if len(near):
+                    partners[i] = key[near].tolist()
+                    met.update(near.tolist())
+            at = [*partners, *met]
+            yield pa.RecordBatch.from_arrays(
+                [table.column("block").combine_chunks().take(pa.array(at, pa.int64())), pa.array(key[at]), pa.array(root[at]),
+                 pa.array([*partners.values(), *[None] * len(met)], pa.list_(pa.int64()))], names=["block", "set_key", "root", "partners"])
+
+    def join(batches):
+        for table in grouped(batches, "block"):
+            rows = table.select(["set_key", "root", "partners"]).to_pydict()
+            held = {k: (i, r) for i, (k, r) in enumerate(zip(rows["set_key"], rows["root"]))}
+            texts, group, found = table.column("shingles"), {}, []
+
+            def find(x):
+                while group.get(x, x) != x:
+                    x = group[x]
+                return x
+
+            for key, partners in zip(rows["set_key"], rows["partners"]):
+                for other in partners or ():
+                    (i, a), (j, b) = held[key], held[other]
+                    if find(a) != find(b):
+                        x, y = (np.frombuffer(texts[n].as_buffer(), np.uint64) for n in (i, j))
+                        both = len(np.intersect1d(x, y, assume_unique=True))
+                        if 100 * both >= percent * (len(x) + len(y) - both):
+                            group[find(a)] = find(b)
+                            found.append((min(key, other), max(key, other)))
+            yield pa.RecordBatch.from_arrays([pa.array([f[n] for f in found], pa.int64()) for n in (0, 1)], names=["a", "b"])
+
+    chunks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    place = lambda n, salt: F.pmod(F.xxhash64(F.lit(salt), "set_key"), chunks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), chunks(n) - 1))
+    kept = ["bucket", "set_key", "root", "band", "main"]
+    strays = buckets.where("root != main").select(*kept, F.lit(True).alias("stray"), place("strays", 1).alias("i"), every("members").alias("j"))
+    others = buckets.select(*kept, F.lit(False).alias("stray"), every("strays").alias("i"), place("members", 2).alias("j"))
+    dealt = strays.unionByName(others).withColumn("block", F.xxhash64("bucket", "i", "j")).drop("bucket", "i", "j")
+    light = dealt.join(sets.select("set_key", "n_shingles", "bands", "marks"), "set_key").repartition("block").sortWithinPartitions("block")
+    likely = materialize(light.mapInArrow(screen, "block long, set_key long, root long, partners array<long>"))
+    heavy = likely.join(full, "set_key").repartition("block").sortWithinPartitions("block")
+    return heavy.mapInArrow(join, "a long, b long")
 
 
 def near_copies(docs: DataFrame, k: int = 4, percent: int = 80) -> DataFrame:
@@ -215,7 +288,7 @@ def near_copies(docs: DataFrame, k: int = 4, percent: int = 80) -> DataFrame:
     sketched = materialize(sketch(docs, k))
     sets = materialize(sketched.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
-        F.first("digest1").alias("digest1"), F.first("digest2").alias("digest2")))
+        F.first("marks").alias("marks")))
     banded = sets.select("set_key", F.posexplode("bands").alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     buckets = materialize(banded.join(shared, "bucket"))
@@ -234,12 +307,12 @@ def near_copies(docs: DataFrame, k: int = 4, percent: int = 80) -> DataFrame:
     left = buckets.where("members > 2").select("set_key", "band", "bucket")
     for depth in range(1, DEPTH + 1):
         rooted = sets.join(roots, F.col("set_key") == F.col("node"), "left").select(
-            "set_key", "digest1", "digest2", F.coalesce("root", "set_key").alias("root"))
+            "set_key", F.coalesce("root", "set_key").alias("root"))
         left = left.join(rooted, "set_key")
         left = materialize(left.join(contested(left), "bucket"))
         crowded = left.where(F.col("strays") > STRAYS) if depth < DEPTH else left.limit(0)
-        pairs = across(left.where(F.col("strays") <= STRAYS) if depth < DEPTH else left, percent)
-        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(confirmed(pairs, sets, full, percent)))
+        joined = across(left.where(F.col("strays") <= STRAYS) if depth < DEPTH else left, sets, full, percent, depth)
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(joined))
         if crowded.isEmpty():
             break
         further = F.explode(F.sequence(F.col("band") + 1, F.lit(BANDS - 1)))
