@@ -6,9 +6,8 @@ with the hub of that bucket, the member that shares most with its
 neighbours, and later with the hubs of finer buckets in which unrelated
 sets no longer meet. So a bucket of m sets costs m comparisons, not m * m.
 What these leave in different groups of one bucket is compared in blocks:
-each set is sent there once, and only links that join two groups leave. Crowded
-buckets are first split by further bands. Links are confirmed on the
-full shingle sets and grouped by union-find.
+each set is sent there once, and only links that join two groups leave.
+Links are confirmed on the full shingle sets and grouped by union-find.
 """
 
 from __future__ import annotations
@@ -26,10 +25,8 @@ from tryline.sources.sinks import materialize
 SLOTS, BANDS = 128, 32
 #: A finer bucket joins a band with the one so many places on.
 FINER = (1, 3, 5, 7, 11, 13, 21, 30)
-#: A bucket is split by further bands while more sets than this lie outside its largest group, up to DEPTH bands.
-STRAYS, DEPTH = 256, 3
-#: Sets of each side that a task compares at once.
-BLOCK = 256
+#: Sets of each side that a task screens at once, and shingles that it holds to compare sets in full.
+BLOCK, HELD = 4096, 1 << 21
 
 
 def signatures(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
@@ -206,7 +203,7 @@ def grouped(batches, key: str):
         yield pa.Table.from_batches(held)
 
 
-def across(buckets: DataFrame, sets: DataFrame, full: DataFrame, percent: int, depth: int) -> DataFrame:
+def across(buckets: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join all groups within a contested bucket whose members overlap enough.
 
     ``buckets`` has set_key, root, band, main, members and strays. Strays, the members outside the largest
@@ -223,21 +220,28 @@ def across(buckets: DataFrame, sets: DataFrame, full: DataFrame, percent: int, d
             stray, band, main = (table.column(c).to_numpy() for c in ("stray", "band", "main"))
             bands = np.concatenate([c.flatten().to_numpy() for c in table.column("bands").chunks]).reshape(-1, BANDS)
             own = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, SLOTS)
-            other, partners, met = np.flatnonzero(~stray), {}, set()
+            other, part, room, met, out = np.flatnonzero(~stray), 0, 0, set(), []
             for i in np.flatnonzero(stray).tolist():
                 low, high = np.minimum(size[i], size[other]), np.maximum(size[i], size[other])
                 ok = (root[other] != root[i]) & ((root[other] == main[i]) | (key[i] < key[other])) & (low * 100 >= high * percent)
                 near = other[ok]
                 near = near[(own[near] == own[i]).sum(axis=1) >= agree]
                 common = bands[near] == bands[i]
-                near = near[(common.sum(axis=1) >= 3) & (common[:, :band[i] + 1].sum(axis=1) == depth)]
-                if len(near):
-                    partners[i] = key[near].tolist()
-                    met.update(near.tolist())
-            at = [*partners, *met]
+                near = near[(common.sum(axis=1) >= 3) & (common[:, :band[i]].sum(axis=1) == 0)]
+                # Pairs are dealt to parts that each fit into a task with their full sets.
+                for piece in np.split(near, np.flatnonzero(np.diff(np.cumsum(size[near]) // HELD)) + 1) if len(near) else ():
+                    new = {i, *piece.tolist()} - met
+                    if met and room + size[[*new]].sum() > HELD:
+                        out += [(part, m, None) for m in met]
+                        part, room, met, new = part + 1, 0, set(), {i, *piece.tolist()}
+                    met |= new
+                    room += size[[*new]].sum()
+                    out.append((part, i, key[piece].tolist()))
+            out += [(part, m, None) for m in met]
+            parts, at = (np.array([o[n] for o in out], np.int64) for n in (0, 1))
             yield pa.RecordBatch.from_arrays(
-                [table.column("block").combine_chunks().take(pa.array(at, pa.int64())), pa.array(key[at]), pa.array(root[at]),
-                 pa.array([*partners.values(), *[None] * len(met)], pa.list_(pa.int64()))], names=["block", "set_key", "root", "partners"])
+                [pa.array(table.column("block").to_numpy()[at] ^ mixed(parts.astype(np.uint64)).view(np.int64)), pa.array(key[at]), pa.array(root[at]),
+                 pa.array([o[2] for o in out], pa.list_(pa.int64()))], names=["block", "set_key", "root", "partners"])
 
     def join(batches):
         for table in grouped(batches, "block"):
@@ -304,21 +308,10 @@ def near_copies(docs: DataFrame, k: int = 4, percent: int = 80) -> DataFrame:
     pairs = stars_of(finer, F.xxhash64("bucket", "set_key"))
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(confirmed(pairs, sets, full, percent)))
 
-    left = buckets.where("members > 2").select("set_key", "band", "bucket")
-    for depth in range(1, DEPTH + 1):
-        rooted = sets.join(roots, F.col("set_key") == F.col("node"), "left").select(
-            "set_key", F.coalesce("root", "set_key").alias("root"))
-        left = left.join(rooted, "set_key")
-        left = materialize(left.join(contested(left), "bucket"))
-        crowded = left.where(F.col("strays") > STRAYS) if depth < DEPTH else left.limit(0)
-        joined = across(left.where(F.col("strays") <= STRAYS) if depth < DEPTH else left, sets, full, percent, depth)
-        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(joined))
-        if crowded.isEmpty():
-            break
-        further = F.explode(F.sequence(F.col("band") + 1, F.lit(BANDS - 1)))
-        left = (crowded.where(F.col("band") < BANDS - 1).join(sets.select("set_key", "bands"), "set_key")
-                .select("set_key", "bucket", "bands", further.alias("band"))
-                .select("set_key", "band", F.xxhash64("bucket", F.get("bands", "band")).alias("bucket")))
+    rooted = sets.join(roots, F.col("set_key") == F.col("node"), "left").select("set_key", F.coalesce("root", "set_key").alias("root"))
+    left = materialize(buckets.where("members > 2").select("set_key", "band", "bucket").join(rooted, "set_key"))
+    joined = across(left.join(contested(left), "bucket"), sets, full, percent)
+    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(joined))
 
     rooted = sets.select("set_key", "doc_id").join(roots, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root"))
