@@ -1,11 +1,9 @@
 """Near copies: documents whose sets of word shingles overlap almost entirely.
 
 SuperMinHash signatures are cut into bands. Documents with equal sets are one
-from the start; then every set that shares a band with others is compared
-with the hub of that bucket, the member that shares most with its
-neighbours, and later with the hubs of finer buckets in which unrelated
-sets no longer meet. So a bucket of m sets costs m comparisons, not m * m.
-What these leave in different groups of one bucket is compared in blocks:
+from the start; then every set is compared with one other, the hub that it
+shares most bands with, which joins most of a large group at the cost of one
+comparison a set. What this leaves in different groups of one bucket is compared in blocks:
 each set is sent there once, and only links that join two groups leave.
 Links are confirmed on the full shingle sets and grouped by union-find.
 """
@@ -23,8 +21,6 @@ from tryline.sources.sinks import materialize
 
 #: Two sets with an overlap of 0.8 share no band once in 20 million cases.
 SLOTS, BANDS = 128, 32
-#: A finer bucket joins a band with the one so many places on.
-FINER = (1, 3, 5, 7, 11, 13, 21, 30)
 #: Sets of each side that a task screens at once, and shingles that it holds to compare sets in full.
 BLOCK, HELD = 4096, 1 << 21
 
@@ -172,11 +168,12 @@ def components(edges: DataFrame) -> DataFrame:
     return stars
 
 
-def stars_of(buckets: DataFrame, rank: Column) -> DataFrame:
-    """(a, b) for each member of a bucket and its hub, the member of highest rank, unless they have one root."""
-    hubs = buckets.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "set_key", "root")).alias("hub"))
-    return (buckets.join(hubs, "bucket").where(F.col("root") != F.col("hub.root"))
-            .select(F.least("set_key", "hub.set_key").alias("a"), F.greatest("set_key", "hub.set_key").alias("b")).distinct())
+def stars_of(buckets: DataFrame) -> DataFrame:
+    """(a, b) for each set and the hub that it shares most buckets with; the hub of a bucket is its most central member."""
+    hubs = buckets.groupBy("bucket").agg(F.max(F.struct("central", "set_key")).alias("hub"))
+    met = buckets.join(hubs, "bucket").where(F.col("set_key") != F.col("hub.set_key")).groupBy("set_key", F.col("hub.set_key").alias("hub")).count()
+    best = met.groupBy("set_key").agg(F.max(F.struct("count", "hub")).alias("best"))
+    return best.select(F.least("set_key", "best.hub").alias("a"), F.greatest("set_key", "best.hub").alias("b")).distinct()
 
 
 def contested(buckets: DataFrame) -> DataFrame:
@@ -300,16 +297,9 @@ def near_copies(docs: DataFrame, k: int = 4, percent: int = 80) -> DataFrame:
     wanted = central.join(sets.select("set_key", "doc_id"), "set_key").select("set_key", "doc_id")
     full = materialize(full_sets(docs.join(wanted, "doc_id"), k).dropDuplicates(["set_key"]))
 
-    links = materialize(confirmed(stars_of(buckets.join(central, "set_key").withColumn("root", F.col("set_key")), F.col("central")), sets, full, percent))
-    roots = components(links)
-    rooted = sets.join(roots, F.col("set_key") == F.col("node"), "left").select("set_key", "bands", F.coalesce("root", "set_key").alias("root"))
-    finer = F.array(*[F.xxhash64("bucket", F.get("bands", (F.col("band") + i) % BANDS)) for i in FINER])
-    finer = buckets.where("members > 2").join(rooted, "set_key").select("set_key", "root", F.explode(finer).alias("bucket"))
-    pairs = stars_of(finer, F.xxhash64("bucket", "set_key"))
-    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(confirmed(pairs, sets, full, percent)))
-
+    roots = components(confirmed(stars_of(buckets.join(central, "set_key")), sets, full, percent))
     rooted = sets.join(roots, F.col("set_key") == F.col("node"), "left").select("set_key", F.coalesce("root", "set_key").alias("root"))
-    left = materialize(buckets.where("members > 2").select("set_key", "band", "bucket").join(rooted, "set_key"))
+    left = materialize(buckets.select("set_key", "band", "bucket").join(rooted, "set_key"))
     joined = across(left.join(contested(left), "bucket"), sets, full, percent)
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(joined))
 
