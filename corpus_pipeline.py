@@ -32,8 +32,9 @@ def _with_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the strictest policy; NULL and empty texts do not."""
-    return ledger.ledger(_carried(docs)).where(ledger.passes("civil-prose")).select("document.*")
+    """Documents that pass the strictest policy; NULL and empty texts do not. Each of several equal rows stays or goes alike."""
+    harsh = ledger.harsh_beginnings(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    return ledger.ledger(_carried(docs), harsh=harsh).where(ledger.passes("civil-prose")).select("document.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -43,12 +43,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's measurements, failed rules as bits, and the verdict of the strictest policy."""
-    entries = ledger.ledger(documents(spark, root).select("doc_id", "text"))
+    """Every document's measurements, failed rules as bits, and the verdict of the strictest policy; needs labels.parquet."""
+    docs = documents(spark, root).select("doc_id", "text")
+    entries = ledger.ledger(docs, harsh=ledger.harsh_beginnings(docs, spark.read.parquet(f"{root}/labels.parquet")))
     return entries.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~ledger.passes("length-and-repetition")).alias("base_failed"), ledger.passes("civil-prose").alias("kept"),
-        "failed_rules", "n_upper", "n_insults", "n_lines")
+        "failed_rules", "n_upper", "harshness", "n_lines")
 
 
 def language_labels(spark: SparkSession, root: str) -> DataFrame:
