@@ -4,6 +4,8 @@ Word counts are summed per source; the sums (one row per source) give each
 source a target and so a repetition rate. A document is then taken
 floor(rate) times, and once more if a number hashed from its id and text
 falls below the rate's fraction, so reruns agree and no draw needs a shuffle.
+Small sources could miss their target by chance; so several seeds are tried at
+once, and each source keeps the one that comes nearest.
 """
 
 from __future__ import annotations
@@ -53,13 +55,27 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), total
     )
 
 
-def draw(seed: int = 0) -> Column:
-    """A number in [0, 1) hashed from the document's id and text."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
+def draw(seed: int | Column, document: str = "_hash") -> Column:
+    """A number in [0, 1) hashed from a seed and the document's hash."""
+    seed = seed if isinstance(seed, Column) else F.lit(seed)
+    return F.shiftrightunsigned(F.xxhash64(seed.cast("int"), document), 11) / F.lit(float(1 << 53))
+
+
+def copies(draw: Column) -> Column:
+    """How often a document is taken at its source's ``rate``."""
+    return (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
+
+
+def nearest_seeds(sized: DataFrame, targets: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """``targets`` with the seed of each source whose words come nearest to its target, found in one aggregation."""
+    taken = sized.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).groupBy("of_source", "source_size", "target", "rate").agg(
+        *[F.sum(F.col("size") * copies(draw(s))).alias(f"taken{i}") for i, s in enumerate(seeds)])
+    missed = [F.struct(F.abs(F.col(f"taken{i}") - F.col("target")).alias("by"), F.lit(i).alias("i"), F.lit(s).alias("seed")) for i, s in enumerate(seeds)]
+    return taken.select("of_source", "source_size", "target", "rate", F.array_min(F.array(*missed))["seed"].alias("seed"))
 
 
 def repetitions(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total: float = 1.5,
-                most: float = 2.0, seed: int = 0) -> DataFrame:
+                most: float = 2.0, seeds: Sequence[int] = range(32)) -> DataFrame:
     """``docs`` with size, source_size, target (its source's) and copies, how often the mix takes the document.
 
     A NULL or empty text has size 0 and is taken like any other; a source of
@@ -67,15 +83,18 @@ def repetitions(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total: fl
     source. Identical rows share their draw. Columns of ``docs`` named like a
     result are replaced; an empty table gives an empty one.
     """
-    sized = docs.drop("of_source", "source_size", "target", "copies").withColumns({"size": word_count(), "_draw": draw(seed)})
-    targets = materialize(source_targets(sized.select("source", "size"), weights, total, most))
-    if targets.count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
+    sized = docs.drop("of_source", "source_size", "target", "rate", "seed", "copies").withColumns(
+        {"size": word_count(), "_hash": F.xxhash64("doc_id", "text")})
+    sizes = materialize(sized.select("source", "size", "_hash"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = materialize(source_targets(sizes, weights, total, most).withColumn("rate", rate))
+    if targets.count() <= BROADCAST_SOURCES:
+        targets = F.broadcast(materialize(nearest_seeds(sizes, F.broadcast(targets), seeds)))
+    else:
+        targets = nearest_seeds(sizes, targets, seeds)
     return (
         sized.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-        .withColumn("copies", (F.floor(rate) + (F.col("_draw") < rate - F.floor(rate)).cast("int")).cast("int"))
-        .drop("_draw")
+        .withColumn("copies", copies(draw(F.col("seed")))).drop("_hash", "rate", "seed")
     )
 
 
