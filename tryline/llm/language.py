@@ -8,8 +8,6 @@ window of every text.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +17,6 @@ from pyspark.sql import types as T
 from tryline.llm.arrays import Texts, map_texts
 
 WINDOW, WIDTHS, FILTERS, DEPTH = 256, (2, 3, 4), 16, 8
-LETTER = re.compile(r"[^\W\d_]")
 
 
 class ByteNetwork:
@@ -136,7 +133,7 @@ def identify(docs: DataFrame, model: ByteNetwork | None) -> DataFrame:
     """
     def scan(texts: Texts) -> list[pa.Array]:
         whole = texts.rows.column("text").to_pylist()
-        lettered = np.array([bool(t and model and LETTER.search(t)) for t in whole], bool)
+        lettered = np.array([bool(t and model and any(map(str.isalpha, t))) for t in whole], bool)
         if not lettered.any():
             return [pa.array(["und"] * len(texts)), pa.array(np.zeros(len(texts)))]
         p = model.predict(texts)
