@@ -46,20 +46,31 @@ KNOWN = (r"(?i)(?:gmail|yahoo|hotmail|outlook|icloud|proton|example|\b(?:555|800
          r"|\b(?:james|mary|john|anna|peter|maria|david|laura|paul|julia|thomas|sara|daniel|emma|lucas|sofia)\b)")
 MARK = "\x01"
 VOTES = 4
+#: Beyond the end of any text.
+FAR = 1 << 40
 
 
 def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a + x)
 
 
+def highest(values: Column) -> Column:
+    return F.coalesce(F.array_max(values), F.lit(0).cast("long"))
+
+
 def ends(lengths: Column, block: int = 256) -> Column:
     """Running totals of an array, by blocks so that long arrays stay cheap."""
+    return running(lengths, total, lambda a, b: a + b, block)
+
+
+def running(values: Column, fold: Callable[[Column], Column], join: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """``fold`` of each beginning of an array that has entries; ``join`` merges the results of two parts."""
     def of_blocks(blocks):
-        sums = F.transform(blocks, total)
-        return let(sums, lambda s: F.flatten(F.transform(blocks, lambda b, k: let(total(F.slice(s, 1, k)), lambda base: F.transform(
-            b, lambda _, i: base + total(F.slice(b, 1, i + 1)))))))
+        folded = F.transform(blocks, fold)
+        return let(folded, lambda s: F.flatten(F.transform(blocks, lambda b, k: let(fold(F.slice(s, 1, k)), lambda base: F.transform(
+            b, lambda _, i: join(base, fold(F.slice(b, 1, i + 1))))))))
 
-    return let(F.transform(F.sequence(F.lit(1), F.size(lengths), F.lit(block)), lambda i: F.slice(lengths, i, block)), of_blocks)
+    return let(F.transform(F.sequence(F.lit(1), F.size(values), F.lit(block)), lambda i: F.slice(values, i, block)), of_blocks)
 
 
 def matches(text: Column, kind: str, pattern: str) -> Column:
@@ -123,10 +134,16 @@ def candidates(text: str = "text") -> Column:
         return F.concat(*own, *[described(matches(t, k, p), False) for k, p in LOOSE.items()])
 
     def apart(found):
-        """Without loose candidates that overlap a strict span beside them in order."""
-        return F.filter(found, lambda c, i: c["base"] | ~F.exists(
-            F.slice(found, F.greatest(i - 3, F.lit(1)), 8),
-            lambda b: b["base"] & (b["start"] < c["end"]) & (c["start"] < b["end"])))
+        """Without loose candidates that overlap a strict span.
+
+        Of the strict spans before a candidate in order, one overlaps it if the furthest end lies beyond its start; of
+        those after it, if the next one starts before its end. Starts are negated to look for the next by the same means.
+        """
+        reach = running(F.transform(found, lambda c: F.when(c["base"], c["end"]).otherwise(0)), highest, F.greatest)
+        starts = F.transform(F.reverse(found), lambda c: F.when(c["base"], FAR - c["start"]).otherwise(0))
+        free = let(reach, lambda before: let(F.reverse(running(starts, highest, F.greatest)), lambda after: F.filter(
+            found, lambda c, i: c["base"] | ((F.get(before, i) <= c["start"]) & (FAR - F.get(after, i) >= c["end"])))))
+        return F.when(F.exists(found, lambda c: ~c["base"]) & F.exists(found, lambda c: c["base"]), free).otherwise(found)
 
     return let(F.array_sort(let(clean, all_kinds)), apart)
 
