@@ -29,6 +29,8 @@ LENGTH, SHORT = 100, 24
 BLOCK_BYTES = 1 << 20
 #: Different runs of one fingerprint beyond which they are not compared in one task; 10 MB of text or so.
 CROWD = 50_000
+#: A run has 77 strings at most, one for each place of the least hash, so its size fits in the low byte of ``place``.
+SIZES = 256
 
 
 def _slide(values: np.ndarray, width: int) -> np.ndarray:
@@ -135,15 +137,16 @@ def repeats(pieces: list[bytes], length: int = LENGTH) -> list[tuple[int, int, i
 
 
 def _find_runs(docs: DataFrame) -> DataFrame:
+    """doc_id, mark, content and place (start * SIZES + size) of each run; every byte of a row counts, as all runs are shuffled."""
     def scan(texts: Texts) -> list[pa.Array]:
         row, start, end, mark, content = runs(texts)
         edges = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32))
-        start, size = start - texts.bounds[row], end - start
-        found = pa.StructArray.from_arrays([pa.array(mark.view(np.int64)), pa.array(content.view(np.int64)), pa.array(start), pa.array(size)],
-                                           names=["mark", "content", "start", "size"])
+        place = (start - texts.bounds[row]) * SIZES + end - start
+        found = pa.StructArray.from_arrays([pa.array(mark.view(np.int64)), pa.array(content.view(np.int64)), pa.array(place)],
+                                           names=["mark", "content", "place"])
         return [pa.ListArray.from_arrays(edges, found)]
 
-    fields = T.StructType([T.StructField(n, T.LongType()) for n in ("mark", "content", "start", "size")])
+    fields = T.StructType([T.StructField(n, T.LongType()) for n in ("mark", "content", "place")])
     found = map_texts(docs, scan, [T.StructField("runs", T.ArrayType(fields))], keep=["doc_id"])
     return found.select("doc_id", F.inline("runs"))
 
@@ -203,13 +206,14 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     found = _find_runs(docs.where("doc_id IS NOT NULL"))
     twice = found.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark", (F.col("n") > CROWD).alias("frequent"))
     found = materialize(found.join(twice, "mark"))
-    first = found.groupBy("mark", "content").agg(F.min(F.struct("doc_id", "start", "size")).alias("first"))
+    start, size = F.shiftright("place", 8), F.col("place").bitwiseAND(SIZES - 1)
+    first = found.groupBy("mark", "content").agg(F.min(F.struct("doc_id", "place")).alias("first"))
     copies = (found.join(first, ["mark", "content"])
-              .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
-              .select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")))
+              .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") != F.col("first.place")))
+              .select("doc_id", start.alias("start"), (start + size).alias("end")))
     mixed = first.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark", (F.col("n") > CROWD).alias("crowded"))
     unsettled = first.join(mixed, "mark").select("mark", "crowded", "first.*").groupBy("doc_id").agg(
-        F.collect_list(F.struct("mark", "start", "size", "crowded")).alias("wanted"))
+        F.collect_list(F.struct("mark", start.alias("start"), size.alias("size"), "crowded")).alias("wanted"))
 
     def cut(batches):
         for batch in batches:
