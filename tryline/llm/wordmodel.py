@@ -4,8 +4,10 @@ Every word of the training texts is counted, and the counts are joined to the
 texts that are scored. The hidden states see a word as a symbol: the most
 frequent words have their own, others share one with words of the same
 ending, within which a word's probability follows its count. States are
-trained by Baum-Welch: tasks add up expected counts over their texts, and
-Spark sums those per symbol. A text's likelihood is the exact scaled forward
+trained by Baum-Welch: tasks add up expected counts over their whole texts, and
+Spark sums those per symbol. A long text is worked on in pieces side by side;
+what the rest of the text says about a piece's two ends is found first, so the
+counts are those of the uncut text. A text's likelihood is the exact scaled forward
 recursion over all of it.
 """
 
@@ -23,7 +25,9 @@ from tryline.sources.sinks import materialize
 END = np.uint64(0x5DEECE66D)
 #: So many words at most are known to every task; counts of rarer ones are joined.
 FREQUENT = 500_000
-OWN, ENDINGS, STATES, SEGMENT = 512, 1024, 8, 128
+OWN, ENDINGS, STATES = 512, 1024, 8
+#: Tokens of a piece, and tokens whose states are held in memory at once (more only for a single longer text).
+PIECE, HELD = 1024, 600_000
 SMALL = 0.1
 
 
@@ -145,40 +149,76 @@ class HiddenMarkov:
         out[order] = total
         return out
 
+    def _ends(self, seen: list[np.ndarray], sizes: np.ndarray, text: np.ndarray, nth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each piece: the states at the token before it, and the weight of all that follows by the state at its last token.
+
+        ``seen`` holds the pieces' emissions step by step, longest piece first. Every piece of a longer text is
+        summed up by one matrix, from the state at its first token to that at its last; the matrices are then
+        passed along the texts, in both directions.
+        """
+        before, after = np.zeros((len(sizes), STATES)), np.ones((len(sizes), STATES))
+        cut = np.isin(text, text[nth > 0])
+        if not cut.any():
+            return before, after
+        rows = np.flatnonzero(cut)
+        through = np.eye(STATES) * seen[0][rows][:, None, :]
+        for t in range(1, sizes[rows[0]]):
+            n = np.searchsorted(-sizes[rows], -t, "left")
+            step = (through[:n].reshape(-1, STATES) @ self.move).reshape(-1, STATES, STATES) * seen[t][rows[:n]][:, None, :]
+            through[:n] = step / step.sum(axis=(1, 2), keepdims=True) if t % 8 == 0 else step
+        inside = np.zeros(len(sizes), np.int64)
+        inside[rows] = np.arange(len(rows))
+        along = rows[np.lexsort((nth[rows], text[rows]))]
+        level = nth[along]
+        by_level = np.split(np.argsort(level, kind="stable"), np.cumsum(np.bincount(level))[:-1])
+        for places in by_level[1:]:
+            last, own = along[places - 1], along[places]
+            entry = np.where(nth[last, None] == 0, self.start, before[last] @ self.move)
+            left = np.einsum("ni,nij->nj", entry, through[inside[last]])
+            before[own] = left / left.sum(axis=1, keepdims=True)
+        for places in by_level[:0:-1]:
+            last, own = along[places - 1], along[places]
+            right = np.einsum("nij,nj->ni", through[inside[own]], after[own]) @ self.move.T
+            after[last] = right / right.sum(axis=1, keepdims=True)
+        return before, after
+
     def expected(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Expected counts (row: symbol, then states left, then starts; column: state) over segments of the texts."""
+        """Expected counts (row: symbol, then states left, then starts; column: state) over the whole texts."""
         joined, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
-        pieces = -(-lengths // SEGMENT)
-        begins = np.repeat(np.cumsum(lengths) - lengths, pieces)
-        nth = np.arange(len(begins)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        begins, sizes = begins + nth * SEGMENT, np.minimum(np.repeat(lengths, pieces) - nth * SEGMENT, SEGMENT)
+        pieces = -(-lengths // PIECE)
+        text = np.repeat(np.arange(len(texts)), pieces)
+        nth = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        begins, sizes = (np.cumsum(lengths) - lengths)[text] + nth * PIECE, np.minimum(lengths[text] - nth * PIECE, PIECE)
         order = np.argsort(-sizes, kind="stable")
-        begins, sizes = begins[order], sizes[order]
+        begins, sizes, text, nth = begins[order], sizes[order], text[order], nth[order]
         active = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")
         emit, steps = np.ascontiguousarray(self.emit.T), range(sizes[0])
         seen = [emit[joined[begins[:active[t]] + t]] for t in steps]
-        alpha, scales, state = [], [], np.tile(self.start, (len(begins), 1))
+        before, after = self._ends(seen, sizes, text, nth)
+        first = nth == 0
+        alpha, scales, state = [], [], np.where(first[:, None], self.start, before @ self.move)
         for t in steps:
             state = (state[:active[t]] if t == 0 else state[:active[t]] @ self.move) * seen[t]
             scales.append(state.sum(axis=1, keepdims=True))
             state = state / scales[-1]
             alpha.append(state)
         counts = np.zeros((len(self.share) + STATES + 1, STATES))
-        beta, moves = np.ones((active[-1], STATES)), np.zeros((STATES, STATES))
+        beta, moves = np.zeros((0, STATES)), np.zeros((STATES, STATES))
         symbols, weights = [], []
         for t in reversed(steps):
-            if len(beta) < active[t]:
-                beta = np.concatenate([beta, np.ones((active[t] - len(beta), STATES))])
+            if len(beta) < active[t]:  # pieces that end here
+                ending = after[len(beta):active[t]]
+                beta = np.concatenate([beta, ending / (alpha[t][len(beta):] * ending).sum(axis=1, keepdims=True)])
             symbols.append(joined[begins[:active[t]] + t])
             weights.append(alpha[t] * beta)
             ahead = beta * seen[t] / scales[t]
+            moves += self.move * ((alpha[t - 1][:active[t]] if t else before).T @ ahead)
             if t:
-                moves += self.move * (alpha[t - 1][:active[t]].T @ ahead)
                 beta = ahead @ self.move.T
         symbols, weights = np.concatenate(symbols), np.concatenate(weights)
         for k in range(STATES):
             counts[:len(self.share), k] = np.bincount(symbols, weights[:, k], len(self.share))
-        counts[len(self.share):-1], counts[-1] = moves, (alpha[0] * beta).sum(axis=0)
+        counts[len(self.share):-1], counts[-1] = moves, (alpha[0] * beta)[first].sum(axis=0)
         return counts
 
     def improved(self, counts: np.ndarray) -> None:
@@ -201,8 +241,12 @@ def baum_welch(symbols: DataFrame, share: np.ndarray, rounds: int) -> HiddenMark
         def count(batches, model=model):
             total = np.zeros((len(share) + STATES + 1, STATES))
             for batch in batches:
-                for at in range(0, batch.num_rows, 2000):
-                    total += model.expected(_sequences(batch.column("symbols").slice(at, 2000)))
+                texts = _sequences(batch.column("symbols"))
+                held = np.cumsum([len(t) for t in texts]) // HELD
+                edges = [0, *(np.flatnonzero(np.diff(held)) + 1).tolist(), len(texts)]
+                for a, b in zip(edges, edges[1:]):
+                    if a < b:
+                        total += model.expected(texts[a:b])
             rows = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(rows), *map(pa.array, total[rows].T)], names=["row", *columns])
 
