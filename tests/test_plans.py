@@ -86,3 +86,9 @@ def test_pair_questions_restrict_stats_before_the_pivot(spark):
     assert semi and pivot
     # The semi-join sits below (later in the printed tree than) the pivot aggregation.
     assert max(semi) > min(pivot)
+
+
+def test_the_band_reads_its_view_once(spark):
+    view = spark.read.parquet(f"{data_dir('sf0.001')}/listed_games.parquet").selectExpr(
+        "source_team AS team", "ordinal AS total_kicks", "season AS territory_percent")
+    assert plan_text(analysis.fit_band(view)).count("FileScan parquet") == 1

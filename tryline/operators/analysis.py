@@ -399,29 +399,36 @@ def fit_band(view: DataFrame, team: str | None = None, level: float = 0.95,
     ``fit ± t * s * sqrt(1/n + (x - mean_x)^2 / Sxx)``, where s is the
     residual standard error and t the Student quantile of ``level`` with
     n - 2 degrees of freedom. The band needs at least three pairs and two
-    distinct x values. The per-team fit is joined to the per-(team, x)
-    counts on the team key.
+    distinct x values. The view is read once: pairs are summed up per
+    (team, x), and a team's line follows from those sums.
     """
     rows = view.where(F.col("team").isNotNull())
     if team is not None:
         rows = rows.where(F.col("team") == team)
     rows = rows.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    fits = rows.groupBy("team").agg(*_fit_aggs(x, y)).select(
-        "team", "n", "_mx", "_vx", "_vy", "_cxy", *_fit_columns()[1:])
-    at_x = rows.groupBy("team", F.col(x).alias("x")).agg(F.count(F.lit(1)).alias("n_at_x"))
+    at_x = rows.groupBy("team", F.col(x).alias("x")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col(y).cast("double")).alias("y"), F.var_pop(F.col(y).cast("double")).alias("spread"))
+
+    def total(term) -> Column:
+        return F.aggregate("groups", F.lit(0.0), lambda t, g: t + g["n"] * term(g))
+
     n = F.col("n").cast("double")
-    sse = n * (F.col("_vy") - F.col("_cxy") * F.col("_cxy") / F.col("_vx"))
-    ok = (F.col("n") > 2) & (F.col("_vx") > 0)
-    s = F.sqrt(F.greatest(sse, F.lit(0.0)) / (n - 2))
-    fit = F.col("intercept") + F.col("slope") * F.col("x")
-    se = s * F.sqrt(1.0 / n + (F.col("x") - F.col("_mx")) ** 2 / (n * F.col("_vx")))
-    t = t_quantile(level, F.col("n") - 2)
-    return at_x.join(fits, "team").select(
-        "team", F.col("x").alias(x), "n_at_x",
-        fit.alias("fit"),
-        F.when(ok, fit - t * se).alias("lower"),
-        F.when(ok, fit + t * se).alias("upper"),
-    )
+    teams = at_x.groupBy("team").agg(F.sort_array(F.collect_list(F.struct("x", "n", "y", "spread"))).alias("groups"), F.sum("n").alias("n"))
+    means = teams.select("*", (total(lambda g: g["x"]) / n).alias("mx"), (total(lambda g: g["y"]) / n).alias("my"))
+    sums = means.select(
+        "*", total(lambda g: (g["x"] - F.col("mx")) ** 2).alias("sxx"),
+        total(lambda g: (g["x"] - F.col("mx")) * (g["y"] - F.col("my"))).alias("sxy"),
+        total(lambda g: g["spread"] + (g["y"] - F.col("my")) ** 2).alias("syy"))
+    slope = F.when(F.size("groups") > 1, F.try_divide("sxy", "sxx"))
+    values = sums.select("team", "n", "mx", "my", "sxx", "sxy", "syy", slope.alias("slope"), F.explode("groups").alias("at"))
+    ok = (F.col("n") > 2) & F.col("slope").isNotNull()
+    s = F.sqrt(F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0)) / F.when(ok, n - 2))
+    away = F.col("at.x") - F.col("mx")
+    fit = F.col("my") + F.col("slope") * away
+    half = t_quantile(level, F.col("n") - 2) * s * F.sqrt(1.0 / n + away ** 2 / F.when(ok, F.col("sxx")))
+    return values.select(
+        "team", F.col("at.x").alias(x), F.col("at.n").alias("n_at_x"), fit.alias("fit"),
+        F.when(ok, fit - half).alias("lower"), F.when(ok, fit + half).alias("upper"))
 
 
 def poisson_weight(n: Column, *draw: Column) -> Column:
