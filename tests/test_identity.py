@@ -42,6 +42,19 @@ def test_misspelt_and_blank_names(spark):
         " ": None, "": None, "é": None, "Somewhere Else": None}
 
 
+def test_names_are_searched_once(spark, capsys):
+    teams = spark.createDataFrame([(f"t{i}", f"Team {i * 7919} United Rovers") for i in range(60)], "slug string, name string")
+    listed = [f"Team {i * 7919} United Rovers" for i in range(60)] + ["Team 7919 Untied Rovers", "Rovers"]
+    got = identity.team_name_matches(spark.createDataFrame([(n,) for n in listed], "name string"), teams)
+    got.explain()
+    assert "explode" not in capsys.readouterr().out  # later jobs read what was found and compare no names
+    known = {f"t{i}": pieces(n) for i, n in enumerate(listed[:60])}
+    for r in got.collect():
+        own = pieces(r["name"])
+        best = min((-len(own & p) / len(own | p), slug) for slug, p in known.items())
+        assert (r.slug, r.similarity) == ((best[1], -best[0]) if best[0] <= -0.5 else (None, None)), r
+
+
 def test_listings_of_one_match_share_an_id(spark):
     day = lambda n: f"{dt.date(2024, 1, n):%a %d %b, %Y}"
     rows = [(day(1), "A", "B"), (day(2), "B", "A"), (day(3), "A", "Bee"), (day(5), "A", "B"), (day(5), "A", "B"), (day(2), "A", "C"),

@@ -1,20 +1,26 @@
 """Which team a listed name means, which listings show one match, and what a listing showed when.
 
 Names are compared by their three-character pieces. Of two names that share
-half of all their pieces, each shares one of its rarest pieces with the other,
-so only those are joined, and no common piece brings many names together.
+most of their pieces, each shares one of its few rarest pieces with the other,
+so only those are joined, and no common piece brings many names together. The more two
+names share, the fewer pieces suffice, so equal names are sought first and only what is left is sought more widely.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tryline.functions.columns import parse_match_date, slug_to_name
 from tryline.operators.extract import extract_game_rows, extract_listings
 from tryline.operators.refine import team_names
+from tryline.sources.sinks import materialize
 from tryline.sources.tables import latest_landing
 
+#: Similarities that names are sought by, one after the other. Multiples of 1/8 keep the arithmetic exact.
+STEPS = (1.0, 0.75, 0.625)
 LISTED = ["date", "time", "venue", "home_team", "away_team", "home_score", "away_score"]
 
 
@@ -47,26 +53,38 @@ def team_name_matches(names: DataFrame, teams: DataFrame, least: float = 0.5) ->
 
     Similarity is the share of pieces that two names have in common. The most similar
     team counts, of equal ones that with the least slug. Names that are blank or less similar than ``least`` to
-    all teams have neither slug nor similarity; NULL names are left out.
+    all teams have neither slug nor similarity; NULL names are left out. Runs jobs, as each
+    search leaves fewer names for the next.
     """
-    names = names.select("name").where(F.col("name").isNotNull()).distinct().withColumn("plain", plain_name("name"))
+    # Stored first, or Spark would take the pieces of every row of ``names``.
+    names = materialize(names.select("name").where(F.col("name").isNotNull()).distinct()).withColumn("plain", plain_name("name"))
     known = teams.select("slug", plain_name("name").alias("plain")).withColumn("pieces", name_pieces("plain"))
-    wanted = names.select("plain").distinct().withColumn("pieces", name_pieces("plain"))
-    common = known.select(F.explode("pieces").alias("piece")).groupBy("piece").count()
+    # Of teams with the same pieces only the least slug can count.
+    known = known.where("pieces IS NOT NULL").groupBy(F.sort_array("pieces").alias("own")).agg(F.min("slug").alias("slug"))
+    common = known.select(F.explode("own").alias("piece")).groupBy("piece").count()
 
-    def rarest(rows: DataFrame, key: str) -> DataFrame:
-        """The pieces of which a name similar enough must hold one: all but as many as it could lack, rarest first."""
-        listed = rows.select(key, F.explode("pieces").alias("piece"), F.size("pieces").alias("n")).join(common, "piece", "left")
+    def ordered(rows: DataFrame, pieces: str, keep: list[str]) -> DataFrame:
+        """The pieces of each row as ``order``, those that the fewest teams have first."""
+        listed = rows.select(*keep, F.explode(pieces).alias("piece")).join(common, "piece", "left")
         order = F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "piece")))
-        kept = (F.col("n") - F.ceil(F.col("n") * least) + 1).cast("int")
-        return listed.groupBy(key, "n").agg(order.alias("order")).select(key, F.explode(F.slice("order", F.lit(1), kept)).alias("p")).select(
-            key, "p.piece")
-
-    pairs = rarest(wanted, "plain").join(rarest(known, "slug"), "piece").select("plain", "slug").distinct()
-    scored = pairs.join(wanted, "plain").join(known.select("slug", F.col("pieces").alias("own")), "slug").select(
-        "plain", "slug", (F.size(F.array_intersect("pieces", "own")) / F.size(F.array_union("pieces", "own"))).alias("similarity"))
-    best = scored.where(F.col("similarity") >= least).groupBy("plain").agg(
-        F.min(F.struct((-F.col("similarity")).alias("apart"), "slug")).alias("best"))
+        return materialize(listed.groupBy(*keep).agg(order.alias("order")).select(*keep, F.col("order.piece").alias("order")))
+
+    def rarest(rows: DataFrame, share: float) -> DataFrame:
+        """The pieces of which a name similar enough must hold one: all but as many as it could lack, rarest first."""
+        n = F.size("order")
+        return rows.select("*", F.explode(F.slice("order", F.lit(1), (n - F.ceil(n * share) + 1).cast("int"))).alias("piece"))
+
+    known = ordered(known, "own", ["slug", "own"]).select("slug", "order")
+    left = ordered(names.select("plain").distinct().withColumn("pieces", name_pieces("plain")), "pieces", ["plain"])
+    found = []
+    for share in [*[s for s in STEPS if s > least], least]:
+        near = rarest(left, share).join(rarest(known, share).withColumnRenamed("order", "own"), "piece")
+        both = F.size(F.array_intersect("order", "own"))
+        near = near.where(F.least(F.size("order"), F.size("own")) >= share * F.greatest(F.size("order"), F.size("own"))).select(
+            "plain", "slug", (both / (F.size("order") + F.size("own") - both)).alias("similarity")).where(F.col("similarity") >= share)
+        found.append(materialize(near.groupBy("plain").agg(F.min(F.struct((-F.col("similarity")).alias("apart"), "slug")).alias("best"))))
+        left = left.join(found[-1], "plain", "left_anti")
+    best = functools.reduce(DataFrame.union, found)
     return names.join(best, "plain", "left").select("name", "best.slug", (-F.col("best.apart")).alias("similarity"))
 
 
