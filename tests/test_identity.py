@@ -55,6 +55,17 @@ def test_names_are_searched_once(spark, capsys):
         assert (r.slug, r.similarity) == ((best[1], -best[0]) if best[0] <= -0.5 else (None, None)), r
 
 
+def test_identities_do_not_search_names_for_each_side(spark, capsys):
+    listed = spark.createDataFrame([("Mon 01 Jan, 2024", "Team One", "Team Two"), ("Tue 02 Jan, 2024", "Team Twoo", "Team One")],
+                                   "date string, home_team string, away_team string")
+    teams = spark.createDataFrame([("one", "Team One"), ("two", "Team Two")], "slug string, name string")
+    names = listed.selectExpr("home_team AS name").union(listed.selectExpr("away_team"))
+    got = identity.match_identities(listed, identity.team_name_matches(names, teams))
+    assert {r.match_id for r in got.collect()} == {"one||two||2024-01-01"}
+    got.explain()
+    assert "explode" not in capsys.readouterr().out
+
+
 def test_listings_of_one_match_share_an_id(spark):
     day = lambda n: f"{dt.date(2024, 1, n):%a %d %b, %Y}"
     rows = [(day(1), "A", "B"), (day(2), "B", "A"), (day(3), "A", "Bee"), (day(5), "A", "B"), (day(5), "A", "B"), (day(2), "A", "C"),
