@@ -169,3 +169,21 @@ def test_bronze_game_stats_match_regex_reading(spark, folder):
     assert {(r.match_id, r.source_path, r.ordinal, r.stat, r.home_team_stat, r.away_team_stat) for r in got} == want
     markers = [r for r in got if r.parse_error == "no_records"]
     assert all(r.stat is None and r.ordinal == 0 for r in markers)
+
+
+def test_plain_tags_do_not_take_the_standard_readers_way(monkeypatch):
+    def slow(self, i):
+        raise AssertionError("plain tag")
+
+    want = html.read_games(FIXTURE_PAGE)
+    monkeypatch.setattr(html.HTMLParser, "parse_starttag", slow)
+    monkeypatch.setattr(html.HTMLParser, "parse_endtag", slow)
+    assert html.read_games(FIXTURE_PAGE.replace("&amp;x=2", "")) == want
+
+
+def test_plain_and_other_tags_give_the_same_elements():
+    plain = '<div class="a b"><a href="x">1</a><span>2</span>\n</div><section>3'
+    other = "<DIV class='a b' ><A href=x>1</A ><span\t>2</span\n>\n</div ><Section >3"
+    read = lambda text: [(e.tag, e.attrs, e.trimmed_text(), len(e.elements())) for e in html.parse(text).elements()]
+    assert read(plain) == read(other) == [
+        ("div", {"class": "a b"}, "12", 2), ("a", {"href": "x"}, "1", 0), ("span", {}, "2", 0), ("section", {}, "3", 0)]
