@@ -6,11 +6,12 @@ from __future__ import annotations
 import html as htmllib
 import re
 
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from tryline.operators import html, ingest
+from tryline.operators import extract, html, ingest
 from tryline.sources.tables import read_named
 
 # A made-up fixture page in the landed format, with an `a` team fallback,
@@ -171,6 +172,13 @@ def test_bronze_game_stats_match_regex_reading(spark, folder):
     assert all(r.stat is None and r.ordinal == 0 for r in markers)
 
 
+def test_a_task_holds_the_records_of_few_pages_at_once():
+    batch = pa.RecordBatch.from_pydict({"path": [str(i) for i in range(2 * extract.PAGES + 5)]})
+    cut = list(extract.few_pages(iter([batch, batch.slice(0, 3), batch.slice(0, 0)])))
+    assert [b.num_rows for b in cut] == [extract.PAGES, extract.PAGES, 5, 3]
+    assert [p for b in cut[:3] for p in b.column("path").to_pylist()] == batch.column("path").to_pylist()
+
+
 def test_plain_tags_do_not_take_the_standard_readers_way(monkeypatch):
     def slow(self, i):
         raise AssertionError("plain tag")
