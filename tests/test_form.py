@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import defaultdict
 
@@ -154,3 +155,18 @@ def test_resampled_band_repeats_and_lies_near_the_t_band(spark):
 def test_resampling_weights_have_mean_and_variance_n(spark, n):
     row = spark.range(20000).select(analysis.poisson_weight(F.lit(n), F.col("id")).alias("w")).agg(F.avg("w"), F.var_samp("w")).first()
     assert row[0] == pytest.approx(n, rel=0.03) and row[1] == pytest.approx(n, rel=0.05)
+
+
+def test_forecasts_take_each_listing_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(score):
+        read.add(1)
+        return score
+
+    rows = [(f"{y}-{i}", datetime.date(y, 1, 1 + i), "A" if i % 2 else "B", "B" if i % 2 else "A", i % 5, (i * y) % 7) for y in (2022, 2023) for i in range(20)]
+    table = spark.createDataFrame(rows, "game_key string, date date, home_team string, away_team string, home_score int, away_score int")
+    table = table.withColumn("home_score", F.udf(seen, "int").asNondeterministic()("home_score"))
+    forecasts, _ = form.match_forecasts(table, 2023)
+    assert forecasts.count() == 20
+    assert read.value == len(rows)

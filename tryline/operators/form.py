@@ -33,9 +33,14 @@ def team_form(games: DataFrame) -> DataFrame:
     since the last match. Means and days_rest are NULL before a team's first match. Of matches on one
     day, those with the greatest game_key count first. Matches whose listings disagree are left out.
     """
+    return form_before(undisputed_matches(games))
+
+
+def form_before(matches: DataFrame) -> DataFrame:
+    """``team_form`` of matches that have one row each."""
     side = lambda own, other: F.struct(*[F.col(f"{x}_{y}").alias(z) for x, y, z in (
         (own, "team", "team"), (other, "team", "opponent"), (own, "score", "scored"), (other, "score", "conceded"))])
-    rows = undisputed_matches(games).select("game_key", "date", F.inline(F.array(side("home", "away"), side("away", "home"))))
+    rows = matches.select("game_key", "date", F.inline(F.array(side("home", "away"), side("away", "home"))))
     newest = Window.partitionBy("team", "date").orderBy(F.desc("game_key"))
     last = rows.withColumn("nth", F.row_number().over(newest)).where(F.col("nth") <= RECENT)
     days = last.groupBy("team", "date").agg(F.sort_array(F.collect_list(F.struct("date", "game_key", "scored", "conceded")), asc=False).alias("matches"))
@@ -53,11 +58,12 @@ def team_form(games: DataFrame) -> DataFrame:
 
 def compared_form(games: DataFrame) -> DataFrame:
     """One row per match: by how much the home team's margin (x) and rate of wins (y) exceed the away team's, and the outcome."""
-    form = team_form(games)
+    # Stored, as ``games`` may have to be read from pages, and matches are needed on both sides of a join.
+    matches = materialize(undisputed_matches(games))
+    form = form_before(matches)
     margin = F.coalesce((F.col("points_for") - F.col("points_against")) / 10, F.lit(0.0))
     rate = F.coalesce(F.try_divide("wins", "form_matches"), F.lit(0.0))
     both = form.select("game_key", "team", margin.alias("margin"), rate.alias("rate"))
-    matches = undisputed_matches(games)
     home = matches.join(both, "game_key").groupBy("game_key").agg(*[
         F.sum(F.when(F.col("team") == F.col("home_team"), F.col(c)).otherwise(-F.col(c))).alias(x) for c, x in (("margin", "x"), ("rate", "y"))])
     outcome = F.when(F.col("home_score") > F.col("away_score"), "home").when(F.col("home_score") < F.col("away_score"), "away").otherwise("draw")
