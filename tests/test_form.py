@@ -170,3 +170,9 @@ def test_forecasts_take_each_listing_once(spark):
     forecasts, _ = form.match_forecasts(table, 2023)
     assert forecasts.count() == 20
     assert read.value == len(rows)
+
+
+def test_pages_are_read_before_they_meet_the_stored_rows(spark, capsys):
+    catalog.refreshed_games(spark, data_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "Union" in plan and "MapInArrow" not in plan
