@@ -81,6 +81,24 @@ def test_phrases_match_counting_one_by_one(spark, monkeypatch, block):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_texts_are_read_as_often_for_many_phrases_as_for_few(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCK", 40)
+    reads = []
+    for kinds in (2, 12):
+        seen = spark.sparkContext.accumulator(0)
+
+        def read(text):
+            seen.add(1)
+            return text
+
+        rnd = random.Random(4)
+        rows = [(" ".join(f"w{rnd.randrange(kinds)}" for _ in range(60)), "en") for _ in range(40)]
+        docs = spark.createDataFrame(rows, "text string, lang string").select(F.udf(read)("text").alias("text"), "lang")
+        phrases.collocations(docs, least=5).count()
+        reads.append(seen.value)
+    assert reads[0] == reads[1]
+
+
 def test_trie_accepts_its_phrases_only():
     rng = np.random.default_rng(5)
     made = {tuple(rng.integers(0, 2000, rng.integers(1, 5)).tolist()) for _ in range(5000)}

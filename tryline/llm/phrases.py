@@ -3,18 +3,18 @@
 A phrase can only be frequent if all its parts are. So texts are scanned for
 single words, then pairs, then longer phrases, and each scan counts only
 phrases whose parts passed; counts go to hashed buckets, which can be too high but
-never too low. What passes is put into double-array tries, against which all
-positions of the texts are matched at once, and their accepting states give the exact counts.
+never too low. One more scan counts exactly what passed. There a phrase is the numbers of its words,
+so that it is spelt out once, where its counts meet, however many tasks came across it.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +27,10 @@ BREAKS = byte_class((0x0A, 0x0D), *[(ord(c), ord(c)) for c in ".,;:!?"])
 WORD = ~(BREAKS | byte_class((0x20, 0x20), (0x09, 0x09)))
 #: Counts are kept for 2**34 buckets, dealt out in ranges; a set of 2**27 flags tells frequent ones.
 RANGE_BITS, OFFSET_BITS, FLAG_BITS = 14, 20, 27
-#: Bucket numbers that a task gathers before it passes them on, and phrases that share one trie.
+#: Bucket numbers that a task gathers before it passes them on, and phrases whose counts it holds.
 GATHERED, BLOCK = 1 << 22, 1 << 20
-#: Phrases whose counts travel together.
-SHARD = 1 << 12
+#: Phrases are dealt out in 2**10 shares, whose counts travel together.
+SHARE_BITS = 10
 
 
 def phrase_words(texts: Texts) -> tuple[Words, np.ndarray]:
@@ -131,42 +131,24 @@ def flag_frequent(docs: DataFrame, flags: Flags, known: int, longest: int, least
         flags.bits[row["range"] * size:(row["range"] + 1) * size] |= np.frombuffer(row["flags"], np.uint8)
 
 
-def frequent_phrases(docs: DataFrame, flags: Flags) -> DataFrame:
-    """lang, phrase, key and word_keys of every phrase of 2 to 4 words that is flagged with all its parts, and of those parts.
-
-    Tasks spell out only phrases that no longer one covers; the parts follow from these.
-    """
+def frequent_words(docs: DataFrame, flags: Flags) -> pa.Table:
+    """hash, lang and word of every flagged word, by hash."""
     def spell(batches):
-        seen: set[int] = set()
+        seen = np.zeros(0, np.uint64)
         for batch in batches:
             for texts in split_batch(batch, "text"):
                 words, piece = phrase_words(texts)
-                text, langs = texts.data.tobytes(), texts.rows.column("lang").to_pylist()
-                sizes, keys = np.zeros(len(words.hashes) + 1, np.int64), np.zeros(len(words.hashes) + 1, np.uint64)
-                for k, at, own in candidates(words, piece, flags, LONGEST, LONGEST):
-                    sizes[at], keys[at] = k, own
-                at = np.flatnonzero((sizes > 1) & (sizes >= np.roll(sizes, 1)))
-                _, first = np.unique(keys[at], return_index=True)
-                at = [i for i, key in zip(at[first].tolist(), keys[at[first]].tolist()) if key not in seen]
-                seen.update(keys[at].tolist())
-                found = [b" ".join(text[words.starts[i]:words.ends[i + sizes[i] - 1]].lower().split()).decode() for i in at]
-                yield pa.RecordBatch.from_arrays([pa.array([langs[r] for r in words.row[at]], pa.string()), pa.array(found, pa.string())], names=["lang", "text"])
-
-    def identify(texts: Texts) -> list[pa.Array]:
-        words, piece = phrase_words(texts)
-        edges = np.concatenate([[0], np.cumsum(words.counts)])
-        keys = np.zeros(len(texts), np.uint64)
-        for k in range(1, LONGEST + 1):
-            at, own = window_hashes(words.hashes, piece, k)
-            whole = words.counts[words.row[at]] == k
-            keys[words.row[at[whole]]] = own[whole]
-        return [pa.array(keys.view(np.int64)), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(words.hashes.view(np.int64)))]
-
-    spelt = docs.mapInArrow(spell, "lang string, text string").distinct().withColumn("words", F.split("text", " "))
-    parts = F.flatten(F.transform(F.sequence(F.lit(1), F.size("words")), lambda k: sub_phrases(F.col("words"), k)))
-    spelt = spelt.select("lang", F.explode(parts).alias("text")).distinct()
-    fields = [T.StructField("key", T.LongType()), T.StructField("word_keys", T.ArrayType(T.LongType()))]
-    return map_texts(spelt, identify, fields).withColumnRenamed("text", "phrase")
+                _, at, _ = next(candidates(words, piece, flags, 1, 1))
+                own, first = np.unique(words.hashes[at], return_index=True)
+                new = ~np.isin(own, seen)
+                seen = np.concatenate([seen, own[new]])
+                text, at = texts.data.tobytes(), at[first[new]]
+                found = [text[i:j].lower().decode() for i, j in zip(words.starts[at].tolist(), words.ends[at].tolist())]
+                langs = texts.rows.column("lang").take(pa.array(words.row[at]))
+                yield pa.RecordBatch.from_arrays([pa.array(own[new].view(np.int64)), langs, pa.array(found, pa.string())], names=["hash", "lang", "word"])
+
+    found = docs.mapInArrow(spell, "hash long, lang string, word string").dropDuplicates(["hash"]).toArrow()
+    return found.take(pa.array(np.argsort(found.column("hash").to_numpy().view(np.uint64)))).combine_chunks()
 
 
 def sub_phrases(words: Column, k: Column) -> Column:
@@ -244,37 +226,97 @@ class Trie:
             yield state
 
 
-def count_phrases(docs: DataFrame, trie: Trie, keys: np.ndarray) -> DataFrame:
-    """key and f, the exact number of occurrences, of every phrase of the trie.
+class Counts:
+    """Phrases, as the numbers of their words in a column each (-1: none), and how often each occurs."""
+
+    def __init__(self, numbers: np.ndarray, f: np.ndarray):
+        self.numbers, self.f = numbers, f
+
+    def __len__(self) -> int:
+        return len(self.f)
+
+    def keys(self) -> np.ndarray:
+        """A 64-bit hash of each phrase."""
+        keys = np.zeros(len(self), np.uint64)
+        for column in self.numbers:
+            keys = mixed(keys + column.astype(np.uint64) + np.uint64(2))
+        return keys
+
+    @staticmethod
+    def added(parts: list[Counts]) -> Counts:
+        """The counts of all parts, each phrase once, by key."""
+        every = Counts(np.concatenate([p.numbers for p in parts], axis=1), np.concatenate([p.f for p in parts]))
+        keys = every.keys()
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        return Counts(every.numbers[:, order[first]], np.add.reduceat(every.f[order], first) if len(first) else every.f)
+
+
+def count_phrases(docs: DataFrame, flags: Flags, vocabulary: pa.Table, least: int) -> DataFrame:
+    """lang, phrase and f, the exact number of occurrences, of every phrase of up to 4 words that has ``least`` of them.
 
-    Each task counts accepting states in one array and passes it on in shards, which are then added up.
+    Only flagged phrases are counted. Tasks add up what they meet and pass it on in shares; no phrase is passed on more
+    often than it occurs, and the texts are read once, however many phrases there are.
     """
+    hashes = vocabulary.column("hash").to_numpy().view(np.uint64)
+    spelt = vocabulary.select(["lang", "word"])
+
     def count(batches):
-        total = np.zeros(len(trie.base), np.int64)
+        def dealt(total):
+            edges = np.searchsorted(total.keys(), np.arange(1, 1 << SHARE_BITS, dtype=np.uint64) << np.uint64(64 - SHARE_BITS))
+            edges = np.concatenate([[0], edges, [len(total)]])
+            full = np.flatnonzero(np.diff(edges))
+            data = [[total.numbers[:, edges[i]:edges[i + 1]].tobytes() for i in full], [total.f[edges[i]:edges[i + 1]].tobytes() for i in full]]
+            return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *[pa.array(d, pa.binary()) for d in data]], names=["share", "numbers", "counts"])
+
+        held, n = [], 0
         for batch in batches:
             for texts in split_batch(batch, "text"):
-                for states in trie.states(*phrase_words(texts)):
-                    np.add.at(total, states, 1)
-        total = total[trie.ends]
-        starts = range(0, len(total), SHARD)
-        yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int32()), pa.array([total[i:i + SHARD].tobytes() for i in starts], pa.binary())], names=["start", "counts"])
+                words, piece = phrase_words(texts)
+                number = np.append(np.searchsorted(hashes, words.hashes), [-1] * LONGEST).astype(np.int32)
+                for k, at, keys in candidates(words, piece, flags, LONGEST, LONGEST):
+                    _, first, f = np.unique(keys, return_index=True, return_counts=True)
+                    numbers = np.full((LONGEST, len(first)), -1, np.int32)
+                    for i in range(k):
+                        numbers[i] = number[at[first] + i]
+                    held.append(Counts(numbers, f))
+                    n += len(f)
+                if n > 2 * BLOCK:
+                    held = [Counts.added(held)]
+                    n = len(held[0])
+                    if n > BLOCK:
+                        yield dealt(held[0])
+                        held, n = [], 0
+        if n:
+            yield dealt(Counts.added(held))
 
     def add(batches):
         def summed():
-            return pa.RecordBatch.from_arrays([pa.array(keys[own:own + SHARD]), pa.array(total)], names=["key", "f"])
-
-        own, total = None, 0
+            total = Counts.added(held)
+            often = total.f >= least
+            numbers = [pa.array(c, mask=c < 0) for c in total.numbers[:, often]]
+            lang, words = spelt.column("lang").take(numbers[0]), [spelt.column("word").take(c) for c in numbers]
+            phrase = pc.binary_join_element_wise(*words, " ", null_handling="skip")
+            return pa.Table.from_arrays([lang, phrase, pa.array(total.f[often])], names=["lang", "phrase", "f"]).combine_chunks().to_batches()
+
+        own, held, n = None, [], 0
         for batch in batches:
-            for start, counts in zip(batch.column("start").to_pylist(), batch.column("counts")):
-                if start != own and own is not None:
-                    yield summed()
-                    total = 0
-                own, total = start, total + np.frombuffer(counts.as_buffer(), np.int64)
+            for share, numbers, f in zip(batch.column("share").to_pylist(), batch.column("numbers"), batch.column("counts")):
+                if share != own and own is not None:
+                    yield from summed()
+                    held, n = [], 0
+                own = share
+                held.append(Counts(np.frombuffer(numbers.as_buffer(), np.int32).reshape(LONGEST, -1), np.frombuffer(f.as_buffer(), np.int64)))
+                n += len(held[-1])
+                if n > 2 * BLOCK:
+                    held = [Counts.added(held)]
+                    n = 0
         if own is not None:
-            yield summed()
+            yield from summed()
 
-    shards = docs.mapInArrow(count, "start int, counts binary").repartition("start").sortWithinPartitions("start")
-    return shards.mapInArrow(add, "key long, f long")
+    shares = docs.mapInArrow(count, "share int, numbers binary, counts binary").repartition("share").sortWithinPartitions("share")
+    return shares.mapInArrow(add, "lang string, phrase string, f long")
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -324,16 +366,5 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame
     flags = Flags()
     for known, longest in ((0, 1), (1, 2), (2, LONGEST)):
         flag_frequent(docs, flags, known, longest, least)
-    found = materialize(frequent_phrases(docs, flags))
-    blocks = -(-found.count() // BLOCK)
-    counted = []
-    for block in range(blocks):
-        own = found.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == block).select("key", F.size("word_keys").alias("size"), "word_keys").toArrow()
-        words = np.concatenate([c.flatten().to_numpy() for c in own.column("word_keys").chunks]).view(np.uint64)
-        trie, keys = Trie(own.column("size").to_numpy(), words), own.column("key").to_numpy()
-        counted.append(materialize(count_phrases(docs, trie, keys)))
-    if not counted:
-        return docs.sparkSession.createDataFrame([], "lang string, rank long, phrase string, a long, l long, r long, n long, score long")
-    counts = functools.reduce(DataFrame.union, counted)
-    phrases = materialize(found.join(counts, "key").where(F.col("f") >= least).select("lang", "phrase", "f"))
+    phrases = materialize(count_phrases(docs, flags, frequent_words(docs, flags), least))
     return best_phrases(phrases, count_words(docs), top)
