@@ -66,6 +66,22 @@ def test_identities_do_not_search_names_for_each_side(spark, capsys):
     assert "explode" not in capsys.readouterr().out
 
 
+def test_identities_read_the_listings_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"{dt.date(2024, 3, day):%a %d %b, %Y}", "Ayr", "Bute") for day in (1, 2, 2, 9)]
+    schema = "date string, home_team string, away_team string"
+    listed = spark.createDataFrame(rows, schema).mapInArrow(read, schema)
+    got = identity.match_identities(listed, spark.createDataFrame([], "name string, slug string")).collect()
+    assert sorted((r.date.day, r.match_id[-2:], r.listings) for r in got) == [(1, "01", 1), (2, "01", 2), (9, "09", 1)]
+    assert seen.value == len(rows)
+
+
 def test_listings_of_one_match_share_an_id(spark):
     day = lambda n: f"{dt.date(2024, 1, n):%a %d %b, %Y}"
     rows = [(day(1), "A", "B"), (day(2), "B", "A"), (day(3), "A", "Bee"), (day(5), "A", "B"), (day(5), "A", "B"), (day(2), "A", "C"),

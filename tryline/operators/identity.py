@@ -94,7 +94,7 @@ def match_identities(listings: DataFrame, slugs: DataFrame) -> DataFrame:
     ``listings`` has date (as text), home_team and away_team, ``slugs`` the team meant by each name
     (name, slug). Listings show one match if they name the same two teams, either at home, and
     their dates form a chain without a gap of more than a day. Rows without a readable date, without a name or with one team
-    on both sides are left out. A pair of teams has no more rows here than there are days.
+    on both sides are left out. A pair of teams has no more rows here than there are days and ways to spell its names.
     """
     rows = listings.select(parse_match_date("date").alias("date"), "home_team", "away_team").groupBy(
         "date", "home_team", "away_team").agg(F.count(F.lit(1)).alias("listings")).where(
@@ -106,10 +106,9 @@ def match_identities(listings: DataFrame, slugs: DataFrame) -> DataFrame:
         "date", "home_team", "away_team", "listings", F.least("home", "away").alias("a"), F.greatest("home", "away").alias("b"))
     pair = Window.partitionBy("a", "b").orderBy("date")
     before = F.lag("date").over(pair)
-    days = rows.select("a", "b", "date").distinct().withColumn("begins", F.when(before.isNull() | (F.date_diff("date", before) > 1), F.col("date")))
-    days = days.withColumn("first", F.max("begins").over(pair))
-    match_id = F.concat_ws("||", "a", "b", F.date_format("first", "yyyy-MM-dd"))
-    return rows.join(days, ["a", "b", "date"]).select("date", "home_team", "away_team", match_id.alias("match_id"), "listings")
+    rows = rows.withColumn("begins", F.when(before.isNull() | (F.date_diff("date", before) > 1), F.col("date")))
+    match_id = F.concat_ws("||", "a", "b", F.date_format(F.max("begins").over(pair), "yyyy-MM-dd"))
+    return rows.select("date", "home_team", "away_team", match_id.alias("match_id"), "listings")
 
 
 def next_landings(landings: DataFrame) -> DataFrame:
