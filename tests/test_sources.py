@@ -81,3 +81,21 @@ def test_split_match_id_and_unsorted_key(spark):
     keys = spark.createDataFrame([("South Africa", "New Zealand")], "h string, a string").select(
         game_key("h", "a", F.lit("2023-10-28").cast("date"), canonical=False)).first()[0]
     assert keys == "1db1e04f10121a7bcf63df215bceefc4"
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch_dir):
+    from tryline.sources.sinks import write_slices
+    from tryline.sources.tables import read_table
+
+    write_slices(spark.range(40).selectExpr("id AS team", "id AS v"), f"{scratch_dir}/t", ["team"])
+    sc, key = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    sc.setJobGroup("listing", "lists the folders")
+    try:
+        rows = read_table(spark, f"{scratch_dir}/t")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup("listing")]
+    tasks = [sc.statusTracker().getStageInfo(s).numTasks for j in jobs for s in j.stageIds]
+    assert tasks and max(tasks) <= 4 * sc.defaultParallelism < 40
+    assert spark.conf.get(key) == before and rows.count() == 40
