@@ -10,6 +10,7 @@ from conftest import data_dir
 
 from tryline.operators import ratings
 from tryline.plans import catalog
+from tryline.sources.sinks import materialize
 
 
 def solved(rows):
@@ -56,3 +57,11 @@ def test_disputed_results_and_no_games(spark):
     got = {r.team: (r.games, r.wins, r.losses, round(r.rating, 6)) for r in ratings.team_ratings(rows).collect()}
     assert got == {"A": (1, 1, 0, 0.625), "B": (1, 0, 1, 0.375)}
     assert ratings.team_ratings(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_steps_pass_on_numbers_not_names(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ratings, "materialize", lambda df: stored.append(df.dtypes) or materialize(df))
+    ratings.team_ratings(catalog.silver_games(spark, data_dir("sf0.001"))).collect()
+    texts = [any(kind == "string" for _, kind in columns) for columns in stored]
+    assert sum(texts) == 2 and texts[:2] == [True, True] and len(texts) > 4

@@ -45,29 +45,30 @@ def team_ratings(games: DataFrame, tolerance: float = 1e-6, max_steps: int = 100
     pairs = materialize(counted_games(games).select("season", side.alias("s")).select("season", "s.*").groupBy(
         "season", "team", "opponent").agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("won") == 1).alias("wins"),
                                           F.count_if(F.col("won") == -1).alias("losses")))
-    totals = pairs.groupBy("season", "team").agg(*[F.sum(c).alias(c) for c in ("games", "wins", "losses")])
+    totals = materialize(pairs.groupBy("season", "team").agg(*[F.sum(c).alias(c) for c in ("games", "wins", "losses")]).select(
+        F.monotonically_increasing_id().alias("id"), "*"))
+
+    # Every step passes on a number for each pair that met, so teams are numbered and names stay behind.
+    ids = totals.select("season", "team", "id")
+    links = materialize(pairs.select("season", "team", "opponent", F.col("games").alias("met")).join(ids, ["season", "team"]).join(
+        ids.select("season", F.col("team").alias("opponent"), F.col("id").alias("to")), ["season", "opponent"]).select("id", "to", "met"))
 
     # All ratings start at 0.5, which leaves half of wins - losses as residual.
     weight = F.col("games") + 2.0
     residual = (F.col("wins") - F.col("losses")) / 2.0
-    state = totals.select("*", F.lit(0.5).alias("rating"), residual.alias("residual"), (residual / weight).alias("direction"))
-    carried = ["games", "wins", "losses", "rating", "residual", "direction"]
-    links = pairs.select("season", "team", "opponent", F.col("games").alias("met"))
+    state = totals.select("id", "games", F.lit(0.5).alias("rating"), residual.alias("residual"), (residual / weight).alias("direction"))
     for _ in range(max_steps):
-        given = links.join(state.select("season", "team", "direction"), ["season", "team"]).select(
-            "season", F.col("opponent").alias("team"), (-F.col("met") * F.col("direction")).alias("image"),
-            *[F.lit(None).alias(c) for c in carried])
-        own = state.select("season", "team", (weight * F.col("direction")).alias("image"), *carried)
-        step = materialize(own.unionByName(given).groupBy("season", "team").agg(
-            F.sum("image").alias("image"), *[F.max(c).alias(c) for c in carried]))
+        given = links.join(state.select("id", "direction"), "id").groupBy(F.col("to").alias("id")).agg(
+            F.sum(F.col("met") * F.col("direction")).alias("given"))
+        step = materialize(state.join(given, "id").withColumn("image", weight * F.col("direction") - F.col("given")).drop("given"))
         r, q = F.col("residual"), F.col("image")
         sums = step.agg(F.max(F.abs(r)).alias("worst"), F.sum(r * r / weight).alias("rr"), F.sum(r * q / weight).alias("rq"),
                         F.sum(q * q / weight).alias("qq"), F.sum(F.col("direction") * q).alias("dq")).first()
         if sums.worst is None or sums.worst <= 2 * tolerance:
-            return step.select("season", "team", "games", "wins", "losses", "rating")
+            return totals.join(step.select("id", "rating"), "id").select("season", "team", "games", "wins", "losses", "rating")
         length = sums.rr / sums.dq
         turn = (sums.rr - 2 * length * sums.rq + length ** 2 * sums.qq) / sums.rr
         left = r - length * q
-        state = step.select("season", "team", "games", "wins", "losses", (F.col("rating") + length * F.col("direction")).alias("rating"),
+        state = step.select("id", "games", (F.col("rating") + length * F.col("direction")).alias("rating"),
                             left.alias("residual"), (left / weight + turn * F.col("direction")).alias("direction"))
     raise RuntimeError(f"ratings are not within {tolerance} after {max_steps} steps")
