@@ -92,3 +92,8 @@ def test_the_band_reads_its_view_once(spark):
     view = spark.read.parquet(f"{data_dir('sf0.001')}/listed_games.parquet").selectExpr(
         "source_team AS team", "ordinal AS total_kicks", "season AS territory_percent")
     assert plan_text(analysis.fit_band(view)).count("FileScan parquet") == 1
+
+
+def test_the_stat_pivot_keeps_few_sums_for_each_row(spark):
+    text = plan_text(catalog.silver_game_stats(spark, data_dir("sf0.001")))
+    assert text.count("partial_min(") < 10

@@ -136,13 +136,13 @@ def silver_game_stats(bronze_stats: DataFrame, aliases: DataFrame, teams: list[s
                       either_side: bool = False) -> DataFrame:
     """Pivots bronze stat rows into typed per-side rows keyed like silver games.
 
-    Per match id only the earliest load counts. One aggregation over the
-    match id computes, for every catalogue column and side, the least
-    (load time, ordinal, value) among the rows whose label names that
-    column, a non-NULL value ranking before NULL, plus the earliest load
-    time; a value is kept only when it comes from that earliest load. Being
-    an aggregation with map-side combining, it stays balanced when one
-    match holds many copies. The two sides then become two rows, texts are
+    Per match id only the earliest load counts. One aggregation over match
+    id and catalogue column computes, for each side, the least (load time,
+    ordinal, value) among the rows whose label names that column, a non-NULL
+    value ranking before NULL. It combines map-side, so it stays balanced
+    when one match holds many copies. A second one gathers the columns of a
+    match and its earliest load time; a value is kept only when it comes
+    from that load. The two sides then become two rows, texts are
     cleaned and typed, and each (game_key, team) keeps the least match id.
 
     With ``teams`` only matches between those names are pivoted (or, with
@@ -161,20 +161,19 @@ def silver_game_stats(bronze_stats: DataFrame, aliases: DataFrame, teams: list[s
         stat_column_for_label("stat").alias("column"),
         "home_team_stat", "away_team_stat",
     )
-    aggs = [F.min("loaded_at").alias("first_load")]
-    for c in STAT_COLUMNS:
-        for side, value in (("h", "home_team_stat"), ("a", "away_team_stat")):
-            picked = F.struct("loaded_at", "ordinal", F.col(value).isNull().alias("missing"), value)
-            aggs.append(F.min(F.when(F.col("column") == c, picked)).alias(f"{side}_{c}"))
-    per_match = lines.groupBy("match_id").agg(*aggs)
+    def least(value: str) -> F.Column:
+        return F.min(F.struct("loaded_at", "ordinal", F.col(value).isNull().alias("missing"), F.col(value).alias("value")))
+
+    known = F.when(F.col("column").isin(STAT_COLUMNS), F.col("column"))
+    per_stat = lines.withColumn("column", known).groupBy("match_id", "column").agg(
+        F.min("loaded_at").alias("load"), least("home_team_stat").alias("h"), least("away_team_stat").alias("a"))
+    named_stat = F.when(F.col("column").isNotNull(), F.struct("column", F.struct("h", "a")))
+    per_match = per_stat.groupBy("match_id").agg(
+        F.min("load").alias("first_load"), F.map_from_entries(F.collect_list(named_stat)).alias("stats"))
 
     def side_struct(side: str, label: str) -> F.Column:
-        value = "home_team_stat" if side == "h" else "away_team_stat"
-        fields = [
-            F.when(F.col(f"{side}_{c}.loaded_at") == F.col("first_load"),
-                   F.col(f"{side}_{c}.{value}")).alias(c)
-            for c in STAT_COLUMNS
-        ]
+        picked = [F.col("stats")[c][side] for c in STAT_COLUMNS]
+        fields = [F.when(p["loaded_at"] == F.col("first_load"), p["value"]).alias(c) for c, p in zip(STAT_COLUMNS, picked)]
         return F.struct(F.lit(label).alias("team"), *fields)
 
     sides = per_match.select(
