@@ -59,6 +59,16 @@ def test_fixture_flow_replaces_only_changed_pages(spark, scratch_dir):
     assert first == bag(second.where(F.col("source_path") != page), others)
 
 
+def test_earlier_games_need_no_folder_for_each_slice(spark, scratch_dir):
+    listed = read_named(spark, data_dir("sf0.001"), "listed_games")
+    lake = flows.Lakehouse(scratch_dir)
+    flows.seed_bronze_games(listed, lake)
+    files = len(flows.read_bronze_games(spark, lake).inputFiles())
+    assert files < listed.select("season", "source_team").distinct().count()
+    cols = ["source_path", "season", "source_team", "ordinal", "date"]
+    assert bag(flows.read_bronze_games(spark, lake), cols) == bag(listed, cols)
+
+
 def test_stat_flow_adds_missing_keys_once(spark, scratch_dir):
     root = data_dir("sf0.001")
     docs, lines = read_named(spark, root, "stat_docs"), read_named(spark, root, "stat_lines")
