@@ -34,3 +34,26 @@ def test_build_from_folder(spark, scratch_dir):
     assert sorted((r.team, r.carries, r.result) for r in rows) == [("Elm Town", 7, "Oak"), ("Oak", 6, "Oak")]
     assert runs[0] == runs[1] and all(runs[0])
     assert quality.quality_report(spark.read.parquet(lake.silver_games)).count() == 5
+
+
+def test_page_files_are_read_once(spark, scratch_dir, monkeypatch):
+    name = "rpi_oak-vs-elm-town_20231028"
+    pages = Path(scratch_dir, "pages")
+    for path, text in {"raw/game/oak/fixtures_oak_2023.txt": FIXTURE, f"raw/game_stat/2023/{name}/{name}_game_stats.txt": STAT % 5}.items():
+        (pages / path).parent.mkdir(parents=True, exist_ok=True)
+        (pages / path).write_text(text)
+    opened, scan = spark.sparkContext.accumulator(0), flows.scan_documents
+
+    def counted(*args, **named):
+        docs = scan(*args, **named)
+
+        def count(batches):
+            for batch in batches:
+                opened.add(batch.num_rows)
+                yield batch
+        return docs.mapInArrow(count, docs.schema)
+
+    monkeypatch.setattr(flows, "scan_documents", counted)
+    aliases = spark.createDataFrame([("oak", "Oak")], "slug string, name string")
+    assert flows.build_from_folder(spark, str(pages), aliases, flows.Lakehouse(f"{scratch_dir}/lake")).count() == 2
+    assert opened.value == 2
